@@ -172,6 +172,20 @@ def gains_for_forecast(pairs: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
+def gain_rows(snapshot: DataFrame, curve: DataFrame) -> DataFrame:
+    """Every snapshot row with ``increase_exp`` as exp_gain defines it, NULL when
+    the row has no pair or its previous level has no curve row."""
+    from boardwatch.operators.pairs import with_previous_day
+
+    s = with_previous_day(snapshot, ["character_level", "character_exp"])
+    j = s.join(_curve(curve), F.col("prev_character_level") == F.col("level"), "left")
+    same = F.col("character_level") == F.col("prev_character_level")
+    gain = F.when(F.col("prev_date").isNull() | F.col("need_exp").isNull(), F.lit(None).cast("long")).when(
+        same, F.col("character_exp") - F.col("prev_character_exp")
+    ).otherwise(F.col("need_exp") - F.col("prev_character_exp") + F.col("character_exp"))
+    return j.select(*snapshot.columns, gain.alias("increase_exp"))
+
+
 def closest_to_level_up(forecast: DataFrame, k: int = 10) -> DataFrame:
     """The k characters per world and day with the least exp left to level up."""
     top = top_k(forecast, DAY, [F.asc("need_exp_level_up"), F.asc("character_name")], k)

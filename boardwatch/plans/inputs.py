@@ -71,3 +71,12 @@ class Inputs:
     @cached_property
     def forecast(self) -> DataFrame:
         return M.level_up_forecast(M.gains_for_forecast(self.pairs, self.curve), self.curve, self.settings)
+
+    @cached_property
+    def gain_rows(self) -> DataFrame:
+        return M.gain_rows(self.snapshot, self.curve)
+
+    @cached_property
+    def gains_plain(self) -> DataFrame:
+        """exp_gain rows without the rank, for consumers that do not need it."""
+        return M.gains_for_forecast(self.pairs, self.curve)

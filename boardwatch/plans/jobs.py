@@ -73,3 +73,194 @@ def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def band_transitions_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.band_transitions(Inputs(spark, tables_dir).pairs, crossing=True)
+
+
+# Data quality and collector health ----------------------------------------
+
+from boardwatch.operators import analyses as A  # noqa: E402
+from boardwatch.operators import histories as H  # noqa: E402
+from boardwatch.operators import quality as Q  # noqa: E402
+from boardwatch.operators import snapshot as S  # noqa: E402
+from boardwatch.sources.curve import curve_violations, load_curve  # noqa: E402
+
+
+def curve_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_curve(Inputs(spark, tables_dir).curve_table)
+
+
+def curve_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curve_violations(Inputs(spark, tables_dir).curve_table)
+
+
+def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.collection_coverage(Inputs(spark, tables_dir).snapshot)
+
+
+def collection_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return Q.collection_resume(i.page_fetches, i.rank_pages)
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.quarantine_report(Inputs(spark, tables_dir).entries)
+
+
+def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.duplicate_entries(Inputs(spark, tables_dir).entries)
+
+
+def stale_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.stale_entries(Inputs(spark, tables_dir).rank_pages)
+
+
+def error_page_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.error_page_summary(Inputs(spark, tables_dir).rank_pages)
+
+
+def late_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_pages(Inputs(spark, tables_dir).rank_pages)
+
+
+def json_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.json_file_validation(Inputs(spark, tables_dir).snapshot_files)
+
+
+def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.fetch_health(Inputs(spark, tables_dir).page_fetches)
+
+
+def exp_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return Q.exp_anomalies(i.snapshot, i.curve)
+
+
+def rank_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.rank_consistency(Inputs(spark, tables_dir).snapshot)
+
+
+# Analyses --------------------------------------------------------------------
+
+
+def class_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.class_share(Inputs(spark, tables_dir).snapshot)
+
+
+def churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.churn_rate(Inputs(spark, tables_dir).gains_plain)
+
+
+def class_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.class_changes(M.class_trace(Inputs(spark, tables_dir).snapshot))
+
+
+def top_gainers_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_gainers_per_class(Inputs(spark, tables_dir).gains_plain)
+
+
+def global_gain_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.global_gain_rank(Inputs(spark, tables_dir).gains_plain)
+
+
+def world_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.world_daily_summary(Inputs(spark, tables_dir).snapshot)
+
+
+def level_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.level_histogram(Inputs(spark, tables_dir).snapshot)
+
+
+def band_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.band_transition_matrix(Inputs(spark, tables_dir).pairs)
+
+
+def new_and_departed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.new_and_departed(Inputs(spark, tables_dir).snapshot)
+
+
+def guild_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return A.guild_summary(i.snapshot, i.gain_rows)
+
+
+def guild_gain_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return A.guild_gain_ranking(A.guild_summary(i.snapshot, i.gain_rows))
+
+
+def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rank_movement(Inputs(spark, tables_dir).snapshot)
+
+
+def top_rank_climbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_rank_climbers(A.rank_movement(Inputs(spark, tables_dir).snapshot))
+
+
+def class_population_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.class_population_trend(Inputs(spark, tables_dir).snapshot)
+
+
+def world_class_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.world_class_rollup(Inputs(spark, tables_dir).snapshot)
+
+
+def weekly_class_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weekly_class_gain(Inputs(spark, tables_dir).gains_plain)
+
+
+def level_up_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.level_up_events(Inputs(spark, tables_dir).pairs)
+
+
+def band_first_reached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.band_first_reached(Inputs(spark, tables_dir).snapshot)
+
+
+def popularity_level_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.popularity_level_correlation(Inputs(spark, tables_dir).snapshot)
+
+
+def gain_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.gain_percentiles(Inputs(spark, tables_dir).gains_plain)
+
+
+def gain_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.gain_outliers(Inputs(spark, tables_dir).gains_plain)
+
+
+def class_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.class_rank_changes(M.class_distribution(Inputs(spark, tables_dir).snapshot, fill_zero=True))
+
+
+# Character histories -----------------------------------------------------------
+
+
+def activity_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.activity_streaks(Inputs(spark, tables_dir).gains_plain)
+
+
+def idle_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.idle_spells(Inputs(spark, tables_dir).gains_plain)
+
+
+def rolling_pace_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    r = H.rolling_pace_forecast(i.gains_plain, i.forecast)
+    return r.select("date", "world_name", "character_name", "need_exp_level_up", "days_used", "pace", "need_day_level_up")
+
+
+def tallahart_eta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return H.tallahart_eta(H.rolling_pace_forecast(i.gains_plain, i.forecast), i.snapshot, i.lifetime)
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.retention_cohorts(Inputs(spark, tables_dir).snapshot)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return H.forecast_backtest(i.forecast, i.snapshot)
+
+
+def latest_character_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.latest_character_state(H.merge_state(None, Inputs(spark, tables_dir).snapshot))
