@@ -13,7 +13,7 @@ from boardwatch.operators import models as M
 from boardwatch.plans.inputs import Inputs
 
 
-def snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).snapshot
 
 
