@@ -10,6 +10,7 @@ from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.operators import models as M
 from boardwatch.operators.pairs import day_pairs
 from boardwatch.operators.snapshot import build_snapshot
+from boardwatch.plans import store
 from boardwatch.sources import pages as P
 from boardwatch.sources import tables
 from boardwatch.sources.curve import lifetime_table, load_curve
@@ -22,8 +23,16 @@ class Inputs:
     (loading the curve runs its small validation job).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, use_files: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        use_files: bool = True,
+        materialize: bool = True,
+    ):
         self.spark = spark
+        self.materialize = materialize
         self.tables_dir = tables_dir
         self.settings = settings
         self.use_files = use_files
@@ -57,9 +66,19 @@ class Inputs:
         return P.raw_entries(self.rank_pages, self.snapshot_files if self.use_files else None)
 
     @cached_property
-    def snapshot(self) -> DataFrame:
+    def built_snapshot(self) -> DataFrame:
+        """The snapshot computed from the landed tables in this plan."""
         return build_snapshot(self.rank_pages, self.snapshot_files if self.use_files else None)
 
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        """The written snapshot table for these inputs (built on first use)."""
+        if not self.materialize:
+            return self.built_snapshot
+        names = ["rank_pages"] + (["snapshot_files"] if self.use_files else [])
+        inputs = [tables.table_path(self.tables_dir, n) for n in names]
+        return store.materialized(self.spark, "snapshot", inputs, lambda: self.built_snapshot, partition_by="date")
+
     @cached_property
     def pairs(self) -> DataFrame:
         return day_pairs(self.snapshot)

@@ -14,7 +14,8 @@ from boardwatch.plans.inputs import Inputs
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).snapshot
+    """The snapshot as built from the landed pages and files in this plan."""
+    return Inputs(spark, tables_dir).built_snapshot
 
 
 def day_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +49,11 @@ def class_distribution_filled(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def active_gainers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.active_gainers(Inputs(spark, tables_dir).gains)
+    return M.active_gainers(Inputs(spark, tables_dir).gains_plain)
 
 
 def class_gain_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.class_gain_ranking(Inputs(spark, tables_dir).gains)
+    return M.class_gain_ranking(Inputs(spark, tables_dir).gains_plain)
 
 
 def level_up_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,20 +63,47 @@ def curve_violations(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS, fi
     return dup.unionByName(nulls).unionByName(nonpos).unionByName(inc).unionByName(missing).distinct()
 
 
-def load_curve(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS, require_levels: tuple[int, int] | None = None) -> DataFrame:
+def load_curve(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Validated (level, need_exp); raises CurveError on any violation.
 
-    ``require_levels`` optionally demands every level of an inclusive range.
+    The curve is a dimension of a few dozen rows.  At most ``max_curve_rows``
+    + 1 rows are fetched (more is itself an error), checked on the driver and
+    returned as a local relation: Catalyst then knows its exact size and
+    broadcasts it into every join.
     """
-    c = curve.select("level", "need_exp")
-    checks = curve_violations(c, settings, *(require_levels or (0, -1)))
-    bad = checks.limit(20).collect()
-    if bad:
-        raise CurveError("level curve is invalid: " + ", ".join(f"{r['rule']}@{r['level']}" for r in bad))
-    rows = c.count()
-    if rows > settings.max_curve_rows:
-        raise CurveError(f"level curve has {rows} rows, more than {settings.max_curve_rows}")
-    return c
+    limit = settings.max_curve_rows
+    rows = curve.select("level", "need_exp").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise CurveError(f"level curve has more than {limit} rows")
+    problems = []
+    seen = set()
+    for r in rows:
+        if r["level"] is None or r["need_exp"] is None:
+            problems.append(f"null_value@{r['level']}")
+        elif r["need_exp"] <= 0:
+            problems.append(f"non_positive@{r['level']}")
+        if r["level"] is not None:
+            if r["level"] in seen:
+                problems.append(f"duplicate_level@{r['level']}")
+            seen.add(r["level"])
+    ordered = sorted((r for r in rows if r["level"] is not None and r["need_exp"] is not None), key=lambda r: r["level"])
+    for lower, upper in zip(ordered, ordered[1:]):
+        if upper["level"] != lower["level"] and upper["need_exp"] <= lower["need_exp"]:
+            problems.append(f"not_increasing@{upper['level']}")
+    if problems:
+        raise CurveError("level curve is invalid: " + ", ".join(problems[:20]))
+    return curve_relation(curve.sparkSession, [(r["level"], r["need_exp"]) for r in ordered])
+
+
+def curve_relation(spark: SparkSession, rows: list[tuple[int, int]]) -> DataFrame:
+    """A validated curve as an inline table, whose exact size the planner knows."""
+    if not rows:
+        return spark.createDataFrame([], "level bigint, need_exp bigint")
+    values = ", ".join(f"({int(level)}, {int(need)})" for level, need in rows)
+    return spark.sql(
+        "SELECT CAST(level AS BIGINT) AS level, CAST(need_exp AS BIGINT) AS need_exp "
+        f"FROM VALUES {values} AS t(level, need_exp)"
+    )
 
 
 def lifetime_table(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
