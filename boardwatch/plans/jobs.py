@@ -265,3 +265,69 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_character_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latest_character_state(H.merge_state(None, Inputs(spark, tables_dir).snapshot))
+
+
+# Publishing and archives ----------------------------------------------------------
+
+import os  # noqa: E402
+import uuid  # noqa: E402
+
+from boardwatch.plans import archive as AR  # noqa: E402
+from boardwatch.plans import publish as PB  # noqa: E402
+from boardwatch.plans import store  # noqa: E402
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's output under the work root."""
+    return os.path.join(store.work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _memory_database(spark: SparkSession) -> tuple[str, dict]:
+    """An embedded in-memory database living in this Spark application."""
+    name = f"boardwatch_{spark.sparkContext.applicationId}".replace("-", "_")
+    return f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def daily_relational_load(spark: SparkSession, tables_dir: str, date=None, url: str | None = None,
+                          properties: dict | None = None, replace: bool = False) -> DataFrame:
+    """Day D to relational tables; without ``url`` an embedded in-memory database is used."""
+    i = Inputs(spark, tables_dir)
+    if url is None:
+        url, properties = _memory_database(spark)
+    return PB.daily_relational_load(spark, i.snapshot, i.curve, url, date, properties, replace)
+
+
+def daily_search_load(spark: SparkSession, tables_dir: str, date=None, hosts: str | None = None,
+                      fallback_dir: str | None = None) -> DataFrame:
+    """Day D to four search indices; without ``hosts`` the documents go to JSON lines."""
+    i = Inputs(spark, tables_dir)
+    if hosts is None and fallback_dir is None:
+        fallback_dir = _run_dir(spark, "search")
+    return PB.daily_search_load(spark, i.snapshot, i.curve, date, hosts, None, fallback_dir)
+
+
+def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Rebuild all result tables for [start, end] (default: every snapshot date)."""
+    i = Inputs(spark, tables_dir)
+    if start is None or end is None:
+        lo, hi = Q.snapshot_date_bounds(i.snapshot)
+        start, end = start or lo, end or hi
+    return PB.date_range_backfill(spark, i.snapshot, i.curve, start, end, out_dir or _run_dir(spark, "backfill"))
+
+
+def snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all pages into one JSON-lines archive and return its page index, read back."""
+    i = Inputs(spark, tables_dir)
+    path = out_dir or _run_dir(spark, "archive")
+    AR.write_archive(AR.all_pages(i.rank_pages, i.snapshot_files), path)
+    return AR.page_index(AR.read_archive(spark, path))
+
+
+def period_merge(spark: SparkSession, tables_dir: str, unit: str = "week", out_dir: str | None = None) -> DataFrame:
+    """One archive unit per period and world, and the counts per unit, read back."""
+    i = Inputs(spark, tables_dir)
+    path = out_dir or _run_dir(spark, f"archive-{unit}")
+    pages = AR.with_period(AR.all_pages(i.rank_pages, i.snapshot_files), unit)
+    AR.write_archive(pages, path, ["period_start", "world_name"])
+    back = spark.read.schema(AR.ARCHIVE).json(path)
+    return AR.period_summary(back, unit)
