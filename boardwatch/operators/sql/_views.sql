@@ -57,6 +57,16 @@ snapshot AS (
              ranking ASC NULLS LAST, fetch_id DESC NULLS LAST, file_name DESC NULLS LAST,
              page_index DESC, entry_index DESC) = 1
 ),
+page_snapshot AS (
+  SELECT date, world_name, character_name, character_level, character_exp, class_name, sub_class_name,
+         CASE WHEN sub_class_name = '' THEN class_name ELSE sub_class_name END AS class,
+         ranking, character_popularity, character_guildname
+  FROM good_entries WHERE source_kind = 'fetch'
+  QUALIFY row_number() OVER (
+    PARTITION BY date, world_name, character_name
+    ORDER BY list_contains(source_dates, date_text) DESC, source_time DESC NULLS LAST,
+             ranking ASC NULLS LAST, fetch_id DESC NULLS LAST, page_index DESC, entry_index DESC) = 1
+),
 pairs AS (
   SELECT t.date, t.world_name, t.character_name, t.class, y.class AS prev_class,
          y.character_level AS prev_level, t.character_level, y.character_exp AS prev_exp, t.character_exp,

@@ -84,3 +84,11 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build, parti
         writer.parquet(path)
     schema = build().schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's FileSystem (works for any store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -26,9 +26,13 @@ def available() -> list[str]:
     return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for ``name``: shared views, then the query."""
+def compose(body: str) -> str:
+    """A statement over the shared views: ``body`` may use any of them."""
     raw = (SQL_DIRS[0] / "_views.sql").read_text()
     views = "\n".join(line for line in raw.splitlines() if not line.lstrip().startswith("--"))
-    body = _find(name).read_text().strip().rstrip(";")
-    return f"WITH {views}\nSELECT * FROM (\n{body}\n) AS result"
+    return f"WITH {views}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"
+
+
+def reference_sql(name: str) -> str:
+    """The full statement for ``name``: shared views, then the query."""
+    return compose(_find(name).read_text())
