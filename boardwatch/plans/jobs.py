@@ -331,3 +331,56 @@ def period_merge(spark: SparkSession, tables_dir: str, unit: str = "week", out_d
     AR.write_archive(pages, path, ["period_start", "world_name"])
     back = spark.read.schema(AR.ARCHIVE).json(path)
     return AR.period_summary(back, unit)
+
+
+# Approximate summaries --------------------------------------------------------------
+
+from boardwatch.operators import approx as AP  # noqa: E402
+
+
+def approx_distinct_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_distinct_characters(Inputs(spark, tables_dir).entries)
+
+
+def approx_gain_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_gain_quantiles(Inputs(spark, tables_dir).gains_plain)
+
+
+def approx_class_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_class_heavy_hitters(Inputs(spark, tables_dir).snapshot)
+
+
+# Renames -------------------------------------------------------------------------------
+
+from boardwatch.operators import identity as ID  # noqa: E402
+
+
+def rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return ID.rename_candidates(i.snapshot, i.lifetime)
+
+
+def identity_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return ID.identity_chains(i.snapshot, ID.rename_candidates(i.snapshot, i.lifetime))
+
+
+# Learned models ------------------------------------------------------------------------
+
+from boardwatch.operators import learning as LR  # noqa: E402
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    _, last = Q.snapshot_date_bounds(i.snapshot)
+    return LR.churn_prediction(i.gains_plain, last)
+
+
+def days_to_level_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return LR.days_to_level_regression(i.gains_plain, i.forecast, i.snapshot)
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return LR.player_segments(i.gains_plain, i.snapshot)
