@@ -50,27 +50,26 @@ def class_distribution(snapshot: DataFrame, settings: Settings = DEFAULT_SETTING
     """Characters per class in each named band, per world and day, with total and rank.
 
     Band cells with no characters are NULL (so is the total) unless ``fill_zero``.
-    The pivot values are given, so no job runs to discover them and every band
-    column exists even when a band is empty.
+    The band columns are conditional counts in one aggregation (a pivot would
+    aggregate twice), and every band column exists even when a band is empty.
     """
     names = list(settings.band_names)
-    counted = snapshot.select(*DAY, "class", band("character_level", settings).alias("status"))
-    pivoted = counted.groupBy(*DAY, "class").pivot("status", names).count()
-    if fill_zero:
-        pivoted = pivoted.fillna(0, subset=names)
-    total = functools.reduce(operator.add, [F.col(n) for n in names])
-    pivoted = pivoted.withColumn("sum", total)
+    b = band("character_level", settings)
+    counts = [F.count_if(b == n).alias(n) for n in names]
+    grouped = snapshot.groupBy(*DAY, "class").agg(*counts)
+    cells = [F.col(n) if fill_zero else F.when(F.col(n) > 0, F.col(n)) for n in names]
+    total = functools.reduce(operator.add, cells)
     # Classes per world and day are few, so this window is small.
     w = Window.partitionBy(*DAY).orderBy(F.desc_nulls_last("sum"))
-    return pivoted.select(
+    out = grouped.select(
         dash_key(date_text("date"), "class").alias("key_value"),
-        *[F.col(n).cast("long").alias(n) for n in names],
-        F.col("sum").cast("long").alias("sum"),
-        F.rank().over(w).alias("rank"),
+        *[c.cast("long").alias(n) for c, n in zip(cells, names)],
+        total.cast("long").alias("sum"),
         "date",
         "world_name",
         "class",
     )
+    return out.select("key_value", *names, "sum", F.rank().over(w).alias("rank"), "date", "world_name", "class")
 
 
 def exp_gain(pairs: DataFrame, curve: DataFrame) -> DataFrame:

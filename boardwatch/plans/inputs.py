@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.operators import models as M
 from boardwatch.operators.pairs import day_pairs
-from boardwatch.operators.snapshot import build_snapshot
+from boardwatch.operators.snapshot import deduplicate, good_entries
 from boardwatch.plans import store
 from boardwatch.sources import pages as P
 from boardwatch.sources import tables
@@ -68,16 +68,37 @@ class Inputs:
     @cached_property
     def built_snapshot(self) -> DataFrame:
         """The snapshot computed from the landed tables in this plan."""
-        return build_snapshot(self.rank_pages, self.snapshot_files if self.use_files else None)
+        return deduplicate(good_entries(self.entries))
 
     @cached_property
     def snapshot(self) -> DataFrame:
         """The written snapshot table for these inputs (built on first use)."""
         if not self.materialize:
             return self.built_snapshot
+        return store.materialized(self.spark, "snapshot", self._input_paths(), lambda: self.built_snapshot, partition_by="date")
+
+    def _input_paths(self) -> list[str]:
         names = ["rank_pages"] + (["snapshot_files"] if self.use_files else [])
-        inputs = [tables.table_path(self.tables_dir, n) for n in names]
-        return store.materialized(self.spark, "snapshot", inputs, lambda: self.built_snapshot, partition_by="date")
+        return [tables.table_path(self.tables_dir, n) for n in names]
+
+    def ingest(self) -> DataFrame:
+        """Write the snapshot, the quarantined entries and the unreadable files
+        for these inputs (once per input version) and return the snapshot."""
+        from boardwatch.operators.snapshot import quarantined_entries
+
+        snap = self.snapshot
+        # Re-reading the raw pages for the few quarantined entries is cheaper than
+        # caching every entry between the two writes.
+        store.materialized(
+            self.spark, "quarantine", self._input_paths(),
+            lambda: quarantined_entries(self.entries).select(
+                "source_date", "reason", "source_kind", "fetch_id", "file_name", "page_index", "entry_index",
+                "date", "world_name", "character_name"),
+        )
+        if self.use_files:
+            store.materialized(self.spark, "unreadable_files", self._input_paths(),
+                               lambda: P.unreadable_files(self.snapshot_files))
+        return snap
 
     @cached_property
     def pairs(self) -> DataFrame:

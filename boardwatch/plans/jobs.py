@@ -14,8 +14,9 @@ from boardwatch.plans.inputs import Inputs
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The snapshot as built from the landed pages and files in this plan."""
-    return Inputs(spark, tables_dir).built_snapshot
+    """Write the date-partitioned snapshot (with quarantined entries and the
+    list of unreadable files beside it) and return the written snapshot."""
+    return Inputs(spark, tables_dir).ingest()
 
 
 def day_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

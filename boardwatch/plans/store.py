@@ -41,47 +41,53 @@ def checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(work_root(spark), "checkpoints")
 
 
-def _describe(path: str) -> list[str]:
+def _describe(spark: SparkSession, path: str) -> list[str]:
+    """Names, sizes and modification times of the files under ``path``,
+    listed through Hadoop's FileSystem (local disks and cluster stores alike)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return [f"{path}:missing"]
     parts = []
-    if os.path.isdir(path):
-        for root, _, files in sorted(os.walk(path)):
-            for f in sorted(files):
-                p = os.path.join(root, f)
-                st = os.stat(p)
-                parts.append(f"{p}:{st.st_size}:{st.st_mtime_ns}")
-    elif os.path.exists(path):
-        st = os.stat(path)
-        parts.append(f"{path}:{st.st_size}:{st.st_mtime_ns}")
-    else:
-        parts.append(f"{path}:missing")
-    return parts
-
-
-def fingerprint(paths: list[str]) -> str:
-    """Digest of the given inputs' names, sizes and modification times.
-
-    For paths the driver cannot list (object stores), the path names alone
-    are used; callers that overwrite such inputs in place should pass a
-    version string instead.
-    """
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(parts)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the given inputs' file names, sizes and modification times."""
     h = hashlib.sha256()
     for p in paths:
-        for part in _describe(os.path.abspath(p)) if "://" not in p else [p]:
+        for part in _describe(spark, p):
             h.update(part.encode())
     return h.hexdigest()[:20]
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], build, partition_by: str | None = None) -> DataFrame:
-    """Read table ``name`` for these inputs, writing it with ``build()`` first if absent."""
-    path = os.path.join(work_root(spark), "tables", name, fingerprint(inputs))
-    marker = os.path.join(path, "_SUCCESS")
-    if "://" in path or not os.path.exists(marker):
+    """Read table ``name`` for these inputs, writing it with ``build()`` first if absent.
+
+    The table is written to a private temporary folder and renamed into place,
+    so concurrent runs never see, or clobber, a half-written table.
+    """
+    import uuid
+
+    path = os.path.join(work_root(spark), "tables", name, fingerprint(spark, inputs))
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
         df: DataFrame = build()
-        writer = df.write.mode("overwrite")
         if partition_by:
-            df = df.repartition(partition_by)
-            writer = df.write.mode("overwrite").partitionBy(partition_by)
-        writer.parquet(path)
+            df.repartition(partition_by).write.partitionBy(partition_by).parquet(tmp)
+        else:
+            df.write.parquet(tmp)
+        jvm = spark.sparkContext._jvm
+        src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        published = not fs.exists(dst) and fs.rename(src, dst)
+        if not published:
+            fs.delete(src, True)  # another run published the same table first; drop our own copy
     schema = build().schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
