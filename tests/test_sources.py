@@ -86,3 +86,15 @@ def test_reading_with_explicit_schema_prunes_columns(spark, tmp_path):
     plan = rank_pages(spark, str(tmp_path)).select("fetch_id").where(F.col("page_no") == 1)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page_no), EqualTo(page_no,1)]" in plan
     assert "ranking" not in plan.split("ReadSchema:")[1]
+
+
+def test_reading_saved_files_from_disk(spark, tmp_path):
+    from boardwatch.sources.json_files import read_page_files
+
+    body = _body('{"ranking": [%s]}' % (ENTRY % (1, "가", "히어로", 5)))
+    (tmp_path / "ranking_2024-08-08_w_000001.json").write_text(body, encoding="utf-8")
+    (tmp_path / "ranking_2024-08-09_w_000001.json").write_text(body[:20], encoding="utf-8")
+    files = read_page_files(spark, str(tmp_path / "ranking_*.json"))
+    assert {r.file_name for r in P.unreadable_files(files).collect()} == {"ranking_2024-08-09_w_000001.json"}
+    entries = P.file_entries(files).collect()
+    assert [(e.character_name, e.source_date) for e in entries] == [("가", "2024-08-08")]
