@@ -69,6 +69,19 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder.
+
+    The bucketed plan reads its input for the cut points, the counts and the
+    final join; a checkpoint computes the upstream once and cuts its lineage,
+    so a lost executor does not recompute it either.
+    """
+    from boardwatch.plans import store
+
+    store.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _is_small(df: DataFrame, buckets: int | None) -> bool:
     return buckets is None and estimated_bytes(df) <= SMALL_INPUT_BYTES
 
@@ -130,6 +143,8 @@ def _value_ranks(df: DataFrame, group: list[str], value: str, buckets: int | Non
     and n_group (rows of the group).
 
     NULL values rank after every non-NULL value, as in a descending sort.
+    ``df`` is read several times (cut points, counts), so it should be a
+    checkpointed or stored table rather than an expensive plan.
     """
     bounds = value_bounds(df, value, buckets)
     counts = df.groupBy(*group, _bucket(value, bounds).alias("__bucket"), value).agg(F.count(F.lit(1)).alias("__n"))
@@ -184,6 +199,7 @@ def rank_desc(
         if with_group_size:
             out = out.withColumn(with_group_size, F.count(F.lit(1)).over(w))
         return out
+    df = _checkpointed(df)
     ranks = _value_ranks(df, g, value, buckets).select(
         *g,
         value,
@@ -216,7 +232,7 @@ def exact_percentiles(
         for name, pct in percents.items():
             aggs.append(F.min(F.when(F.col("__le") * 100 >= F.col("n_group") * pct, F.col(value))).alias(name))
         return ranks.groupBy(*g).agg(*aggs)
-    ranks = _value_ranks(vals, g, value, buckets)
+    ranks = _value_ranks(_checkpointed(vals), g, value, buckets)
     at_most = F.col("n_group") - F.col("n_larger")  # rows with value <= v
     aggs = [F.max("n_group").alias("n")]
     for name, pct in percents.items():

@@ -98,3 +98,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the cluster's checkpoint folder; set one under the work root only if none is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "lineage"))
