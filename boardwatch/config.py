@@ -1,8 +1,9 @@
 """Settings shared by the models.
 
-Defaults reproduce the published behaviour of the ranking jobs: the four named
-level bands, the five adventurer families whose members switch sub-class, the
-gain threshold for the hunting ranking and the labels written into results.
+Defaults: the four named level bands, the five adventurer families whose
+members switch sub-class, the gain threshold of the hunting ranking and the
+labels written into results.  Downstream dashboards match on these labels, so
+they are kept exactly as stated here.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def entry_label(band: str) -> str:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of the models; the defaults are the published ones."""
+    """Parameters of the models."""
 
     bands: tuple[tuple[str, int], ...] = LEVEL_BANDS
     families: tuple[str, ...] = ADVENTURER_FAMILIES

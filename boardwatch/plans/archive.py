@@ -65,12 +65,16 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_archive(pages: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write pages as JSON lines (UTF-8, text unescaped), optionally one folder per unit."""
-    writer = pages.write.mode("overwrite")
+def write_archive(pages: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write pages as JSON lines (UTF-8, text unescaped), optionally one folder per unit.
+
+    By default an existing archive at ``path`` is an error rather than replaced.
+    """
     if partition_by:
         pages = pages.repartition(*partition_by)
-        writer = pages.write.mode("overwrite").partitionBy(*partition_by)
+        writer = pages.write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = pages.write.mode(mode)
     writer.json(path)
 
 
