@@ -261,3 +261,13 @@ def class_rank_changes(distribution: DataFrame) -> DataFrame:
     prev = cur.select(F.date_add("date", 1).alias("date"), "world_name", "class", F.col("rank").alias("prev_rank"))
     j = null_safe_join(cur, prev, [*DAY, "class"], "left")
     return j.select(*DAY, "class", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
+
+
+def level_up_rate(pairs: DataFrame) -> DataFrame:
+    """Share of paired characters whose level rose since the day before, per class,
+    world and day: the counterpart of the churn rate among characters still on the board."""
+    g = pairs.groupBy(*DAY, "class").agg(
+        F.count(F.lit(1)).alias("characters"), F.count_if(F.col("level_up_amount") > 0).alias("levelled_up")
+    )
+    return g.select(*DAY, "class", "characters", "levelled_up",
+                    (F.col("levelled_up") / F.col("characters")).alias("level_up_rate"))

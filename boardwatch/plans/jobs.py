@@ -229,6 +229,10 @@ def gain_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.gain_outliers(Inputs(spark, tables_dir).gains_plain)
 
 
+def level_up_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.level_up_rate(Inputs(spark, tables_dir).pairs)
+
+
 def class_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.class_rank_changes(M.class_distribution(Inputs(spark, tables_dir).snapshot, fill_zero=True))
 
