@@ -7,10 +7,24 @@ result as a lazy DataFrame built from those tables.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch.operators import analyses as A
+from boardwatch.operators import approx as AP
+from boardwatch.operators import histories as H
+from boardwatch.operators import identity as ID
+from boardwatch.operators import learning as LR
 from boardwatch.operators import models as M
+from boardwatch.operators import quality as Q
+from boardwatch.operators import snapshot as S
+from boardwatch.plans import archive as AR
+from boardwatch.plans import publish as PB
+from boardwatch.plans import store
 from boardwatch.plans.inputs import Inputs
+from boardwatch.sources.curve import curve_violations, load_curve
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,12 +93,6 @@ def band_transitions_crossing(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Data quality and collector health ----------------------------------------
 
-from boardwatch.operators import analyses as A  # noqa: E402
-from boardwatch.operators import histories as H  # noqa: E402
-from boardwatch.operators import quality as Q  # noqa: E402
-from boardwatch.operators import snapshot as S  # noqa: E402
-from boardwatch.sources.curve import curve_violations, load_curve  # noqa: E402
-
 
 def curve_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_curve(Inputs(spark, tables_dir).curve_table)
@@ -274,13 +282,6 @@ def latest_character_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Publishing and archives ----------------------------------------------------------
 
-import os  # noqa: E402
-import uuid  # noqa: E402
-
-from boardwatch.plans import archive as AR  # noqa: E402
-from boardwatch.plans import publish as PB  # noqa: E402
-from boardwatch.plans import store  # noqa: E402
-
 
 def _run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output under the work root."""
@@ -340,8 +341,6 @@ def period_merge(spark: SparkSession, tables_dir: str, unit: str = "week", out_d
 
 # Approximate summaries --------------------------------------------------------------
 
-from boardwatch.operators import approx as AP  # noqa: E402
-
 
 def approx_distinct_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_distinct_characters(Inputs(spark, tables_dir).entries)
@@ -357,8 +356,6 @@ def approx_class_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Renames -------------------------------------------------------------------------------
 
-from boardwatch.operators import identity as ID  # noqa: E402
-
 
 def rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
@@ -372,8 +369,6 @@ def identity_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Learned models ------------------------------------------------------------------------
 
-from boardwatch.operators import learning as LR  # noqa: E402
-
 
 def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
