@@ -86,7 +86,7 @@ def _is_small(df: DataFrame, buckets: int | None) -> bool:
     return buckets is None and estimated_bytes(df) <= SMALL_INPUT_BYTES
 
 
-def value_bounds(df: DataFrame, value: str, buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> list:
+def value_bounds(df: DataFrame, value: str, buckets: int | None = None, rows_per_bucket: int | None = None) -> list:
     """Cut points splitting ``value`` into buckets of similar row counts.
 
     One aggregate over the whole input returns the row count and approximate
@@ -107,7 +107,7 @@ def value_bounds(df: DataFrame, value: str, buckets: int | None = None, rows_per
     if not n or row["q"] is None:
         return []
     if buckets is None:
-        buckets = -(-n // rows_per_bucket)
+        buckets = -(-n // (rows_per_bucket or ROWS_PER_BUCKET))
     buckets = max(1, min(buckets, SKETCH_RESOLUTION))
     q = row["q"]
     picks = [q[round(k * SKETCH_RESOLUTION / buckets) - 1] for k in range(1, buckets)]

@@ -31,3 +31,18 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
     if not os.path.isdir(tables):
         pytest.skip("no odd-rows copy of the tables")
     assert_same(getattr(jobs, name)(spark, tables), tables, name)
+
+
+BUCKETED = ["exp_gain", "exp_gain_exact", "global_gain_rank", "gain_percentiles", "gain_outliers",
+            "guild_gain_ranking", "fetch_health"]
+
+
+@pytest.mark.parametrize("name", BUCKETED)
+def test_bucketed_plan_matches_reference_sql(spark, name, monkeypatch):
+    """The plan used for large inputs, forced here with a few hundred rows per bucket."""
+    from boardwatch.operators import ordering
+
+    monkeypatch.setattr(ordering, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 300)
+    tables = data_dir("sf0.001")
+    assert_same(getattr(jobs, name)(spark, tables), tables, name)
