@@ -73,3 +73,17 @@ def test_single_row_group(spark):
     r = rank_desc(df, ["g"], "v", "r", buckets=3, with_group_size="n").first()
     assert (r.r, r.n) == (1, 1)
     assert not math.isnan(r.r)
+
+
+@pytest.mark.parametrize("block", [1, 2, 5, 4096])
+def test_previous_value_across_blocks_matches_lag(spark, block):
+    from boardwatch.operators.quality import _previous_value_stats
+
+    rnd = random.Random(3)
+    rows = [(g, v, rnd.randint(0, 9)) for g in ("x", "y", None) for v in sorted(rnd.sample(range(1, 60), 25))]
+    df = spark.createDataFrame(rows, "g string, v long, s long")
+    got = sorted(_previous_value_stats(df, ["g"], "v", ["s"], block=block).select("g", "v", "prev_s").collect(),
+                 key=lambda r: (r.g or "", r.v))
+    want = df.withColumn("prev_s", F.lag("s").over(Window.partitionBy("g").orderBy("v")))
+    want = sorted(want.select("g", "v", "prev_s").collect(), key=lambda r: (r.g or "", r.v))
+    assert got == want
