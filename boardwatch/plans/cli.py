@@ -1,7 +1,7 @@
 """Command-line entry for spark-submit.
 
-    spark-submit -m boardwatch.plans.cli ingest   --tables DIR --out DIR
-    spark-submit -m boardwatch.plans.cli daily    --tables DIR [--date D] --jdbc-url URL [--replace]
+    spark-submit -m boardwatch.plans.cli ingest   --tables DIR --out DIR [--start D --end D]
+    spark-submit -m boardwatch.plans.cli daily    --tables DIR [--date D] --jdbc-url URL [--replace] [--snapshot DIR]
     spark-submit -m boardwatch.plans.cli search   --tables DIR [--date D] (--es-nodes HOSTS | --out DIR)
     spark-submit -m boardwatch.plans.cli backfill --tables DIR --start D --end D --out DIR
     spark-submit -m boardwatch.plans.cli query    --tables DIR --name NAME --out DIR
@@ -13,12 +13,15 @@ Database users and passwords are read from the environment variables named by
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 
 from pyspark.sql import SparkSession
 
-from boardwatch.operators.snapshot import write_snapshot
-from boardwatch.plans import jobs
+from boardwatch.operators.snapshot import build_snapshot_range, read_snapshot, write_snapshot
+from boardwatch.plans import jobs, publish
+from boardwatch.sources import tables
+from boardwatch.sources.curve import load_curve
 
 
 def _jdbc_properties(args) -> dict:
@@ -32,6 +35,24 @@ def _jdbc_properties(args) -> dict:
     return props
 
 
+def _from_snapshot(spark: SparkSession, args) -> None:
+    """Publish from a written snapshot table, reading only the dates needed."""
+    curve = load_curve(tables.level_curve_table(spark, args.tables))
+    if args.command == "backfill":
+        first = dt.date.fromisoformat(args.start) - dt.timedelta(days=1)
+        snap = read_snapshot(spark, args.snapshot, first, args.end)
+        publish.date_range_backfill(spark, snap, curve, args.start, args.end, args.out).show()
+        return
+    if args.date is None:
+        raise SystemExit("--date is required with --snapshot")
+    day = dt.date.fromisoformat(args.date)
+    snap = read_snapshot(spark, args.snapshot, day - dt.timedelta(days=1), day)
+    if args.command == "daily":
+        publish.daily_relational_load(spark, snap, curve, args.jdbc_url, day, _jdbc_properties(args), args.replace).show()
+    else:
+        publish.daily_search_load(spark, snap, curve, day, args.es_nodes, None, args.out).show()
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="boardwatch")
     p.add_argument("command", choices=["ingest", "daily", "search", "backfill", "query"])
@@ -47,11 +68,19 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--jdbc-password-env")
     p.add_argument("--replace", action="store_true")
     p.add_argument("--es-nodes")
+    p.add_argument("--snapshot", help="written snapshot table to read instead of the landed pages")
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"boardwatch-{args.command}").getOrCreate()
     if args.command == "ingest":
-        write_snapshot(jobs.snapshot_ingest(spark, args.tables), args.out)
+        if args.start and args.end:
+            snap = build_snapshot_range(tables.rank_pages(spark, args.tables), tables.snapshot_files(spark, args.tables),
+                                        args.start, args.end)
+        else:
+            snap = jobs.snapshot_ingest(spark, args.tables)
+        write_snapshot(snap, args.out)
+    elif args.snapshot and args.command in ("daily", "search", "backfill"):
+        _from_snapshot(spark, args)
     elif args.command == "daily":
         jobs.daily_relational_load(spark, args.tables, args.date, args.jdbc_url, _jdbc_properties(args), args.replace).show()
     elif args.command == "search":

@@ -69,3 +69,19 @@ def test_archive_round_trip(spark, scratch_dir):
     assert index == {("fetch:1", 14, True), ("fetch:2", 14, True), ("fetch:3", 0, False), ("fetch:4", 0, True)}
     again = build_snapshot(AR.archive_as_rank_pages(back))
     assert sorted(again.collect()) == sorted(build_snapshot(pages).collect())
+
+
+def test_range_ingest_equals_full_ingest(spark, scratch_dir):
+    from boardwatch.operators.snapshot import build_snapshot_range, read_snapshot, write_snapshot
+    from boardwatch.plans.inputs import Inputs
+    from tests.conftest import data_dir
+
+    i = Inputs(spark, data_dir("sf0.01"), materialize=False)
+    full = i.built_snapshot.where("date between date'2024-08-30' and date'2024-09-02'")
+    part = build_snapshot_range(i.rank_pages, i.snapshot_files, "2024-08-30", "2024-09-02")
+    assert sorted(part.collect()) == sorted(full.collect())
+    path = os.path.join(scratch_dir, "snapshot")
+    write_snapshot(part, path)
+    write_snapshot(build_snapshot_range(i.rank_pages, i.snapshot_files, "2024-09-01", "2024-09-01"), path)
+    assert read_snapshot(spark, path).count() == full.count()
+    assert read_snapshot(spark, path, "2024-09-01", "2024-09-01").count() == full.where("date = date'2024-09-01'").count()
