@@ -114,3 +114,18 @@ def test_exact_gain_corrects_multi_level_jump(spark, inputs):
         assert exact[name] == default[name]
     # 299 -> 300 reaches the top level: the whole last level counts.
     assert exact["k"] == 100 and exact["l"] == 0
+
+
+def test_latest_state_merge_is_order_and_repeat_insensitive(inputs):
+    from boardwatch.operators.histories import latest_character_state, merge_state
+
+    snapshot, _, _ = inputs
+    yesterday = snapshot.where(F.col("date") < F.lit(TODAY))
+    today = _today(snapshot)
+    once = sorted(latest_character_state(merge_state(None, snapshot)).collect())
+    forward = merge_state(merge_state(None, yesterday), today)
+    backward = merge_state(merge_state(merge_state(None, today), yesterday), today)
+    assert sorted(latest_character_state(forward).collect()) == once
+    assert sorted(latest_character_state(backward).collect()) == once
+    m = {r.character_name: r for r in once}
+    assert m["m"].last_seen.isoformat() == "2024-08-31" and m["a"].days_seen == 2 and m["n"].first_seen == TODAY

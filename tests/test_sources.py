@@ -98,3 +98,14 @@ def test_reading_saved_files_from_disk(spark, tmp_path):
     assert {r.file_name for r in P.unreadable_files(files).collect()} == {"ranking_2024-08-09_w_000001.json"}
     entries = P.file_entries(files).collect()
     assert [(e.character_name, e.source_date) for e in entries] == [("가", "2024-08-08")]
+
+
+def test_curve_csv_with_unnamed_index_and_crlf(spark, tmp_path):
+    from boardwatch.sources.curve import read_curve_csv
+
+    lines = [",level,need_exp"] + [f"{i},{260 + i},{(i + 5) * 1000}" for i in range(40)]
+    path = tmp_path / "curve.csv"
+    path.write_bytes(("\r\n".join(lines) + "\r\n").encode())
+    curve = load_curve(read_curve_csv(spark, str(path)))
+    rows = curve.orderBy("level").collect()
+    assert len(rows) == 40 and (rows[0].level, rows[0].need_exp) == (260, 5000) and rows[-1].level == 299
