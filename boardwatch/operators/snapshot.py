@@ -156,18 +156,29 @@ def quarantine_report(entries: DataFrame) -> DataFrame:
 
 
 def duplicate_entries(entries: DataFrame) -> DataFrame:
-    """Keys listed more than once among good raw entries, and whether copies agree."""
+    """Keys listed more than once among good raw entries, and whether copies agree.
+
+    Two aggregations instead of distinct counts: per (key, source page) the
+    copies and the smallest and largest entry, then per key.  Copies agree
+    exactly when the smallest and largest entry are equal (NULL fields compare
+    equal), and each raw entry is shuffled once.
+    """
     good = good_entries(entries)
     fields = ["date_text", "ranking", "character_name", "world_name", "class_name", "sub_class_name",
               "character_level", "character_exp", "character_popularity", "character_guildname"]
     source = F.when(F.col("source_kind") == "fetch", F.concat(F.lit("fetch:"), F.col("fetch_id").cast("string"))).otherwise(
         F.concat(F.lit("file:"), F.col("file_name"), F.lit("#"), F.col("page_index").cast("string"))
     )
-    grouped = good.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*fields)).alias("variants"),
-        F.count_distinct(source).alias("sources"),
+    entry = F.struct(*fields)
+    per_source = good.groupBy(*KEY, source.alias("__source")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(entry).alias("__lo"), F.max(entry).alias("__hi")
+    )
+    per_key = per_source.groupBy(*KEY).agg(
+        F.sum("__n").alias("copies"),
+        F.count(F.lit(1)).alias("sources"),
+        F.min("__lo").alias("__lo"),
+        F.max("__hi").alias("__hi"),
     )
-    return grouped.where(F.col("copies") >= 2).select(
-        *KEY, "copies", (F.col("variants") == 1).alias("identical"), "sources"
+    return per_key.where(F.col("copies") >= 2).select(
+        *KEY, F.col("copies").cast("long"), F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"), "sources"
     )

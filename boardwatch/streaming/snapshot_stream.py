@@ -171,7 +171,14 @@ class SnapshotStream:
         alerts = pairs.select(
             "date", "world_name", "character_name", label.alias("status_change"), "prev_level", "character_level"
         ).where(F.col("status_change") != self.settings.stay_label)
-        _overwrite_dates(alerts.checkpoint(eager=True), self.alerts_path)
+        # One marker row per touched date makes every touched partition be
+        # replaced, so an alert that no longer holds disappears even when its
+        # date ends up with no alert at all.  Readers skip the markers.
+        markers = self.spark.createDataFrame(
+            [(d, None, None, None, None, None) for d in touched],
+            "date date, world_name string, character_name string, status_change string, prev_level bigint, character_level bigint",
+        )
+        _overwrite_dates(alerts.unionByName(markers).checkpoint(eager=True), self.alerts_path)
 
     def class_counts(self) -> DataFrame:
         schema = "world_name string, class string, characters bigint, date date"
@@ -183,7 +190,7 @@ class SnapshotStream:
         schema = "world_name string, character_name string, status_change string, prev_level bigint, character_level bigint, date date"
         if not store.path_exists(self.spark, self.alerts_path):
             return self.spark.createDataFrame([], schema).select("date", "world_name", "character_name", "status_change", "prev_level", "character_level")
-        return self.spark.read.schema(schema).parquet(self.alerts_path).select(
+        return self.spark.read.schema(schema).parquet(self.alerts_path).where(F.col("character_name").isNotNull()).select(
             "date", "world_name", "character_name", "status_change", "prev_level", "character_level"
         )
 

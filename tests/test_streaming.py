@@ -73,3 +73,19 @@ def test_fetch_monitor_windows(spark, scratch_dir):
     mon.run(landing, os.path.join(scratch_dir, "checkpoint"))
     got = {(r.window_start.strftime("%H:%M"), r.world_name): (r.requests, r.failures, r.slowest_ms) for r in mon.result().collect()}
     assert got == {("00:00", "w"): (2, 1, 30000), ("00:10", "w"): (1, 1, 50), ("00:10", "v"): (1, 0, 70)}
+
+
+def test_alert_is_retracted_when_a_preferred_copy_changes_the_level(spark, scratch_dir):
+    # Made-up pages: 'z' enters Arteria on 09-01, then a preferred later copy of
+    # the 09-01 page shows it still at 279, so the alert must go away.
+    at = dt.datetime(2024, 9, 2, 1, 0, 0)
+    def page(fid, day, level, when):
+        return (fid, day, "w", 1, when, [(day, 1, "z", "w", "전사", "히어로", level, 10, 0, None)], None)
+    rows = [page(1, fx.YESTERDAY, 279, at), page(2, fx.TODAY, 280, at),
+            page(3, fx.TODAY, 279, at + dt.timedelta(days=3))]
+    pages = spark.createDataFrame(rows, RANK_PAGES)
+    stream = SnapshotStream(spark, os.path.join(scratch_dir, "tables"), fx.SETTINGS)
+    stream.process_batch(pages.where("fetch_id <= 2"), 0)
+    assert [r.character_name for r in stream.alerts().collect()] == ["z"]
+    stream.process_batch(pages.where("fetch_id = 3"), 1)
+    assert stream.alerts().count() == 0
