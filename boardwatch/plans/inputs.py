@@ -102,7 +102,11 @@ class Inputs:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return day_pairs(self.snapshot)
+        """Day pairs, written once per input version beside the snapshot."""
+        if not self.materialize:
+            return day_pairs(self.snapshot)
+        return store.materialized(self.spark, "day_pairs", self._input_paths(), lambda: day_pairs(self.snapshot),
+                                  partition_by="date")
 
     @cached_property
     def gains(self) -> DataFrame:
