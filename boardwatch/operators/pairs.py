@@ -32,14 +32,17 @@ def with_previous_day(snapshot: DataFrame, columns: list[str]) -> DataFrame:
     Rows without a row on the previous day keep NULL ``prev_date``.
     """
     w = Window.partitionBy("world_name", "character_name").orderBy("date")
-    out = snapshot.withColumn("prev_date", F.lag("date").over(w))
-    for c in columns:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    adjacent = F.col("prev_date") == F.date_sub(F.col("date"), 1)
-    out = out.withColumn("prev_date", F.when(adjacent, F.col("prev_date")))
-    for c in columns:
-        out = out.withColumn(f"prev_{c}", F.when(adjacent, F.col(f"prev_{c}")))
-    return out
+    lagged = snapshot.select(
+        "*",
+        F.lag("date").over(w).alias("__prev_date"),
+        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in columns],
+    )
+    adjacent = F.coalesce(F.col("__prev_date") == F.date_sub(F.col("date"), 1), F.lit(False))
+    return lagged.select(
+        *snapshot.columns,
+        F.when(adjacent, F.col("__prev_date")).alias("prev_date"),
+        *[F.when(adjacent, F.col(f"__prev_{c}")).alias(f"prev_{c}") for c in columns],
+    )
 
 
 def day_pairs(snapshot: DataFrame) -> DataFrame:
