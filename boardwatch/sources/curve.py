@@ -110,12 +110,23 @@ def lifetime_table(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     """Per level: need_exp and ``base``, the exp of all curve levels below it.
 
     A row for ``top_level`` (no need_exp) carries the total of every level, so
-    lifetime exp at the top is the whole curve plus the character's exp.
+    lifetime exp at the top is the whole curve plus the character's exp.  The
+    curve is a validated dimension of at most ``max_curve_rows`` rows, so the
+    running sums are taken over its rows on the driver and returned as an
+    inline table, like the curve itself.
     """
-    c = curve.select("level", "need_exp")
-    w = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
-    with_base = c.withColumn("base", F.coalesce(F.sum("need_exp").over(w), F.lit(0)).cast("long"))
-    top = c.agg(F.sum("need_exp").cast("long").alias("base")).select(
-        F.lit(settings.top_level).cast("long").alias("level"), F.lit(None).cast("long").alias("need_exp"), "base"
+    limit = settings.max_curve_rows
+    rows = curve.select("level", "need_exp").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise CurveError(f"level curve has more than {limit} rows")
+    out, base = [], 0
+    for r in sorted(rows, key=lambda r: r["level"]):
+        out.append((int(r["level"]), int(r["need_exp"]), base))
+        base += int(r["need_exp"])
+    out.append((settings.top_level, None, base))
+    spark = curve.sparkSession
+    values = ", ".join(f"({lvl}, {'NULL' if need is None else need}, {b})" for lvl, need, b in out)
+    return spark.sql(
+        "SELECT CAST(level AS BIGINT) AS level, CAST(need_exp AS BIGINT) AS need_exp, CAST(base AS BIGINT) AS base "
+        f"FROM VALUES {values} AS t(level, need_exp, base)"
     )
-    return with_base.unionByName(top)
