@@ -28,9 +28,6 @@ def work_root(spark: SparkSession) -> str:
         value = conf.get(key, None)
         if value:
             return value
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return os.path.dirname(checkpoint.rstrip("/"))
     if spark.sparkContext.master.startswith("local"):
         return os.path.join(tempfile.gettempdir(), "boardwatch-work")
     raise RuntimeError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder")
