@@ -209,3 +209,21 @@ def band_transitions(pairs: DataFrame, settings: Settings = DEFAULT_SETTINGS, cr
     return pairs.select("class", *DAY, label.alias("status_change")).groupBy("class", *DAY, "status_change").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+# Display order of each result table.  Sorting is for presentation only, so it
+# is applied to final output and never feeds a join, aggregate or window.
+DISPLAY_ORDER = {
+    "day_pairs": [("level_up_amount", "desc")],
+    "active_gainers": [("increase_exp", "asc")],
+    "exp_gain": [("increase_exp", "desc")],
+    # need_day_level_up is text, so '15.0' sorts before '3.0'.
+    "level_up_forecast": [("character_level", "desc"), ("need_day_level_up", "asc")],
+}
+
+
+def for_display(name: str, df: DataFrame) -> DataFrame:
+    """``df`` sorted in the display order of result table ``name`` (by date first)."""
+    keys = [F.desc(c) if d == "desc" else F.asc(c) for c, d in DISPLAY_ORDER.get(name, [])]
+    lead = [F.asc("date")] if "date" in df.columns else []
+    return df.orderBy(*lead, *keys)

@@ -129,3 +129,16 @@ def test_latest_state_merge_is_order_and_repeat_insensitive(inputs):
     assert sorted(latest_character_state(backward).collect()) == once
     m = {r.character_name: r for r in once}
     assert m["m"].last_seen.isoformat() == "2024-08-31" and m["a"].days_seen == 2 and m["n"].first_seen == TODAY
+
+
+def test_display_orders(inputs):
+    _, curve, pairs = inputs
+    shown = M.for_display("day_pairs", _today(pairs)).collect()
+    assert [r.level_up_amount for r in shown][:2] == [2, 1] and shown[-1].level_up_amount == 0
+    forecast = M.level_up_forecast(M.gains_for_forecast(pairs, curve), curve, fx.SETTINGS)
+    rows = [(r.character_level, r.need_day_level_up) for r in M.for_display("level_up_forecast", _today(forecast)).collect()]
+    assert rows[0] == (290, "Congratulation!")
+    at_280 = [t for lvl, t in rows if lvl == 280]
+    assert at_280 == ["15.0", "3.0", "5.0", "we need you T^T"]
+    gains = [r.increase_exp for r in M.for_display("exp_gain", _today(M.exp_gain(pairs, curve))).collect()]
+    assert gains == sorted(gains, reverse=True)
