@@ -9,5 +9,6 @@ from boardwatch.functions.columns import (
     date_text,
     effective_class,
     forecast_text,
+    length_or_zero,
     round_half_away,
 )

@@ -38,6 +38,16 @@ def band_or_level(level: Column | str = "character_level", settings: Settings =
     return band(lvl, settings, otherwise=lvl.cast("string"))
 
 
+def length_or_zero(array: Column | str) -> Column:
+    """Number of elements, 0 for a NULL array.
+
+    ``size(NULL)`` is NULL under ANSI mode but -1 without it, so the NULL case
+    is handled explicitly rather than with coalesce.
+    """
+    a = _col(array)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def date_text(date: Column | str = "date") -> Column:
     return F.date_format(_col(date), "yyyy-MM-dd")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardwatch import schemas
+from boardwatch.functions.columns import length_or_zero
 from boardwatch.sources import pages as P
 
 # World name inside a file name: ranking_<date>[_<date>]_<world>_<first page>.json
@@ -60,7 +61,7 @@ def page_index(pages: DataFrame) -> DataFrame:
     return pages.select(
         "source",
         "page_index",
-        F.coalesce(F.size("ranking"), F.lit(0)).cast("int").alias("n_entries"),
+        length_or_zero("ranking").cast("int").alias("n_entries"),
         F.col("ranking").isNotNull().alias("has_ranking"),
     )
 
@@ -104,7 +105,7 @@ def period_summary(pages: DataFrame, unit: str = "week") -> DataFrame:
     start = F.date_trunc(unit, F.col("page_date").try_cast("date")).cast("date")
     return pages.withColumn("period_start", start).groupBy("period_start", "world_name").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum(F.coalesce(F.size("ranking"), F.lit(0))).cast("long").alias("entries"),
+        F.sum(length_or_zero("ranking")).cast("long").alias("entries"),
         F.count_if(F.col("ranking").isNull()).alias("error_pages"),
     )
 

@@ -46,3 +46,18 @@ def test_bucketed_plan_matches_reference_sql(spark, name, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 300)
     tables = data_dir("sf0.001")
     assert_same(getattr(jobs, name)(spark, tables), tables, name)
+
+
+@pytest.mark.parametrize("name", ["json_file_validation", "snapshot_merge", "period_merge", "late_pages",
+                                  "weekly_class_gain", "exp_gain", "level_up_forecast"])
+def test_same_rows_without_ansi_and_outside_utc(spark, name):
+    """Results do not depend on ANSI mode or the session time zone."""
+    tables = data_dir("sf0.001")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(jobs, name)(spark, tables), tables, name)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
