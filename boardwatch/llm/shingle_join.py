@@ -68,6 +68,20 @@ def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The lower 48 bits as six bytes each; with the part they belong to, they name a shingle."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _long(table: pa.Table, name: str, of: str) -> np.ndarray:
+    """64-bit names from six bytes and the part in column `of`."""
+    packed = _joined(table, name, np.uint8).reshape(-1, 6)
+    names = np.zeros((len(packed), 8), np.uint8)
+    names[:, :6] = packed
+    sizes = [len(x) // 6 for x in table[name].to_pylist()]
+    return names.view("<u8").ravel() | np.repeat(table[of].to_numpy().astype(np.uint64), sizes) << np.uint64(48)
+
+
 def shared_sets(docs: DataFrame) -> DataFrame:
     """One row per document with words: doc_id, n_shingles, digest, prefix and grams.
 
@@ -76,7 +90,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
     them are those that any similar document must meet. digest names the set
     where it is shared as a whole.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def deal_out(batches):
@@ -84,10 +98,10 @@ def shared_sets(docs: DataFrame) -> DataFrame:
             ids, all_texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for some in batches_of(all_texts):
                 owner, hashed = shingles(all_texts[some])
-                yield pa.RecordBatch.from_pydict(_rows((hashed >> np.uint64(24)) % np.uint64(parts), docs=ids[some][owner], grams=hashed))
+                yield pa.RecordBatch.from_pydict(_rows((hashed >> np.uint64(40)) % np.uint64(parts), docs=ids[some][owner], grams=_short(hashed)))
 
     def count(table: pa.Table) -> pa.Table:
-        owner, hashed = _joined(table, "docs", np.int64), _joined(table, "grams", np.uint64)
+        owner, hashed = _joined(table, "docs", np.int64), _long(table, "grams", "part")
         order = np.lexsort((owner, hashed))
         owner, hashed = owner[order], hashed[order]
         new_gram = np.concatenate(([True], hashed[1:] != hashed[:-1]))
@@ -98,18 +112,21 @@ def shared_sets(docs: DataFrame) -> DataFrame:
         found_in = np.bincount(of_gram)[of_gram]
         shared = found_in > 1
         own, counts = np.unique(owner, return_counts=True)
-        # An entry without documents (0) only adds to the number of shingles.
+        # An entry that is found in 0 documents only adds to the number of shingles.
         every = np.concatenate((own, owner[shared]))
-        return pa.table(_rows((every.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts), docs=every,
-                              grams=np.concatenate((counts.astype(np.uint64), hashed[shared])),
-                              found_in=np.concatenate((np.zeros(len(own), np.uint32), found_in[shared].astype(np.uint32)))))
+        order = np.argsort(every, kind="stable")  # equal ids side by side take little room
+        every = every[order]
+        answers = _rows((every.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts), docs=every,
+                        grams=_short(np.concatenate((counts.astype(np.uint64), hashed[shared]))[order]),
+                        found_in=np.concatenate((np.zeros(len(own), np.uint32), found_in[shared].astype(np.uint32)))[order])
+        return pa.table(answers | {"gram_part": pa.array([table["part"][0].as_py()] * len(answers["part"]), pa.int32())})
 
     def gather(table: pa.Table) -> pa.Table:
-        owner, grams, found_in = (_joined(table, n, t) for n, t in (("docs", np.int64), ("grams", np.uint64), ("found_in", np.uint32)))
+        owner, grams, found_in = _joined(table, "docs", np.int64), _long(table, "grams", "gram_part"), _joined(table, "found_in", np.uint32)
         order = np.lexsort((grams, found_in, owner))
         owner, grams, found_in = owner[order], grams[order], found_in[order]
         ids, of_doc = np.unique(owner, return_inverse=True)
-        sizes = np.bincount(of_doc[found_in == 0], weights=grams[found_in == 0].astype(float)).astype(np.int64)
+        sizes = np.bincount(of_doc[found_in == 0], weights=(grams[found_in == 0] & np.uint64(2**48 - 1)).astype(float)).astype(np.int64)
         shared = np.bincount(of_doc[found_in > 0], minlength=len(ids))
         near = 100 * shared >= 75 * sizes
         kept = grams[(found_in > 0) & near[of_doc]].view(np.int64)
@@ -123,7 +140,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
             "grams": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(kept))})
 
     return (texts.mapInArrow(deal_out, "part int, docs binary, grams binary")
-            .groupBy("part").applyInArrow(count, "part int, docs binary, grams binary, found_in binary")
+            .groupBy("part").applyInArrow(count, "part int, docs binary, grams binary, found_in binary, gram_part int")
             .groupBy("part").applyInArrow(gather, "doc_id long, n_shingles long, digest binary, prefix int, grams array<bigint>"))
 
 
@@ -200,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fewer. Two documents link when 100 * common >= 75 * all shingles of both.
     Null, empty and blank texts have no shingles and no links. Rows of one doc_id
     count as one document with the shingles of all; a null doc_id is left out.
-    Shingles are compared by 64-bit hashes. Other columns play no part.
+    Shingles are compared by hashes of 48 bits and more. Other columns play no part.
     """
     sets = shared_sets(docs).transform(checkpointed)
     copies = sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("first")).withColumnRenamed("digest", "name")
