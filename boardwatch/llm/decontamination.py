@@ -1,8 +1,9 @@
 """Finding benchmark items in training texts, by BM25 and word overlap.
 
-The items are indexed by word, in blocks that know their highest weight. Every
-passage of every text is a query: block-max WAND skips the items whose blocks
-cannot reach the threshold and returns all others. An item counts as leaked
+The items are indexed by word pair, in blocks that know their highest weight.
+Every passage of every text is a query: block-max WAND skips the items whose
+blocks cannot reach the threshold and returns all others. Pairs are far rarer in
+other texts than words, so that most passages are skipped at once. An item counts as leaked
 where the passage holds both its question and its answer.
 """
 
@@ -44,26 +45,42 @@ class ItemIndex:
     """Inverted index of (item_id, question, answer), with weights as shares of each item's own score."""
 
     def __init__(self, items: list[tuple[int, str, str]]) -> None:
-        items = [item for item in items if words_of(item[1] + " " + item[2])]
+        items = [item for item in items if len(words_of(item[1] + " " + item[2])) > 1]
         texts = [words_of(question + " " + answer) for _, question, answer in items]
         self.ids = [item[0] for item in items]
         self.parts = [[_pairs(w) for text in item[1:] if (w := words_of(text))] for item in items]
         self.longest = max(map(len, texts), default=1)
         mean = sum(map(len, texts)) / max(1, len(texts))
-        seen_in = Counter(word for words in texts for word in set(words))
-        found: dict[bytes, list[tuple[int, float]]] = {}
-        for number, words in enumerate(texts):
-            weights = {word: log(1 + (len(texts) - seen_in[word] + 0.5) / (seen_in[word] + 0.5)) * n * (K1 + 1)
-                       / (n + K1 * (1 - B + B * len(words) / mean)) for word, n in Counter(words).items()}
-            own = sum(weights.values())
-            for word, weight in weights.items():
-                found.setdefault(word, []).append((number, weight / own))
-        self.numbers = {word: i + 1 for i, word in enumerate(found)}
+        self.numbers: dict[bytes, int] = {}
+        for words in texts:
+            for word in words:
+                self.numbers.setdefault(word, len(self.numbers) + 1)
+        counts = [Counter(self._pair_keys(self._word_numbers(words)).tolist()) for words in texts]
+        seen_in = Counter(pair for own in counts for pair in own)
+        found: dict[int, list[tuple[int, float]]] = {pair: [] for pair in sorted(seen_in)}
+        for number, own in enumerate(counts):
+            weights = {pair: log(1 + (len(texts) - seen_in[pair] + 0.5) / (seen_in[pair] + 0.5)) * n * (K1 + 1)
+                       / (n + K1 * (1 - B + B * len(texts[number]) / mean)) for pair, n in own.items()}
+            for pair, weight in weights.items():
+                found[pair].append((number, weight / sum(weights.values())))
+        self.keys = np.array([*found, np.iinfo(np.int64).max])
         self.items = [[]] + [[n for n, _ in postings] for postings in found.values()]
         self.weights = [[]] + [[w for _, w in postings] for postings in found.values()]
         self.blocks = [[max(w[i:i + BLOCK]) for i in range(0, len(w), BLOCK)] for w in self.weights]
         self.bounds = np.array([max(b, default=0.0) for b in self.blocks])
 
+    def _word_numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+
+    def _pair_keys(self, numbers: np.ndarray) -> np.ndarray:
+        return numbers[:-1] * (len(self.numbers) + 1) + numbers[1:]
+
+    def terms(self, words: list[bytes]) -> np.ndarray:
+        """The term that starts at each word but the last; 0 where no item has the pair."""
+        keys = self._pair_keys(self._word_numbers(words))
+        places = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[places] == keys, places + 1, 0)
+
     def above(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items that score at least `threshold` for the distinct `terms`, by block-max WAND."""
         found, end = [], len(self.ids)
@@ -113,16 +130,15 @@ class ItemIndex:
         multiple of its length, so each run of an item's length lies in one.
         """
         words = words_of(text)
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
-        sums = np.concatenate(([0.0], np.cumsum(self.bounds[numbers])))
+        found = self.terms(words)
+        sums = np.concatenate(([0.0], np.cumsum(self.bounds[found])))
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         best: dict[int, tuple[float, float]] = {}
-        # Words that repeat count more than once here, so no passage is missed.
-        for start, end in zip(starts, ends):
-            if sums[end] - sums[start] < threshold - 1e-9:
-                continue
-            terms = np.unique(numbers[start:end])
+        # Pairs that repeat count more than once here, so no passage is missed.
+        likely = sums[np.maximum(ends - 1, 0)] - sums[starts] >= threshold - 1e-9
+        for start, end in zip(starts[likely], ends[likely]):
+            terms = np.unique(found[start:end - 1])
             terms = terms[terms > 0]
             if self.bounds[terms].sum() < threshold - 1e-9:
                 continue
@@ -149,7 +165,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     Returns doc_id, item_id, score (share of the item's own BM25 score) and
     overlap (the smaller share of word pairs found of question and answer), one
     row for each document and item. A null or empty text or item holds nothing;
-    an item with an empty answer is found by its question. Rows repeated in
+    an item with an empty answer is found by its
+    question, one of a single word is not looked for. Rows repeated in
     either table give one row. Other columns play no part.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("question", F.lit("")).alias("question"),

@@ -101,7 +101,7 @@ def test_block_max_search_equals_scoring_every_item():
     items = [(i, " ".join(words(i % 150, 12)), " ".join(words(i + 5000, 6))) for i in range(400)]
     index = ItemIndex(items)
     for seed in range(60):
-        terms = sorted({index.numbers[w] for w in words_of(" ".join(words(seed, 30))) if w in index.numbers})
+        terms = sorted({*index.terms(words_of(" ".join(words(seed, 12)[:9] + words(seed + 60, 12)))).tolist()} - {0})
         scores = Counter()
         for term in terms:
             for number, weight in zip(index.items[term], index.weights[term]):
