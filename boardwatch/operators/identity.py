@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.checkpoints import checkpointed
 from boardwatch.operators.ordering import null_safe_join
 
 CHAR = ["world_name", "character_name"]
@@ -76,14 +77,13 @@ def rename_candidates(snapshot: DataFrame, lifetime: DataFrame) -> DataFrame:
     )
 
 
-def identity_chains(snapshot: DataFrame, matches: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_chains(snapshot: DataFrame, matches: DataFrame) -> DataFrame:
     """Every name with the first name of its rename chain.
 
     Columns: world_name, character_name, identity (first name of the chain),
     renames (matches between the two) and renamed_on (the day this name
     appeared through a rename; NULL for a chain's first name).
     """
-    spark = snapshot.sparkSession
     names = snapshot.groupBy(*CHAR).agg(F.min("date").alias("first_seen"))
     # A name only points at a name first seen earlier, so pointers never cycle.
     first = names.select("world_name", F.col("character_name").alias("old_name"), F.col("first_seen").alias("__old_first"))
@@ -99,26 +99,19 @@ def identity_chains(snapshot: DataFrame, matches: DataFrame, max_rounds: int = 6
         .select(*CHAR, "renamed_on", F.coalesce("old_name", "character_name").alias("root"),
                 F.when(F.col("old_name").isNotNull(), 1).otherwise(0).alias("renames"))
     )
-    if not spark.sparkContext.getCheckpointDir():
-        import os
-
-        from boardwatch.plans import store
-
-        spark.sparkContext.setCheckpointDir(os.path.join(store.checkpoint_root(spark), "lineage"))
-    state = state.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    state = checkpointed(state)
+    changed = True
+    while changed:
         parent = state.select("world_name", F.col("character_name").alias("root"),
                               F.col("root").alias("__proot"), F.col("renames").alias("__pren"))
         step = state.join(parent, ["world_name", "root"], "left")
         moved = F.col("__proot").isNotNull() & (F.col("__proot") != F.col("root"))
-        nxt = step.select(
+        nxt = checkpointed(step.select(
             *CHAR, "renamed_on",
             F.when(moved, F.col("__proot")).otherwise(F.col("root")).alias("root"),
             F.when(moved, F.col("renames") + F.col("__pren")).otherwise(F.col("renames")).alias("renames"),
             moved.alias("__moved"),
-        ).checkpoint(eager=True)
+        ))
         changed = nxt.where("__moved").limit(1).count()
         state = nxt.drop("__moved")
-        if not changed:
-            break
     return state.select(*CHAR, F.col("root").alias("identity"), F.col("renames").cast("int"), "renamed_on")

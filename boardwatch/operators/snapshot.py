@@ -98,22 +98,20 @@ def build_snapshot(rank_pages: DataFrame, snapshot_files: DataFrame | None = Non
 def build_snapshot_range(rank_pages: DataFrame, snapshot_files: DataFrame | None, start, end) -> DataFrame:
     """Snapshot rows dated [start, end], reading only the raw data that can hold them.
 
-    An entry dated D sits on a page collected for D or, when stale, for D + 1,
-    so pages are filtered on file_date in [start, end + 1] (pushed into the
-    Parquet scan); files are kept when a date in their name falls in that
-    window.  Every copy of a key in the range is among the rows read, so the
+    An entry dated D sits on a page collected for D or, when stale, for any
+    later day, so pages are filtered on file_date from start on (pushed into the
+    Parquet scan); files are kept when a date in their name is not before it.  Every copy of a key in the range is among the rows read, so the
     preferred copy is the same as in a full build.
     """
     import datetime as dt
 
     start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
     end = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-    last = (end + dt.timedelta(days=1)).isoformat()
-    pages = rank_pages.where(F.col("file_date").between(start.isoformat(), last))
+    pages = rank_pages.where(F.col("file_date") >= start.isoformat())
     files = None
     if snapshot_files is not None:
         names = P.file_dates(F.col("file_name"))
-        files = snapshot_files.where(F.exists(names, lambda d: (d >= start.isoformat()) & (d <= last)))
+        files = snapshot_files.where(F.exists(names, lambda d: d >= start.isoformat()))
     snap = build_snapshot(pages, files)
     return snap.where(F.col("date").between(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date")))
 

@@ -8,30 +8,17 @@ answered from an old snapshot.
 
 The root folder is, in order: the ``boardwatch.work.dir`` setting, Spark's
 ``spark.checkpoint.dir`` (a shared folder on a cluster), or, for a local
-master only, a folder under the system temporary directory.
+master only, a new temporary folder of the session.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "boardwatch.work.dir"
-
-
-def work_root(spark: SparkSession) -> str:
-    conf = spark.conf
-    for key in (WORK_DIR_CONF, "spark.checkpoint.dir"):
-        value = conf.get(key, None)
-        if value:
-            return value
-    if spark.sparkContext.master.startswith("local"):
-        return os.path.join(tempfile.gettempdir(), "boardwatch-work")
-    raise RuntimeError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-
+from boardwatch.checkpoints import work_root
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts."""

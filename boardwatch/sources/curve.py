@@ -91,7 +91,7 @@ def load_curve(curve: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         if upper["level"] != lower["level"] and upper["need_exp"] <= lower["need_exp"]:
             problems.append(f"not_increasing@{upper['level']}")
     if problems:
-        raise CurveError("level curve is invalid: " + ", ".join(problems[:20]))
+        raise CurveError("level curve is invalid: " + ", ".join(problems))
     return curve_relation(curve.sparkSession, [(r["level"], r["need_exp"]) for r in ordered])
 
 

@@ -29,7 +29,7 @@ ENTRY_FIELDS = [f.name for f in schemas.ENTRY.fields]
 
 def strip_bom(body: Column) -> Column:
     """The body without one leading byte order mark."""
-    return F.when(F.startswith(body, F.lit(BOM)), F.substring(body, 2, 1 << 30)).otherwise(body)
+    return F.when(F.startswith(body, F.lit(BOM)), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def split_pages(body: Column) -> Column:
