@@ -63,9 +63,9 @@ def train(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 20) ->
 
     x has a row for each text, y is 1 or -1. By dual coordinate descent in a fixed order.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(float)
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     weights, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
-    squares = (x * x).sum(1) + 0.5 / cost
+    squares = np.einsum("ij,ij->i", x, x, dtype=float) + 0.5 / cost
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(x)):

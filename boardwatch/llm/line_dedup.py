@@ -48,25 +48,31 @@ def _slice(hashes: np.ndarray) -> np.ndarray:
 
 def seen_twice(lines: DataFrame) -> list[np.ndarray]:
     """The seen-twice filter of `lines` (slice int, hashes binary, again boolean), slice by slice."""
+    def packed_slice(part, marked):
+        return pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "bits": [np.packbits(marked).tobytes()]})
+
     def build(batches):
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        # Rows come ordered by slice, so a task holds the filters of one slice, however many it is given.
+        current = None
         for batch in batches:
-            for part, packed, again in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = np.frombuffer(packed, np.uint64)
-                seen = once.setdefault(part, np.zeros(8 * SLICE_BITS, bool))
-                places = _places(hashes, len(seen))
-                met = hashes if again else hashes[seen[places[0]] & seen[places[1]] & seen[places[2]]]
+            for part, packed, again in zip(*batch.columns):
+                if part.as_py() != current:
+                    if current is not None:
+                        yield packed_slice(current, twice)
+                    current = part.as_py()
+                    once, twice = np.zeros(8 * SLICE_BITS, bool), np.zeros(SLICE_BITS, bool)
+                hashes = np.frombuffer(packed.as_buffer(), np.uint64)
+                places = _places(hashes, len(once))
+                met = hashes if again.as_py() else hashes[once[places[0]] & once[places[1]] & once[places[2]]]
                 for place in places:
-                    seen[place] = True
-                marked = twice.setdefault(part, np.zeros(SLICE_BITS, bool))
+                    once[place] = True
                 for place in _places(met, SLICE_BITS):
-                    marked[place] = True
-        for part, marked in twice.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "bits": [np.packbits(marked).tobytes()]})
+                    twice[place] = True
+        if current is not None:
+            yield packed_slice(current, twice)
 
     filters = [np.zeros(SLICE_BITS // 8, np.uint8)] * SLICES
-    for row in lines.repartition("slice").mapInArrow(build, "slice int, bits binary").toLocalIterator():
+    for row in lines.repartition("slice").sortWithinPartitions("slice").mapInArrow(build, "slice int, bits binary").toLocalIterator():
         filters[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return filters
 
