@@ -65,7 +65,7 @@ def global_gain_rank(gains: DataFrame) -> DataFrame:
     g = gains.select(*DAY, "character_name", "increase_exp")
     ranked = rank_desc(g, ["date"], "increase_exp", "global_rank", with_group_size="__n")
     pr = F.when(F.col("__n") <= 1, F.lit(0.0)).otherwise((F.col("global_rank") - 1) / (F.col("__n") - 1))
-    return ranked.select(*DAY, "character_name", "increase_exp", F.col("global_rank").cast("long"), pr.alias("percent_rank"))
+    return ranked.select(*DAY, "character_name", "increase_exp", "global_rank", pr.alias("percent_rank"))
 
 
 def world_daily_summary(snapshot: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -146,7 +146,7 @@ def guild_gain_ranking(summary: DataFrame, min_members: int = 5) -> DataFrame:
     """Guilds with at least ``min_members`` ranked by total gain in their world and day."""
     kept = summary.where(F.col("members") >= min_members).select(*DAY, "character_guildname", "members", "total_gain")
     return rank_desc(kept, DAY, "total_gain", "guild_rank").select(
-        *DAY, "character_guildname", "members", "total_gain", "guild_rank"
+        *DAY, "character_guildname", "members", "total_gain", F.col("guild_rank").cast("int")
     )
 
 

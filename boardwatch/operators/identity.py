@@ -28,19 +28,23 @@ BLOCK = ["date", "world_name", "class_name", "sub_class_name", "character_guildn
 
 
 def _edges(snapshot: DataFrame) -> DataFrame:
-    """Departed rows (as of D, values from D-1) and new rows of D, each with its block key."""
+    """New rows of D and departed rows (as of D, values from D-1), each with its block key.
+
+    A new name was never seen before D and a departed one never again, so a
+    character that comes back after a gap is neither.
+    """
     s = snapshot.select(*CHAR, "date", "class_name", "sub_class_name", "character_guildname",
                         "character_popularity", "character_level", "character_exp")
     w = Window.partitionBy(*CHAR).orderBy("date")
     h = s.withColumn("__prev", F.lag("date").over(w)).withColumn("__next", F.lead("date").over(w))
     days = snapshot.select("date", "world_name").distinct()
     new = (
-        h.where(F.col("__prev").isNull() | (F.col("__prev") != F.date_sub("date", 1)))
+        h.where(F.col("__prev").isNull())
         .join(days.select(F.date_add("date", 1).alias("date"), "world_name"), ["date", "world_name"], "left_semi")
         .drop("__prev", "__next")
     )
     gone = (
-        h.where(F.col("__next").isNull() | (F.col("__next") != F.date_add("date", 1)))
+        h.where(F.col("__next").isNull())
         .join(days.select(F.date_sub("date", 1).alias("date"), "world_name"), ["date", "world_name"], "left_semi")
         .withColumn("date", F.date_add("date", 1))
         .drop("__prev", "__next")

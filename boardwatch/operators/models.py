@@ -88,7 +88,8 @@ def exp_gain(pairs: DataFrame, curve: DataFrame) -> DataFrame:
         gain.alias("increase_exp"), "level_up_amount",
     )
     return rank_desc(gains, DAY, "increase_exp", "exp_rank").select(
-        "date", "world_name", "character_name", "class", "character_level", "increase_exp", "level_up_amount", "exp_rank"
+        "date", "world_name", "character_name", "class", "character_level", "increase_exp", "level_up_amount",
+        F.col("exp_rank").cast("int"),
     )
 
 
@@ -108,7 +109,8 @@ def exp_gain_exact(pairs: DataFrame, lifetime: DataFrame) -> DataFrame:
         (F.col("__now") - F.col("__before")).alias("increase_exp"), "level_up_amount",
     )
     return rank_desc(gains, DAY, "increase_exp", "exp_rank").select(
-        "date", "world_name", "character_name", "class", "character_level", "increase_exp", "level_up_amount", "exp_rank"
+        "date", "world_name", "character_name", "class", "character_level", "increase_exp", "level_up_amount",
+        F.col("exp_rank").cast("int"),
     )
 
 

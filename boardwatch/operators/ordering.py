@@ -7,16 +7,14 @@ compute the same numbers with shuffles whose partitions stay bounded:
 
 1. ``counts``: rows per distinct (g, v), with partial aggregation, so a hot value
    (say a gain of 0) is collapsed map-side.
-2. ``bounds``: approximate quantiles of all values (``percentile_approx``, a
-   bounded sketch), a fixed number of literals in the plan.  They cut the value
-   range into buckets; equal values always fall into the same bucket, and a
-   hot group, which dominates the quantiles, spreads over all of them.
-3. Rows per (g, bucket), and the number of rows in higher buckets: a window over
-   at most ``buckets`` rows per group.
+2. The counts are range-partitioned by (g, v): a hot group spreads over many
+   partitions.  The partition is the row's bucket; a checkpoint fixes it.
+3. Rows per (g, bucket), and the number of rows in earlier buckets: a window over
+   at most as many rows per group as there are shuffle partitions.
 4. Within a bucket, rows with a strictly larger value: a window over one
-   bucket's distinct values, about 1/buckets of the group.
+   bucket's distinct values.
 
-The rank of v is 1 + rows above its bucket + larger rows inside it, exactly.
+The rank of v is 1 + rows in earlier buckets + larger rows inside its own, exactly.
 Percentiles follow from the same counts.  Rows are matched back to their
 value's rank with an equi-join on (g, v); adaptive execution splits a hot value.
 """
@@ -28,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.checkpoints import checkpointed
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,132 +44,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
-SKETCH_RESOLUTION = 1024
-ROWS_PER_BUCKET = 1_000_000
-# Inputs estimated below this size are ranked with a plain window: even a
-# group holding all of their rows fits one task comfortably.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Bytes the plan of ``df`` reads from its leaf relations, per Catalyst's
-    statistics (no job runs); very large when a leaf's size is unknown.
-
-    Join estimates multiply their inputs, so the leaves are summed instead: a
-    plan that reads little data cannot build a large group.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        total = 0
-        for i in range(leaves.size()):
-            total += int(str(leaves.apply(i).stats().sizeInBytes()))
-        return total
-    except Exception:
-        return 1 << 62
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder.
-
-    The bucketed plan reads its input for the cut points, the counts and the
-    final join; a checkpoint computes the upstream once and cuts its lineage,
-    so a lost executor does not recompute it either.
-    """
-    from boardwatch.plans import store
-
-    store.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _is_small(df: DataFrame, buckets: int | None) -> bool:
-    return buckets is None and estimated_bytes(df) <= SMALL_INPUT_BYTES
-
-
-def value_bounds(df: DataFrame, value: str, buckets: int | None = None, rows_per_bucket: int | None = None) -> list:
-    """Cut points splitting ``value`` into buckets of similar row counts.
-
-    One aggregate over the whole input returns the row count and approximate
-    quantiles at a fixed resolution (``percentile_approx`` keeps a bounded
-    sketch per task).  Unless ``buckets`` is given, the bucket count is
-    rows / ``rows_per_bucket``, so a small input stays in one bucket per group
-    and a huge one is cut finely.  The result has at most
-    ``SKETCH_RESOLUTION - 1`` numbers and is inlined into the plan as literals.
-    A group holding a large share of all rows shapes these quantiles, so its
-    rows spread over the buckets.
-    """
-    fractions = [i / SKETCH_RESOLUTION for i in range(1, SKETCH_RESOLUTION)]
-    row = df.where(F.col(value).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(value).cast("double"), fractions, 10_000).alias("q"),
-    ).first()
-    n = row["n"] if row is not None else 0
-    if not n or row["q"] is None:
-        return []
-    if buckets is None:
-        buckets = -(-n // (rows_per_bucket or ROWS_PER_BUCKET))
-    buckets = max(1, min(buckets, SKETCH_RESOLUTION))
-    q = row["q"]
-    picks = [q[round(k * SKETCH_RESOLUTION / buckets) - 1] for k in range(1, buckets)]
-    return sorted(set(float(b) for b in picks))
-
-
-def _count_below(v: Column, bounds: list, offset: int = 0) -> Column:
-    """Number of ``bounds`` (sorted) strictly below ``v``, as a balanced CASE tree.
-
-    A binary search written as nested CASE expressions stays inside whole-stage
-    code generation, unlike a higher-order array filter.
-    """
-    if not bounds:
-        return F.lit(offset)
-    mid = len(bounds) // 2
-    return F.when(v > F.lit(bounds[mid]), _count_below(v, bounds[mid + 1:], offset + mid + 1)).otherwise(
-        _count_below(v, bounds[:mid], offset)
-    )
-
-
-def _bucket(value: str, bounds: list) -> Column:
-    """Bucket index of ``value``: the number of bounds below it; -1 for NULL.
-
-    Non-decreasing in the value, so equal values share a bucket and every value
-    of a higher bucket is larger than every value of a lower one.
-    """
-    v = F.col(value).cast("double")
-    return F.when(v.isNull(), F.lit(-1)).otherwise(_count_below(v, bounds))
-
-
-def _value_ranks(df: DataFrame, group: list[str], value: str, buckets: int | None) -> DataFrame:
+def _value_ranks(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Per distinct (group, value): n_equal, n_larger (rows with a larger value)
     and n_group (rows of the group).
 
     NULL values rank after every non-NULL value, as in a descending sort.
-    ``df`` is read several times (cut points, counts), so it should be a
-    checkpointed or stored table rather than an expensive plan.
     """
-    bounds = value_bounds(df, value, buckets)
-    counts = df.groupBy(*group, _bucket(value, bounds).alias("__bucket"), value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = checkpointed(
+        df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+        .repartitionByRange(*group, F.desc_nulls_last(value))
+        .withColumn("__bucket", F.spark_partition_id())
+    )
+    before = Window.unboundedPreceding, -1
     per_bucket = counts.groupBy(*group, "__bucket").agg(F.sum("__n").alias("__bn"))
-    # At most ``buckets`` + 1 rows per group: a small window.
-    above = per_bucket.withColumn(
-        "__above",
-        F.coalesce(
-            F.sum("__bn").over(
-                Window.partitionBy(*group).orderBy(F.desc("__bucket")).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).withColumn("__total", F.sum("__bn").over(Window.partitionBy(*group)))
-    # One bucket's distinct values per partition.
-    within = counts.withColumn(
-        "__within",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.partitionBy(*group, "__bucket").orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    w = Window.partitionBy(*group)
+    above = per_bucket.select(
+        *group, "__bucket",
+        F.coalesce(F.sum("__bn").over(w.orderBy("__bucket").rowsBetween(*before)), F.lit(0)).alias("__above"),
+        F.sum("__bn").over(w).alias("__total"),
     )
-    ranked = null_safe_join(within, above.select(*group, "__bucket", "__above", "__total"), [*group, "__bucket"])
-    return ranked.select(
+    in_bucket = Window.partitionBy(*group, "__bucket").orderBy(F.desc_nulls_last(value)).rowsBetween(*before)
+    within = counts.withColumn("__within", F.coalesce(F.sum("__n").over(in_bucket), F.lit(0)))
+    return null_safe_join(within, above, [*group, "__bucket"]).select(
         *group,
         value,
         F.col("__n").alias("n_equal"),
@@ -184,7 +79,6 @@ def rank_desc(
     group: Sequence[str],
     value: str,
     out: str = "rank",
-    buckets: int | None = None,
     with_group_size: str | None = None,
 ) -> DataFrame:
     """``df`` plus ``out`` = rank() by ``value`` descending within ``group``.
@@ -193,17 +87,10 @@ def rank_desc(
     SQL window function, but no task ever holds a whole group.
     """
     g = list(group)
-    if _is_small(df, buckets):
-        w = Window.partitionBy(*g)
-        out = df.withColumn(out, F.rank().over(w.orderBy(F.desc_nulls_last(value))))
-        if with_group_size:
-            out = out.withColumn(with_group_size, F.count(F.lit(1)).over(w))
-        return out
-    df = _checkpointed(df)
-    ranks = _value_ranks(df, g, value, buckets).select(
+    ranks = _value_ranks(df, g, value).select(
         *g,
         value,
-        (F.col("n_larger") + 1).cast("int").alias(out),
+        (F.col("n_larger") + 1).alias(out),
         *([F.col("n_group").alias(with_group_size)] if with_group_size else []),
     )
     return null_safe_join(df, ranks, [*g, value])
@@ -214,7 +101,6 @@ def exact_percentiles(
     group: Sequence[str],
     value: str,
     percents: dict[str, int],
-    buckets: int | None = None,
 ) -> DataFrame:
     """Per group: n and, for each name -> p, the smallest value v of the group
     with at least p% of the group's non-NULL values <= v.
@@ -224,15 +110,7 @@ def exact_percentiles(
     """
     g = list(group)
     vals = df.where(F.col(value).isNotNull())
-    if _is_small(vals, buckets):
-        w = Window.partitionBy(*g)
-        at_most_w = F.count(F.lit(1)).over(w.orderBy(value).rangeBetween(Window.unboundedPreceding, 0))
-        ranks = vals.select(*g, value, at_most_w.alias("__le"), F.count(F.lit(1)).over(w).alias("n_group"))
-        aggs = [F.max("n_group").alias("n")]
-        for name, pct in percents.items():
-            aggs.append(F.min(F.when(F.col("__le") * 100 >= F.col("n_group") * pct, F.col(value))).alias(name))
-        return ranks.groupBy(*g).agg(*aggs)
-    ranks = _value_ranks(_checkpointed(vals), g, value, buckets)
+    ranks = _value_ranks(vals, g, value)
     at_most = F.col("n_group") - F.col("n_larger")  # rows with value <= v
     aggs = [F.max("n_group").alias("n")]
     for name, pct in percents.items():

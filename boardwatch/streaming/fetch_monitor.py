@@ -1,8 +1,9 @@
 """Streaming collector monitor: requests and failures per world in ten-minute windows.
 
 The request log is read as a stream; ``window`` buckets requests into
-ten-minute windows aligned to the epoch (so to 00:00 UTC).  A watermark on
-requested_at bounds the aggregation state; in update mode each micro-batch
+ten-minute windows aligned to the epoch (so to 00:00 UTC).  Requests may land any
+time later, so windows are never closed: the state keeps one small row per window
+and world, whatever the number of requests.  In update mode each micro-batch
 emits the windows it changed with their full totals, and ``foreachBatch``
 replaces those windows in a date-partitioned table, so replays are harmless.
 """
@@ -20,11 +21,10 @@ from boardwatch.plans import store
 RESULT = "window_start timestamp, world_name string, requests bigint, failures bigint, slowest_ms int, date date"
 
 
-def window_counts(fetches: DataFrame, minutes: int = 10, watermark: str = "1 day") -> DataFrame:
+def window_counts(fetches: DataFrame, minutes: int = 10) -> DataFrame:
     status = F.col("http_status")
     return (
-        fetches.withWatermark("requested_at", watermark)
-        .groupBy(F.window("requested_at", f"{minutes} minutes").alias("w"), "world_name")
+        fetches.groupBy(F.window("requested_at", f"{minutes} minutes").alias("w"), "world_name")
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(status.isNull() | (status != 200)).alias("failures"),

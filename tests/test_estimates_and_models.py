@@ -4,6 +4,7 @@ accuracy of the learned churn model."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -72,6 +73,17 @@ def test_rename_is_matched_and_chained(spark):
     assert chains["r"] == ("p", 2) and chains["q"] == ("p", 1) and chains["p"] == ("p", 0) and chains["a"] == ("a", 0)
 
 
+def test_returning_character_is_no_rename(spark):
+    # Made-up board: 'q' was there on the 1st, missed two days and is back on the 4th, the day 'p' leaves.
+    rows = [("w", name, dt.date(2024, 9, day), "c", "s", "g", 5, 282, exp)
+            for name, day, exp in (("q", 1, 50), ("p", 1, 10), ("p", 2, 20), ("p", 3, 30), ("q", 4, 60))]
+    snap = spark.createDataFrame(rows, "world_name string, character_name string, date date, class_name string, sub_class_name string, "
+                                 "character_guildname string, character_popularity int, character_level int, character_exp long")
+    lifetime = lifetime_table(fx.curve(spark), fx.SETTINGS)
+    assert ID.rename_candidates(snap, lifetime).count() == 0
+    assert ID.rename_candidates(snap.where("character_name = 'p' or date > '2024-09-01'"), lifetime).count() == 1
+
+
 def test_churn_model_held_out_auc(spark):
     i = Inputs(spark, data_dir("sf0.01"))
     last = i.snapshot.agg(F.max("date")).first()[0]
@@ -90,3 +102,13 @@ def test_segments_cover_every_character(spark):
     chars = Inputs(spark, tables).gains_plain.select("world_name", "character_name").distinct().count()
     assert seg.count() == chars
     assert seg.select("segment").distinct().count() >= 2
+
+
+def test_days_to_level_covers_all_characters_and_beats_a_constant(spark):
+    i = Inputs(spark, data_dir("sf0.01"))
+    rows = LR.days_to_level_regression(i.gains_plain, i.forecast, i.snapshot).collect()
+    assert all(r.predicted_days is not None for r in rows)
+    assert any(r.actual_days is None for r in rows)
+    known = [(math.log1p(r.actual_days), math.log1p(max(r.predicted_days, 0))) for r in rows if r.actual_days is not None]
+    middle = sorted(a for a, _ in known)[len(known) // 2]
+    assert sum(abs(a - p) for a, p in known) < sum(abs(a - middle) for a, _ in known)

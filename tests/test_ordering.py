@@ -1,7 +1,6 @@
-"""The distributed rank and percentiles against brute force, on both plans.
+"""The distributed rank and percentiles against brute force.
 
-``buckets`` forces the bucketed plan used for large inputs; ``None`` lets small
-inputs take the plain window.  Rows are random with heavy ties, NULL values and
+The session's shuffle partitions are the buckets a group is cut into.  Rows are random with heavy ties, NULL values and
 a NULL group key, and one hot group holding most rows.
 """
 
@@ -27,10 +26,19 @@ def _rows(seed: int, n: int = 600):
     return rows
 
 
-@pytest.mark.parametrize("buckets", [None, 1, 3, 7])
-def test_rank_desc_matches_window(spark, buckets):
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small partitions apart, so groups are really cut into buckets."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_rank_desc_matches_window(spark, uncoalesced):
     df = spark.createDataFrame(_rows(1), "id int, g string, v long")
-    got = rank_desc(df, ["g"], "v", "r", buckets=buckets, with_group_size="n")
+    got = rank_desc(df, ["g"], "v", "r", with_group_size="n")
     want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v")))).withColumn(
         "n", F.count(F.lit(1)).over(Window.partitionBy("g"))
     )
@@ -48,11 +56,10 @@ def _brute_percentile(values, pct):
     return None
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_exact_percentiles_match_brute_force(spark, buckets):
+def test_exact_percentiles_match_brute_force(spark, uncoalesced):
     rows = _rows(2)
     df = spark.createDataFrame(rows, "id int, g string, v long")
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90}, buckets=buckets).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90}).collect()}
     for g in {r[1] for r in rows}:
         vals = [r[2] for r in rows if r[1] == g]
         assert got[g]["n"] == sum(v is not None for v in vals)
@@ -70,7 +77,7 @@ def test_top_k_keeps_first_rows_in_order(spark):
 
 def test_single_row_group(spark):
     df = spark.createDataFrame([(1, "solo", 7)], "id int, g string, v long")
-    r = rank_desc(df, ["g"], "v", "r", buckets=3, with_group_size="n").first()
+    r = rank_desc(df, ["g"], "v", "r", with_group_size="n").first()
     assert (r.r, r.n) == (1, 1)
     assert not math.isnan(r.r)
 

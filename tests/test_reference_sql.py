@@ -38,14 +38,16 @@ BUCKETED = ["exp_gain", "exp_gain_exact", "global_gain_rank", "gain_percentiles"
 
 
 @pytest.mark.parametrize("name", BUCKETED)
-def test_bucketed_plan_matches_reference_sql(spark, name, monkeypatch):
-    """The plan used for large inputs, forced here with a few hundred rows per bucket."""
-    from boardwatch.operators import ordering
-
-    monkeypatch.setattr(ordering, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 300)
-    tables = data_dir("sf0.001")
-    assert_same(getattr(jobs, name)(spark, tables), tables, name)
+def test_groups_cut_into_buckets_match_reference_sql(spark, name):
+    """Ranks and percentiles when small partitions stay apart, so each group spans several buckets."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        tables = data_dir("sf0.001")
+        assert_same(getattr(jobs, name)(spark, tables), tables, name)
+    finally:
+        spark.conf.set(key, before)
 
 
 @pytest.mark.parametrize("name", ["json_file_validation", "snapshot_merge", "period_merge", "late_pages",

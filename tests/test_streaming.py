@@ -63,16 +63,22 @@ def test_fetch_monitor_windows(spark, scratch_dir):
         (2, "w", "2024-08-10", 2, 1, base + dt.timedelta(minutes=9, seconds=59), None, 30000, None),
         (3, "w", "2024-08-10", 2, 2, base + dt.timedelta(minutes=10), 503, 50, 5),
         (4, "v", "2024-08-10", 1, 1, base + dt.timedelta(minutes=10), 200, 70, 5),
+        (5, "w", "2024-08-14", 1, 1, base + dt.timedelta(days=4), 200, 60, 5),
+        # Made before all others, lands days later.
+        (6, "w", "2024-08-10", 3, 1, base + dt.timedelta(minutes=2), 200, 80, 5),
     ]
     df = spark.createDataFrame(rows, "request_id bigint, world_name string, target_date string, page_no int, attempt int, "
                                      "requested_at timestamp, http_status int, elapsed_ms int, body_bytes bigint")
     landing = os.path.join(scratch_dir, "landing")
     df.where("request_id <= 2").write.parquet(landing)
-    df.where("request_id > 2").write.mode("append").parquet(landing)
+    df.where("request_id between 3 and 5").write.mode("append").parquet(landing)
     mon = FetchMonitor(spark, os.path.join(scratch_dir, "tables"))
     mon.run(landing, os.path.join(scratch_dir, "checkpoint"))
-    got = {(r.window_start.strftime("%H:%M"), r.world_name): (r.requests, r.failures, r.slowest_ms) for r in mon.result().collect()}
-    assert got == {("00:00", "w"): (2, 1, 30000), ("00:10", "w"): (1, 1, 50), ("00:10", "v"): (1, 0, 70)}
+    df.where("request_id = 6").write.mode("append").parquet(landing)
+    mon.run(landing, os.path.join(scratch_dir, "checkpoint"))
+    got = {(r.window_start.strftime("%d %H:%M"), r.world_name): (r.requests, r.failures, r.slowest_ms) for r in mon.result().collect()}
+    assert got == {("10 00:00", "w"): (3, 1, 30000), ("10 00:10", "w"): (1, 1, 50), ("10 00:10", "v"): (1, 0, 70),
+                   ("14 00:00", "w"): (1, 0, 60)}
 
 
 def test_alert_is_retracted_when_a_preferred_copy_changes_the_level(spark, scratch_dir):
