@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def _rows(parts: np.ndarray, **columns: np.ndarray) -> dict[str, list]:
 
 
 def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    return np.concatenate([np.frombuffer(packed.as_buffer(), kind) for packed in table[name]])
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -75,11 +76,11 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 def _long(table: pa.Table, name: str, of: str) -> np.ndarray:
     """64-bit names from six bytes and the part in column `of`."""
-    packed = _joined(table, name, np.uint8).reshape(-1, 6)
-    names = np.zeros((len(packed), 8), np.uint8)
-    names[:, :6] = packed
-    sizes = [len(x) // 6 for x in table[name].to_pylist()]
-    return names.view("<u8").ravel() | np.repeat(table[of].to_numpy().astype(np.uint64), sizes) << np.uint64(48)
+    sizes = pc.binary_length(table[name]).to_numpy() // 6
+    names = np.zeros((sizes.sum(), 8), np.uint8)
+    names[:, :6] = _joined(table, name, np.uint8).reshape(-1, 6)
+    names[:, 6:] = np.repeat(table[of].to_numpy().astype("<u2"), sizes).view(np.uint8).reshape(-1, 2)
+    return names.view("<u8").ravel()
 
 
 def shared_sets(docs: DataFrame) -> DataFrame:
@@ -108,6 +109,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
         new = new_gram.copy()
         new[1:] |= owner[1:] != owner[:-1]
         owner, hashed, new_gram = owner[new], hashed[new], new_gram[new]
+        del order, new
         of_gram = np.cumsum(new_gram) - 1
         found_in = np.bincount(of_gram)[of_gram]
         shared = found_in > 1
@@ -125,7 +127,9 @@ def shared_sets(docs: DataFrame) -> DataFrame:
         owner, grams, found_in = _joined(table, "docs", np.int64), _long(table, "grams", "gram_part"), _joined(table, "found_in", np.uint32)
         order = np.lexsort((grams, found_in, owner))
         owner, grams, found_in = owner[order], grams[order], found_in[order]
-        ids, of_doc = np.unique(owner, return_inverse=True)
+        del order
+        new = np.concatenate(([True], owner[1:] != owner[:-1]))
+        ids, of_doc = owner[new], np.cumsum(new) - 1
         sizes = np.bincount(of_doc[found_in == 0], weights=(grams[found_in == 0] & np.uint64(2**48 - 1)).astype(float)).astype(np.int64)
         shared = np.bincount(of_doc[found_in > 0], minlength=len(ids))
         near = 100 * shared >= 75 * sizes
