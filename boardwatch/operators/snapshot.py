@@ -1,7 +1,8 @@
 """The snapshot table: one row per (date, world_name, character_name).
 
 Raw entries carry duplicates (pages fetched twice, boards shifting while paging,
-merged archives) and a few entries without a date, name or world.  The snapshot
+merged archives) and a few entries without a date, name or world, or whose date
+is no calendar date.  The snapshot
 quarantines the latter and keeps one entry per key, preferring in order:
 
 1. an entry whose date is one of its source's dates (file_date or a date in
@@ -27,11 +28,12 @@ from boardwatch.sources import pages as P
 
 KEY = ["date", "world_name", "character_name"]
 
-# Reasons an entry is set aside, checked in this order.
+# Reasons an entry is set aside, each with the expression that is then NULL, checked in this order.
 QUARANTINE_RULES = (
     ("null_date", "date"),
     ("null_name", "character_name"),
     ("null_world", "world_name"),
+    ("unreadable_date", "try_cast(date AS DATE)"),
 )
 
 VALUE_FIELDS = [
@@ -45,12 +47,8 @@ VALUE_FIELDS = [
 ]
 
 
-def quarantine_reason(entries: DataFrame | None = None) -> Column:
-    expr = None
-    for reason, column in QUARANTINE_RULES:
-        cond = F.col(column).isNull()
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
+def quarantine_reason() -> Column:
+    return F.coalesce(*[F.when(F.expr(value).isNull(), F.lit(reason)) for reason, value in QUARANTINE_RULES])
 
 
 def with_reason(entries: DataFrame) -> DataFrame:
@@ -60,8 +58,8 @@ def with_reason(entries: DataFrame) -> DataFrame:
 
 def good_entries(entries: DataFrame) -> DataFrame:
     """Entries that pass quarantine, with ``date`` as a DATE."""
-    kept = entries.where(F.col("date").isNotNull() & F.col("character_name").isNotNull() & F.col("world_name").isNotNull())
-    return kept.withColumn("date_text", F.col("date")).withColumn("date", F.col("date").try_cast("date"))
+    dated = entries.withColumn("date_text", F.col("date")).withColumn("date", F.col("date").try_cast("date"))
+    return dated.where(F.col("date").isNotNull() & F.col("character_name").isNotNull() & F.col("world_name").isNotNull())
 
 
 def quarantined_entries(entries: DataFrame) -> DataFrame:
@@ -81,15 +79,27 @@ def _preference() -> list[Column]:
     ]
 
 
-def deduplicate(entries: DataFrame) -> DataFrame:
-    """Keep one preferred entry per key from good entries (see module doc)."""
-    best = entries.groupBy(*KEY).agg(
-        F.max(F.struct(*_preference(), *[F.col(c) for c in VALUE_FIELDS])).alias("best")
-    )
+def candidates(entries: DataFrame) -> DataFrame:
+    """Good entries as their key and ``best``, which orders the copies of a key by preference."""
+    return entries.select(*KEY, F.struct(*_preference(), *[F.col(c) for c in VALUE_FIELDS]).alias("best"))
+
+
+def preferred(copies: DataFrame) -> DataFrame:
+    """The preferred copy of each key.  Merging parts first, in any grouping, gives the same rows."""
+    return copies.groupBy(*KEY).agg(F.max("best").alias("best"))
+
+
+def snapshot_rows(best: DataFrame) -> DataFrame:
+    """Preferred copies as snapshot rows."""
     out = best.select(*KEY, *[F.col("best").getField(c).alias(c) for c in VALUE_FIELDS])
     return out.withColumn("class", effective_class()).select(*SNAPSHOT_COLUMNS)
 
 
+def deduplicate(entries: DataFrame) -> DataFrame:
+    """Keep one preferred entry per key from good entries (see module doc)."""
+    return entries.transform(candidates).transform(preferred).transform(snapshot_rows)
+
+
 def build_snapshot(rank_pages: DataFrame, snapshot_files: DataFrame | None = None) -> DataFrame:
     """Snapshot rows from landed pages and (optionally) saved files."""
     return deduplicate(good_entries(P.raw_entries(rank_pages, snapshot_files)))
@@ -100,8 +110,9 @@ def build_snapshot_range(rank_pages: DataFrame, snapshot_files: DataFrame | None
 
     An entry dated D sits on a page collected for D or, when stale, for any
     later day, so pages are filtered on file_date from start on (pushed into the
-    Parquet scan); files are kept when a date in their name is not before it.  Every copy of a key in the range is among the rows read, so the
-    preferred copy is the same as in a full build.
+    Parquet scan); files are kept when a date in their name is not before it.
+    Every copy of a key in the range is among the rows read, so the preferred
+    copy is the same as in a full build.
     """
     import datetime as dt
 
@@ -121,10 +132,10 @@ def write_snapshot(snapshot: DataFrame, path: str, fmt: str = "parquet") -> None
 
     Dynamic partition overwrite rewrites exactly the date partitions present in
     ``snapshot`` and leaves every other date untouched, so reruns and late
-    corrections are idempotent.
+    corrections are idempotent.  Large dates are written by several tasks.
     """
     (
-        snapshot.repartition("date")
+        snapshot.hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -42,9 +42,9 @@ raw_entries AS (
   SELECT * FROM page_entries UNION ALL SELECT * FROM file_entries
 ),
 good_entries AS (
-  SELECT * REPLACE (CAST(date AS DATE) AS date), date AS date_text
+  SELECT * REPLACE (TRY_CAST(date AS DATE) AS date), date AS date_text
   FROM raw_entries
-  WHERE date IS NOT NULL AND character_name IS NOT NULL AND world_name IS NOT NULL
+  WHERE TRY_CAST(date AS DATE) IS NOT NULL AND character_name IS NOT NULL AND world_name IS NOT NULL
 ),
 snapshot AS (
   SELECT date, world_name, character_name, character_level, character_exp, class_name, sub_class_name,

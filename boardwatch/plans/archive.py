@@ -2,8 +2,8 @@
 
 Every page becomes one record, duplicates kept: a page fetched twice, or
 repeated inside a merged file, gives two records.  Each record carries its
-provenance and the page itself (``ranking`` and ``error``), so the archive
-reads back into the snapshot with ``archive_pages``.  Files that do not parse
+provenance and the page itself (``ranking`` and ``error``), so a snapshot built
+from ``archive_entries`` equals the direct one.  Files that do not parse
 give no records and are listed by ``sources.pages.unreadable_files``.
 """
 
@@ -20,12 +20,16 @@ from boardwatch.sources import pages as P
 # World name inside a file name: ranking_<date>[_<date>]_<world>_<first page>.json
 FILE_WORLD = r"^ranking_(?:\d{4}-\d{2}-\d{2}_)+(.+)_\d+\.json$"
 
+# Keeps the microseconds, which decide between copies.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 ARCHIVE = T.StructType(
     [
         T.StructField("source", T.StringType()),
         T.StructField("page_index", T.IntegerType()),
         T.StructField("world_name", T.StringType()),
         T.StructField("page_date", T.StringType()),
+        T.StructField("source_dates", T.ArrayType(T.StringType())),
         T.StructField("source_time", T.TimestampType()),
         T.StructField("ranking", T.ArrayType(schemas.ENTRY)),
         T.StructField("error", schemas.ERROR),
@@ -40,6 +44,7 @@ def all_pages(rank_pages: DataFrame, snapshot_files: DataFrame) -> DataFrame:
         F.lit(0).alias("page_index"),
         "world_name",
         F.col("file_date").alias("page_date"),
+        F.array("file_date").alias("source_dates"),
         F.col("fetched_at").alias("source_time"),
         "ranking",
         "error",
@@ -48,7 +53,8 @@ def all_pages(rank_pages: DataFrame, snapshot_files: DataFrame) -> DataFrame:
         F.concat(F.lit("file:"), F.col("file_name")).alias("source"),
         F.col("page_index").cast("int"),
         F.regexp_extract("file_name", FILE_WORLD, 1).alias("world_name"),
-        F.element_at("source_dates", 1).alias("page_date"),
+        F.get("source_dates", F.lit(0)).alias("page_date"),
+        "source_dates",
         F.col("saved_at").alias("source_time"),
         F.col("page.ranking").alias("ranking"),
         F.col("page.error").alias("error"),
@@ -72,29 +78,30 @@ def write_archive(pages: DataFrame, path: str, partition_by: list[str] | None =
     By default an existing archive at ``path`` is an error rather than replaced.
     """
     if partition_by:
-        pages = pages.repartition(*partition_by)
-        writer = pages.write.mode(mode).partitionBy(*partition_by)
+        writer = pages.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     else:
-        writer = pages.write.mode(mode)
-    writer.json(path)
+        writer = pages.write
+    writer.mode(mode).option("timestampFormat", TIME_FORMAT).json(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive back (JSON lines, one page per line; no multi-line mode)."""
-    return spark.read.schema(ARCHIVE).option("mode", "FAILFAST").json(path)
-
-
-def archive_as_rank_pages(archive: DataFrame) -> DataFrame:
-    """An archive in the landed-pages layout, so the snapshot reader accepts it."""
-    fetch_id = F.when(F.col("source").startswith("fetch:"), F.substring("source", 7, 64).cast("long"))
-    return archive.select(
-        fetch_id.alias("fetch_id"),
-        F.col("page_date").alias("file_date"),
-        "world_name",
-        F.lit(None).cast("int").alias("page_no"),
-        F.col("source_time").alias("fetched_at"),
-        "ranking",
-        "error",
+    return spark.read.schema(ARCHIVE).option("mode", "FAILFAST").option("timestampFormat", TIME_FORMAT).json(path)
+
+
+def archive_entries(archive: DataFrame) -> DataFrame:
+    """Raw entries of an archive, with the columns of ``sources.pages.raw_entries``."""
+    fetched = F.col("source").startswith("fetch:")
+    return archive.select("*", F.posexplode("ranking").alias("entry_index", "e")).select(
+        *[F.col("e").getField(name).alias(name) for name in P.ENTRY_FIELDS],
+        F.when(fetched, "fetch").otherwise("file").alias("source_kind"),
+        F.when(fetched, F.substr("source", F.lit(7)).try_cast("long")).alias("fetch_id"),
+        F.when(~fetched, F.substr("source", F.lit(6))).alias("file_name"),
+        "source_time",
+        F.col("page_date").alias("source_date"),
+        "source_dates",
+        "page_index",
+        "entry_index",
     )
 
 

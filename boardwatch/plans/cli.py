@@ -4,6 +4,7 @@
     spark-submit -m boardwatch.plans.cli daily    --tables DIR [--date D] --jdbc-url URL [--replace] [--snapshot DIR]
     spark-submit -m boardwatch.plans.cli search   --tables DIR [--date D] (--es-nodes HOSTS | --out DIR)
     spark-submit -m boardwatch.plans.cli backfill --tables DIR --start D --end D --out DIR
+    spark-submit -m boardwatch.plans.cli files    --folder DIR --curve CSV --date D --out DIR
     spark-submit -m boardwatch.plans.cli query    --tables DIR --name NAME --out DIR
 
 Database users and passwords are read from the environment variables named by
@@ -53,10 +54,12 @@ def _from_snapshot(spark: SparkSession, args) -> None:
         publish.daily_search_load(spark, snap, curve, day, args.es_nodes, None, args.out).show()
 
 
-def main(argv: list[str] | None = None) -> None:
+def arguments(argv: list[str] | None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="boardwatch")
-    p.add_argument("command", choices=["ingest", "daily", "search", "backfill", "query"])
-    p.add_argument("--tables", required=True, help="folder with the landed tables")
+    p.add_argument("command", choices=["ingest", "daily", "search", "backfill", "files", "query"])
+    p.add_argument("--tables", help="folder with the landed tables (all commands but files)")
+    p.add_argument("--folder", help="folder with saved ranking_<date>*.json files")
+    p.add_argument("--curve", help="level curve CSV for the files command")
     p.add_argument("--date")
     p.add_argument("--start")
     p.add_argument("--end")
@@ -70,8 +73,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--es-nodes")
     p.add_argument("--snapshot", help="written snapshot table to read instead of the landed pages")
     args = p.parse_args(argv)
+    needed = {"files": ["folder", "curve", "date", "out"], "daily": ["tables", "jdbc_url"]}.get(args.command, ["tables"])
+    if missing := [name for name in needed if not getattr(args, name)]:
+        p.error(f"{args.command} needs " + ", ".join(f"--{name.replace('_', '-')}" for name in missing))
+    return args
+
 
-    spark = SparkSession.builder.appName(f"boardwatch-{args.command}").getOrCreate()
+def run(spark: SparkSession, argv: list[str] | None = None) -> None:
+    """Run one command in a given session."""
+    args = arguments(argv)
     if args.command == "ingest":
         if args.start and args.end:
             snap = build_snapshot_range(tables.rank_pages(spark, args.tables), tables.snapshot_files(spark, args.tables),
@@ -79,6 +89,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             snap = jobs.snapshot_ingest(spark, args.tables)
         write_snapshot(snap, args.out)
+    elif args.command == "files":
+        jobs.daily_from_files(spark, args.folder, args.curve, args.date, args.out)
     elif args.snapshot and args.command in ("daily", "search", "backfill"):
         _from_snapshot(spark, args)
     elif args.command == "daily":
@@ -91,5 +103,10 @@ def main(argv: list[str] | None = None) -> None:
         getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 
 
+def main(argv: list[str] | None = None) -> None:
+    command = arguments(argv).command
+    run(SparkSession.builder.appName(f"boardwatch-{command}").getOrCreate(), argv)
+
+
 if __name__ == "__main__":
     main()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.operators import models as M
 from boardwatch.operators.pairs import day_pairs
-from boardwatch.operators.snapshot import deduplicate, good_entries
+from boardwatch.operators.snapshot import build_snapshot_range, deduplicate, good_entries
 from boardwatch.plans import store
 from boardwatch.sources import pages as P
 from boardwatch.sources import tables
@@ -77,6 +79,16 @@ class Inputs:
             return self.built_snapshot
         return store.materialized(self.spark, "snapshot", self._input_paths(), lambda: self.built_snapshot, partition_by="date")
 
+    def latest_date(self) -> dt.date | None:
+        """The latest snapshot date, from the entries' key fields alone."""
+        return good_entries(self.entries).agg(F.max("date")).first()[0]
+
+    def two_days(self, date) -> DataFrame:
+        """The snapshot of ``date`` and the day before, built from the raw pages that can hold them."""
+        day = dt.date.fromisoformat(str(date))
+        files = self.snapshot_files if self.use_files else None
+        return build_snapshot_range(self.rank_pages, files, day - dt.timedelta(days=1), day)
+
     def _input_paths(self) -> list[str]:
         names = ["rank_pages"] + (["snapshot_files"] if self.use_files else [])
         return [tables.table_path(self.tables_dir, n) for n in names]

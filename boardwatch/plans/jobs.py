@@ -7,6 +7,7 @@ result as a lazy DataFrame built from those tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -24,7 +25,9 @@ from boardwatch.plans import archive as AR
 from boardwatch.plans import publish as PB
 from boardwatch.plans import store
 from boardwatch.plans.inputs import Inputs
-from boardwatch.sources.curve import curve_violations, load_curve
+from boardwatch.sources.curve import curve_violations, load_curve, read_curve_csv
+from boardwatch.sources.json_files import dated_paths, read_page_files
+from boardwatch.sources.pages import file_entries, unreadable_files
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,20 +299,42 @@ def _memory_database(spark: SparkSession) -> tuple[str, dict]:
 
 def daily_relational_load(spark: SparkSession, tables_dir: str, date=None, url: str | None = None,
                           properties: dict | None = None, replace: bool = False) -> DataFrame:
-    """Day D to relational tables; without ``url`` an embedded in-memory database is used."""
+    """Day D (default: the latest) to relational tables, from the raw pages that can hold D and D - 1.
+
+    Without ``url`` an embedded in-memory database is used.
+    """
     i = Inputs(spark, tables_dir)
+    date = date or i.latest_date()
     if url is None:
         url, properties = _memory_database(spark)
-    return PB.daily_relational_load(spark, i.snapshot, i.curve, url, date, properties, replace)
+    return PB.daily_relational_load(spark, i.two_days(date), i.curve, url, date, properties, replace)
 
 
 def daily_search_load(spark: SparkSession, tables_dir: str, date=None, hosts: str | None = None,
                       fallback_dir: str | None = None) -> DataFrame:
-    """Day D to four search indices; without ``hosts`` the documents go to JSON lines."""
+    """Day D to four search indices, read like the relational load; without ``hosts`` the documents go to JSON lines."""
     i = Inputs(spark, tables_dir)
+    date = date or i.latest_date()
     if hosts is None and fallback_dir is None:
         fallback_dir = _run_dir(spark, "search")
-    return PB.daily_search_load(spark, i.snapshot, i.curve, date, hosts, None, fallback_dir)
+    return PB.daily_search_load(spark, i.two_days(date), i.curve, date, hosts, None, fallback_dir)
+
+
+def daily_from_files(spark: SparkSession, folder: str, curve_csv: str, date, out_dir: str) -> None:
+    """Day D's six result tables from the saved files ranking_<date>*.json of D and D - 1 and the curve CSV.
+
+    Each table becomes a CSV folder under ``out_dir``, in display order.
+    """
+    day = dt.date.fromisoformat(str(date))
+    files = read_page_files(spark, dated_paths(folder, [str(day - dt.timedelta(days=1)), str(day)]))
+    snapshot = S.deduplicate(S.good_entries(file_entries(files)))
+    kept: list = []
+    try:
+        for name, rows in PB.build_models(snapshot, load_curve(read_curve_csv(spark, curve_csv)), day, day, keep=kept).items():
+            M.for_display(name, rows).write.option("header", True).csv(os.path.join(out_dir, name))
+    finally:
+        for frame in kept:
+            frame.unpersist()
 
 
 def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
@@ -322,9 +347,13 @@ def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=No
 
 
 def snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all pages into one JSON-lines archive and return its page index, read back."""
+    """Merge all pages into one JSON-lines archive and return its page index, read back.
+
+    Files that do not parse are listed in a table beside it, ``<archive>-unreadable``.
+    """
     i = Inputs(spark, tables_dir)
     path = out_dir or _run_dir(spark, "archive")
+    unreadable_files(i.snapshot_files).write.parquet(f"{path}-unreadable")
     AR.write_archive(AR.all_pages(i.rank_pages, i.snapshot_files), path)
     return AR.page_index(AR.read_archive(spark, path))
 
@@ -335,8 +364,7 @@ def period_merge(spark: SparkSession, tables_dir: str, unit: str = "week", out_d
     path = out_dir or _run_dir(spark, f"archive-{unit}")
     pages = AR.with_period(AR.all_pages(i.rank_pages, i.snapshot_files), unit)
     AR.write_archive(pages, path, ["period_start", "world_name"])
-    back = spark.read.schema(AR.ARCHIVE).json(path)
-    return AR.period_summary(back, unit)
+    return AR.period_summary(AR.read_archive(spark, path), unit)
 
 
 # Approximate summaries --------------------------------------------------------------

@@ -3,8 +3,8 @@
 The snapshot is built once from the landed tables and written partitioned by
 date; every model then reads that table with partition pruning instead of
 re-parsing raw pages.  A written snapshot is tagged with a fingerprint of its
-inputs (paths, sizes and modification times), so a changed input is never
-answered from an old snapshot.
+inputs (paths, sizes and modification times) and of the code that builds it, so
+a changed input or rule is never answered from an old snapshot.
 
 The root folder is, in order: the ``boardwatch.work.dir`` setting, Spark's
 ``spark.checkpoint.dir`` (a shared folder on a cluster), or, for a local
@@ -14,11 +14,20 @@ master only, a new temporary folder of the session.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch import schemas
 from boardwatch.checkpoints import work_root
+from boardwatch.functions import columns
+from boardwatch.operators import pairs, snapshot
+from boardwatch.sources import pages
+
+#: Modules whose rules decide what the stored tables hold.
+RULES = (schemas, columns, pages, snapshot, pairs)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts."""
@@ -42,8 +51,8 @@ def _describe(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the given inputs' file names, sizes and modification times."""
-    h = hashlib.sha256()
+    """Digest of the given inputs' file names, sizes and modification times, and of the rules' code."""
+    h = hashlib.sha256("".join(map(inspect.getsource, RULES)).encode())
     for p in paths:
         for part in _describe(spark, p):
             h.update(part.encode())
@@ -63,7 +72,7 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build, parti
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
         df: DataFrame = build()
         if partition_by:
-            df.repartition(partition_by).write.partitionBy(partition_by).parquet(tmp)
+            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(tmp)
         else:
             df.write.parquet(tmp)
         jvm = spark.sparkContext._jvm
@@ -84,6 +93,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` whose write was completed."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's checkpoint folder; set one under the work root only if none is set."""
     if not spark.sparkContext.getCheckpointDir():

@@ -1,26 +1,24 @@
 """Streaming snapshot ingest with upserts, class counts and band-entry alerts.
 
 Landed pages arrive as Parquet files in a landing folder (in fetch order, late
-pages included).  Each micro-batch:
-
-1. explodes its pages into entries and appends quarantined ones (NULL date,
-   name or world) to the quarantine table, one folder per batch id, so a
-   replayed batch overwrites its own rows instead of adding new ones;
-2. merges the good entries into the **state table**: the preferred copy per
-   (date, world_name, character_name) together with its preference columns,
-   using the same ``max(struct(preference, values))`` as the batch ingest.
-   The merge is associative, commutative and idempotent, so the result does
-   not depend on how pages are grouped into batches, and a batch replayed
-   after a restart changes nothing;
-3. recomputes the derived tables only for the dates the batch touched (and the
-   day after, whose day pairs may now be complete): class counts per
-   (date, world_name, class) and band-entry alerts per character and day.
-
-Each table is date-partitioned Parquet and only the touched dates are
-rewritten (dynamic partition overwrite).  Merged partitions are first written
-to a checkpoint in the shared checkpoint folder, which cuts their lineage to
-the table being replaced.  Progress is tracked in the streaming checkpoint, so
-a stop and restart neither loses nor repeats a page's effect.
+pages included).  Each micro-batch writes only folders of its own, named by its
+batch id:
+
+1. the entries it sets aside (without a name, world or readable date);
+2. its preferred copy per (date, world_name, character_name), together with the
+   preference columns.  The snapshot is the preferred copy over all batches: the
+   same merge as in the batch ingest, so the result does not depend on how pages
+   are grouped into batches;
+3. the derived tables of the dates it touched (and the day after, whose day
+   pairs may now be complete): class counts per (date, world_name, class) and
+   band-entry alerts per character and day.  Readers take a date from the last
+   batch that wrote it.
+
+Nothing written before is changed, so a crash at any point loses nothing, and a
+replayed batch overwrites its own folders only.  Every ``compact_every`` batches
+the copies are merged into a new folder; batches up to it are no longer read and
+may be removed by the storage's own retention.  Batch ids come from the
+streaming checkpoint, so a folder of tables belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -28,22 +26,24 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardwatch import schemas
 from boardwatch.config import DEFAULT_SETTINGS, Settings
-from boardwatch.functions.columns import band_entry_crossing, effective_class
+from boardwatch.functions.columns import band_entry_crossing
 from boardwatch.operators import snapshot as S
 from boardwatch.operators.pairs import day_pairs
 from boardwatch.plans import store
 from boardwatch.sources import pages as P
 
-PREF_FIELDS = ["p_date_match", "p_time", "p_rank", "p_fetch", "p_file", "p_page", "p_pos"]
-
+COUNTS = "date date, world_name string, class string, characters bigint"
+ALERTS = ("date date, world_name string, character_name string, status_change string, "
+          "prev_level bigint, character_level bigint")
 STATE = T.StructType(
     [
+        T.StructField("date", T.DateType()),
         T.StructField("world_name", T.StringType()),
         T.StructField("character_name", T.StringType()),
         T.StructField(
@@ -58,10 +58,9 @@ STATE = T.StructType(
                     T.StructField("p_page", T.IntegerType()),
                     T.StructField("p_pos", T.IntegerType()),
                 ]
-                + [f for f in schemas.ENTRY.fields if f.name in S.VALUE_FIELDS]
+                + [schemas.ENTRY[name] for name in S.VALUE_FIELDS]
             ),
         ),
-        T.StructField("date", T.DateType()),
     ]
 )
 
@@ -75,124 +74,90 @@ def read_page_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     )
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(store.checkpoint_root(spark), "lineage"))
+def _write(df: DataFrame, path: str) -> None:
+    """Write a batch's own folder, one sub-folder per date; large dates are split over several tasks."""
+    df.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-
-
-def _read_dates(spark: SparkSession, path: str, schema: T.StructType, dates: list[dt.date]) -> DataFrame:
-    if not store.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.where(F.col("date").isin([F.lit(d) for d in dates]) if dates else F.lit(False))
+def _on(dates: list[dt.date]) -> Column:
+    return F.col("date").isin([F.lit(d) for d in dates])
 
 
 class SnapshotStream:
     """Tables maintained by the streaming ingest under one folder."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, out_dir: str, settings: Settings = DEFAULT_SETTINGS, compact_every: int = 100):
         self.spark = spark
-        self.out_dir = out_dir
         self.settings = settings
-        self.state_path = os.path.join(out_dir, "state")
+        self.compact_every = compact_every
+        self.copies_path = os.path.join(out_dir, "copies")
+        self.merged_path = os.path.join(out_dir, "merged")
         self.quarantine_path = os.path.join(out_dir, "quarantine")
         self.counts_path = os.path.join(out_dir, "class_counts")
         self.alerts_path = os.path.join(out_dir, "band_entry_alerts")
 
-    # -- the merge ------------------------------------------------------------
-    def _candidates(self, pages: DataFrame) -> DataFrame:
-        entries = S.good_entries(P.page_entries(pages))
-        pref = [c.alias(n) for c, n in zip(_pref_columns(), PREF_FIELDS)]
-        return entries.select(
-            "world_name", "character_name", "date",
-            F.struct(*pref, *[F.col(c) for c in S.VALUE_FIELDS]).alias("best"),
-        )
-
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        _ensure_checkpoint_dir(spark)
-        # Quarantine: one folder per batch id, overwritten on replay.
-        bad = S.quarantined_entries(P.page_entries(pages)).select(
+        own = f"batch={batch_id}"
+        entries = P.page_entries(pages)
+        S.quarantined_entries(entries).select(
             "source_date", "reason", "fetch_id", "entry_index", "date", "world_name", "character_name"
-        )
-        bad.write.mode("overwrite").parquet(os.path.join(self.quarantine_path, f"batch={batch_id}"))
-
-        cand = self._candidates(pages).persist()
-        try:
-            dates = [r["date"] for r in cand.select("date").distinct().collect()]
-            if not dates:
-                return
-            current = _read_dates(spark, self.state_path, STATE, dates)
-            merged = (
-                current.unionByName(cand)
-                .groupBy("date", "world_name", "character_name")
-                .agg(F.max("best").alias("best"))
-                .select("world_name", "character_name", "best", "date")
-                .checkpoint(eager=True)
-            )
-            _overwrite_dates(merged, self.state_path)
-        finally:
-            cand.unpersist()
-        self._refresh_derived(dates)
+        ).write.mode("overwrite").parquet(os.path.join(self.quarantine_path, own))
+
+        copies = os.path.join(self.copies_path, own)
+        _write(entries.transform(S.good_entries).transform(S.candidates).transform(S.preferred), copies)
+        dates = [r["date"] for r in self.spark.read.schema(STATE).parquet(copies).select("date").distinct().collect()]
+        if dates:
+            self._write_derived(dates, own)
+        if (batch_id + 1) % self.compact_every == 0:
+            _write(self._best(before=batch_id), os.path.join(self.merged_path, f"upto={batch_id}"))
+
+    def _best(self, before: int | None = None) -> DataFrame:
+        """Preferred copies over all batches: the last finished merge (of a batch under ``before``) and what came after."""
+        merges = [int(name.removeprefix("upto=")) for name in store.finished_tables(self.spark, self.merged_path)]
+        last = max((m for m in merges if before is None or m < before), default=None)
+        if not store.path_exists(self.spark, self.copies_path):
+            return self.spark.createDataFrame([], STATE)
+        copies = self.spark.read.schema(STATE).parquet(self.copies_path)
+        if last is not None:
+            merged = self.spark.read.schema(STATE).parquet(os.path.join(self.merged_path, f"upto={last}"))
+            copies = copies.where(F.col("batch") > last).select(*STATE.names).unionByName(merged.select(*STATE.names))
+        return copies.transform(S.preferred)
 
-    # -- derived tables --------------------------------------------------------
     def snapshot(self, dates: list[dt.date] | None = None) -> DataFrame:
-        """The snapshot view of the state table (optionally only some dates)."""
-        if not store.path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], schemas.SNAPSHOT)
-        state = self.spark.read.schema(STATE).parquet(self.state_path)
-        if dates is not None:
-            state = state.where(F.col("date").isin([F.lit(d) for d in dates]))
-        out = state.select("date", "world_name", "character_name", *[F.col("best").getField(c).alias(c) for c in S.VALUE_FIELDS])
-        return out.withColumn("class", effective_class()).select(*schemas.SNAPSHOT_COLUMNS)
-
-    def _refresh_derived(self, dates: list[dt.date]) -> None:
-        touched = sorted(set(dates) | {d + dt.timedelta(days=1) for d in dates})
-        counts = (
-            self.snapshot(touched)
-            .groupBy("date", "world_name", "class")
-            .agg(F.count(F.lit(1)).alias("characters"))
-        )
-        _overwrite_dates(counts.checkpoint(eager=True), self.counts_path)
+        """The snapshot over all batches (optionally only some dates)."""
+        best = self._best()
+        return S.snapshot_rows(best if dates is None else best.where(_on(dates)))
+
+    # -- derived tables --------------------------------------------------------
+    def _write_derived(self, dates: list[dt.date], own: str) -> None:
+        counts = self.snapshot(dates).groupBy("date", "world_name", "class").agg(F.count(F.lit(1)).alias("characters"))
+        _write(counts, os.path.join(self.counts_path, own))
+        day = dt.timedelta(days=1)
+        touched = sorted({*dates, *(d + day for d in dates)})
         # Alerts of day D need D - 1 as well.
-        window = sorted(set(touched) | {d - dt.timedelta(days=1) for d in touched})
-        pairs = day_pairs(self.snapshot(window)).where(F.col("date").isin([F.lit(d) for d in touched]))
+        pairs = day_pairs(self.snapshot(sorted({*touched, *(d - day for d in touched)}))).where(_on(touched))
         label = band_entry_crossing("prev_level", "character_level", self.settings)
         alerts = pairs.select(
             "date", "world_name", "character_name", label.alias("status_change"), "prev_level", "character_level"
         ).where(F.col("status_change") != self.settings.stay_label)
-        # One marker row per touched date makes every touched partition be
-        # replaced, so an alert that no longer holds disappears even when its
-        # date ends up with no alert at all.  Readers skip the markers.
-        markers = self.spark.createDataFrame(
-            [(d, None, None, None, None, None) for d in touched],
-            "date date, world_name string, character_name string, status_change string, prev_level bigint, character_level bigint",
-        )
-        _overwrite_dates(alerts.unionByName(markers).checkpoint(eager=True), self.alerts_path)
+        # One marker row per touched date, so that an alert that no longer holds
+        # disappears even when its date ends up with no alert at all.
+        markers = self.spark.createDataFrame([(d, None, None, None, None, None) for d in touched], ALERTS)
+        _write(alerts.unionByName(markers), os.path.join(self.alerts_path, own))
+
+    def _latest(self, path: str, schema: str) -> DataFrame:
+        """Each date's rows of the last batch that wrote it."""
+        if not store.path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(path)
+        last = rows.groupBy("date").agg(F.max("batch").alias("batch"))
+        return rows.join(last, ["date", "batch"]).select(*T.StructType.fromDDL(schema).names)
 
     def class_counts(self) -> DataFrame:
-        schema = "world_name string, class string, characters bigint, date date"
-        if not store.path_exists(self.spark, self.counts_path):
-            return self.spark.createDataFrame([], schema).select("date", "world_name", "class", "characters")
-        return self.spark.read.schema(schema).parquet(self.counts_path).select("date", "world_name", "class", "characters")
+        return self._latest(self.counts_path, COUNTS)
 
     def alerts(self) -> DataFrame:
-        schema = "world_name string, character_name string, status_change string, prev_level bigint, character_level bigint, date date"
-        if not store.path_exists(self.spark, self.alerts_path):
-            return self.spark.createDataFrame([], schema).select("date", "world_name", "character_name", "status_change", "prev_level", "character_level")
-        return self.spark.read.schema(schema).parquet(self.alerts_path).where(F.col("character_name").isNotNull()).select(
-            "date", "world_name", "character_name", "status_change", "prev_level", "character_level"
-        )
+        return self._latest(self.alerts_path, ALERTS).where(F.col("character_name").isNotNull())
 
     # -- running ------------------------------------------------------------------
     def run(self, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True):
@@ -204,16 +169,3 @@ class SnapshotStream:
         if available_now:
             query.awaitTermination()
         return query
-
-
-def _pref_columns():
-    # Same preference order as the batch snapshot (see operators.snapshot).
-    return [
-        F.array_contains("source_dates", F.col("date_text")),
-        F.col("source_time"),
-        -F.col("ranking"),
-        F.col("fetch_id"),
-        F.col("file_name"),
-        F.col("page_index").cast("int"),
-        F.col("entry_index").cast("int"),
-    ]

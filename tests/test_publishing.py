@@ -3,12 +3,16 @@ and the page archive read back into the snapshot."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
 
-from boardwatch.operators.snapshot import build_snapshot
+import pytest
+
+from boardwatch.operators.snapshot import build_snapshot, deduplicate, good_entries
 from boardwatch.plans import archive as AR
+from boardwatch.plans import cli
 from boardwatch.plans import publish as PB
 from boardwatch.sinks import jdbc
 from tests import fixtures as fx
@@ -60,15 +64,45 @@ def test_backfill_is_idempotent_and_keeps_other_dates(spark, scratch_dir):
 
 
 def test_archive_round_trip(spark, scratch_dir):
+    # Made-up files: a merged one of two days whose second page wins by position, and a truncated one.
+    entry = {"date": fx.TODAY, "ranking": 1, "character_name": "a", "world_name": "w", "class_name": "전사",
+             "sub_class_name": "히어로", "character_level": 270, "character_exp": 5}
+    body = json.dumps([{"ranking": [entry]}, {"ranking": [entry | {"character_level": 275}]}], ensure_ascii=False)
+    saved = dt.datetime(2024, 9, 2, 1, 0, 0, 123457)
+    files = spark.createDataFrame([(f"ranking_{fx.YESTERDAY}_{fx.TODAY}_w_1.json", saved, body),
+                                   (f"ranking_{fx.TODAY}_w_1.json", saved.replace(microsecond=123456), body[:-9])],
+                                  "file_name string, saved_at timestamp, body string")
     pages = fx.rank_pages(spark)
-    files = spark.createDataFrame([], "file_name string, saved_at timestamp, body string")
     path = os.path.join(scratch_dir, "archive")
     AR.write_archive(AR.all_pages(pages, files), path)
     back = AR.read_archive(spark, path)
-    index = {(r.source, r.n_entries, r.has_ranking) for r in AR.page_index(back).collect()}
-    assert index == {("fetch:1", 14, True), ("fetch:2", 14, True), ("fetch:3", 0, False), ("fetch:4", 0, True)}
-    again = build_snapshot(AR.archive_as_rank_pages(back))
-    assert sorted(again.collect()) == sorted(build_snapshot(pages).collect())
+    index = {(r.source, r.page_index, r.n_entries, r.has_ranking) for r in AR.page_index(back).collect()}
+    merged = f"file:ranking_{fx.YESTERDAY}_{fx.TODAY}_w_1.json"
+    assert index == {("fetch:1", 0, 14, True), ("fetch:2", 0, 14, True), ("fetch:3", 0, 0, False), ("fetch:4", 0, 0, True),
+                     (merged, 0, 1, True), (merged, 1, 1, True)}
+    again = deduplicate(good_entries(AR.archive_entries(back))).collect()
+    assert sorted(again, key=str) == sorted(build_snapshot(pages, files).collect(), key=str)
+    assert [r.character_level for r in again if r.character_name == "a" and str(r.date) == fx.TODAY] == [275]
+
+
+def test_daily_tables_from_saved_files(spark, scratch_dir):
+    # The made-up fixture pages, saved as one file per day.
+    for page in fx.rank_pages(spark).where("fetch_id <= 2").collect():
+        with open(os.path.join(scratch_dir, f"ranking_{page.file_date}.json"), "w", encoding="utf-8") as f:
+            json.dump([{"ranking": [e.asDict() for e in page.ranking]}], f, ensure_ascii=False)
+    curve = os.path.join(scratch_dir, "curve.csv")
+    with open(curve, "w") as f:
+        f.write(",level,need_exp\n" + "".join(f"{i},{260 + i},{(10 + i) * 100}\n" for i in range(40)))
+    out = os.path.join(scratch_dir, "out")
+    cli.run(spark, ["files", "--folder", scratch_dir, "--curve", curve, "--date", fx.TODAY, "--out", out])
+    assert sorted(os.listdir(out)) == sorted(PB.MODEL_TABLES)
+    gains = spark.read.option("header", True).csv(os.path.join(out, "exp_gain"))
+    assert gains.count() == 12
+
+
+def test_daily_command_needs_a_database():
+    with pytest.raises(SystemExit):
+        cli.main(["daily", "--tables", "anywhere"])
 
 
 def test_range_ingest_equals_full_ingest(spark, scratch_dir):

@@ -95,3 +95,22 @@ def test_alert_is_retracted_when_a_preferred_copy_changes_the_level(spark, scrat
     assert [r.character_name for r in stream.alerts().collect()] == ["z"]
     stream.process_batch(pages.where("fetch_id = 3"), 1)
     assert stream.alerts().count() == 0
+
+
+def test_unreadable_dates_are_set_aside_and_merges_keep_the_snapshot(spark, scratch_dir):
+    # Made-up page with a date that no calendar has.
+    at = dt.datetime(2024, 9, 2, 1, 0, 0)
+    entries = [("2024-13-45", 1, "bad", "w", "전사", "히어로", 280, 1, 0, None), (fx.TODAY, 2, "good", "w", "전사", "히어로", 280, 1, 0, None)]
+    pages = _pages(spark).union(spark.createDataFrame([(20, fx.TODAY, "w", 1, at, entries, None)], RANK_PAGES))
+    want = sorted(build_snapshot(pages).collect())
+    assert "bad" not in {r.character_name for r in want}
+    stream = SnapshotStream(spark, os.path.join(scratch_dir, "tables"), fx.SETTINGS, compact_every=2)
+    for batch, ids in enumerate([[1, 20], [2, 3], [4, 9], [1], [2]]):
+        stream.process_batch(pages.where(pages.fetch_id.isin(ids)), batch)
+    assert sorted(stream.snapshot().collect()) == want
+    assert [(r.character_name, r.reason) for r in spark.read.parquet(stream.quarantine_path).collect()] == [("bad", "unreadable_date")]
+    # A merge that was stopped half-way is not read.
+    os.remove(os.path.join(stream.merged_path, "upto=3", "_SUCCESS"))
+    assert sorted(stream.snapshot().collect()) == want
+    stream.process_batch(pages.where("fetch_id = 1"), 3)
+    assert sorted(stream.snapshot().collect()) == want
