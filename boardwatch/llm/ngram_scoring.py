@@ -2,8 +2,9 @@
 
 Texts are dealt into blocks. Each block's distinct n-grams go, with their counts,
 to the part of the count table that their hash belongs to; every part adds up its
-n-grams and sends the totals back to the blocks that hold them. There they are
-joined to the n-grams of each text and summed for each document.
+n-grams and tells the blocks that hold them their counts elsewhere. There they are
+joined to the n-grams of each text and summed for each document. Hashes travel in
+ascending order as differences, which takes about two thirds of their size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from boardwatch.llm.grams import longer, word_hashes
 
 #: Longest n-grams counted.
-ORDER = 2
+ORDER = 3
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 
@@ -35,17 +36,31 @@ def ngrams(texts: list[str], order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return found, of_text
 
 
-def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(24)) % np.uint64(parts)).astype(np.int32)
+def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in ascending order and their counts; 0 is left out."""
+    hashes = np.sort(np.concatenate(grams))
+    hashes = hashes[np.searchsorted(hashes, np.uint64(1)):]
+    starts = np.flatnonzero(_changes(hashes))
+    return hashes[starts], np.diff(starts, append=len(hashes))
 
 
-def _distinct(grams: list[np.ndarray], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes in order of part and hash, their counts, and where each part starts."""
-    hashes, counts = np.unique(np.concatenate(grams), return_counts=True)
-    hashes, counts = (hashes[1:], counts[1:]) if len(hashes) and not hashes[0] else (hashes, counts)
-    part = _parts(hashes, parts)
-    order = np.argsort(part, kind="stable")
-    return hashes[order], counts[order], np.searchsorted(part[order], np.arange(parts + 1))
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first always does."""
+    changes = np.ones(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    return changes
+
+
+def _pack(numbers: np.ndarray) -> list[bytes]:
+    """Whole numbers as eight compressed strings, one for each place of their bytes."""
+    return [pa.compress(place.tobytes(), codec="zstd", asbytes=True) for place in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T]
+
+
+def _unpack(packed: list[bytes], size: int) -> np.ndarray:
+    places = np.empty((size, 8), np.uint8)
+    for i, place in enumerate(packed):
+        places[:, i] = np.frombuffer(pa.decompress(place, size, codec="zstd", asbytes=True), np.uint8)
+    return places.view("<u8").ravel()
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -65,40 +80,43 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def ask(table: pa.Table) -> pa.Table:
-        hashes, counts, starts = _distinct(ngrams(table["text"].to_pylist(), order)[0], parts)
+        hashes, counts = _distinct(ngrams(table["text"].to_pylist(), order)[0])
+        starts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(starts))
+        slices = [slice(starts[p], starts[p + 1]) for p in full]
         return pa.table({
             "part": pa.array(full, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()),
-            "grams": pa.array([hashes[starts[p]:starts[p + 1]].tobytes() for p in full], pa.binary()),
-            "counts": pa.array([counts[starts[p]:starts[p + 1]].astype(np.uint32).tobytes() for p in full], pa.binary())})
+            "size": pa.array(np.diff(starts)[full], pa.int32()),
+            "grams": pa.array([_pack(np.diff(hashes[s], prepend=np.uint64(0))) for s in slices], pa.list_(pa.binary())),
+            "counts": pa.array([_pack(counts[s]) for s in slices], pa.list_(pa.binary()))})
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        _, place = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(place, weights=counts)[place].astype(np.uint64)
-        ends = np.cumsum([len(a) for a in asked])
-        return pa.table({"block": table["block"], "part": table["part"],
-                         "totals": pa.array([totals[end - len(a):end].tobytes() for a, end in zip(asked, ends)], pa.binary())})
+        sizes = table["size"].to_pylist()
+        hashes = np.concatenate([np.cumsum(_unpack(g, n), dtype=np.uint64) for g, n in zip(table["grams"].to_pylist(), sizes)])
+        counts = np.concatenate([_unpack(c, n) for c, n in zip(table["counts"].to_pylist(), sizes)])
+        in_order = np.argsort(hashes, kind="stable")
+        starts = np.flatnonzero(_changes(hashes[in_order]))
+        totals = np.empty_like(counts)
+        totals[in_order] = np.repeat(np.add.reduceat(counts[in_order], starts), np.diff(starts, append=len(hashes)))
+        return pa.table({"block": table["block"], "part": table["part"], "size": table["size"],
+                         "elsewhere": pa.array(map(_pack, np.split(totals - counts, np.cumsum(sizes)[:-1])), pa.list_(pa.binary()))})
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         texts = own["text"].to_pylist()
         grams, of_text = ngrams(texts, order)
-        hashes, _, _ = _distinct(grams, parts)
-        totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.uint64).astype(float)
-        by_hash = np.argsort(hashes)
+        hashes, in_block = _distinct(grams)
+        totals = in_block + np.concatenate([np.zeros(0), *map(_unpack, answers["elsewhere"].to_pylist(), answers["size"].to_pylist())])
         others = []
         for of_order in grams:
-            there = of_order > 0
+            # Equal n-grams stay in the order of their texts.
+            in_order = np.argsort(of_order, kind="stable")
+            ascending = of_order[in_order]
+            starts = np.flatnonzero(_changes(ascending) | _changes(of_text[in_order]))
+            in_text = np.diff(starts, append=len(ascending))
             counts = np.zeros(len(of_order))
-            counts[there] = totals[by_hash[np.searchsorted(hashes, of_order[there], sorter=by_hash)]]
-            # Less the document's own.
-            order_in = np.lexsort((of_order, of_text))
-            new = np.ones(len(order_in), bool)
-            new[1:] = (np.diff(of_text[order_in]) != 0) | (of_order[order_in][1:] != of_order[order_in][:-1])
-            run = np.cumsum(new) - 1
-            counts[order_in] -= np.bincount(run)[run] if len(run) else 0
+            # Less the document's own. Where there is no n-gram, the count is not used.
+            counts[in_order] = np.repeat(totals[np.searchsorted(hashes, ascending[starts])] - in_text, in_text)
             others.append(np.maximum(counts, 0))
         logs = np.log(np.maximum(others[1], 0.5) / np.maximum(others[0], 1)) if len(of_text) else np.zeros(0)
         for n in range(2, order + 1):
@@ -111,7 +129,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return pa.table({"doc_id": own["doc_id"], "n_words": pa.array(words, pa.int64()), "log_score": pa.array(sums, pa.float64()),
                          "mean_log_score": pa.array(sums / np.maximum(words, 1), pa.float64(), mask=words == 0)})
 
-    totals = (texts.groupBy("block").applyInArrow(ask, "part int, block int, grams binary, counts binary")
-              .groupBy("part").applyInArrow(add_up, "block int, part int, totals binary"))
+    totals = (texts.groupBy("block").applyInArrow(ask, "part int, block int, size int, grams array<binary>, counts array<binary>")
+              .groupBy("part").applyInArrow(add_up, "block int, part int, size int, elsewhere array<binary>"))
     return (texts.groupBy("block").cogroup(totals.groupBy("block"))
             .applyInArrow(score, "doc_id long, n_words long, log_score double, mean_log_score double"))

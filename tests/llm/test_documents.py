@@ -114,7 +114,7 @@ def test_block_max_search_equals_scoring_every_item():
 def test_scores_equal_counting_by_hand(docs, texts):
     own = {k: lower(t or "").encode().split() for k, t in texts.items()}
     def grams(tokens):
-        return Counter([()] * len(tokens) + [(w,) for w in tokens] + [*zip(tokens, tokens[1:])])
+        return Counter([()] * len(tokens) + [(w,) for w in tokens] + [*zip(tokens, tokens[1:])] + [*zip(tokens, tokens[1:], tokens[2:])])
     every = sum(map(grams, own.values()), Counter())
     rows = score_documents(docs).collect()
     assert len(rows) == len(texts)
@@ -122,12 +122,11 @@ def test_scores_equal_counting_by_hand(docs, texts):
         tokens = own[row["doc_id"]]
         others = every - grams(tokens)
         total = 0.0
-        for i, word in enumerate(tokens):
-            pair = (tokens[i - 1], word) if i else None
-            if pair and others[pair]:
-                total += math.log(others[pair] / others[pair[:1]])
-            else:
-                total += math.log((0.4 if pair else 1) * max(others[word,], 0.5) / max(others[()], 1))
+        for i in range(len(tokens)):
+            gram, factor = tuple(tokens[max(0, i - 2):i + 1]), 1.0
+            while len(gram) > 1 and not others[gram]:
+                gram, factor = gram[1:], 0.4 * factor
+            total += math.log(factor * max(others[gram], 0.5) / max(others[gram[:-1]], 1))
         assert row["n_words"] == len(tokens) and row["log_score"] == pytest.approx(total)
         assert row["mean_log_score"] == (pytest.approx(total / len(tokens)) if tokens else None)
     assert score_documents(docs.limit(0)).count() == 0
