@@ -42,12 +42,13 @@ def _matrices(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest scores of each row, ties to the smaller id; ids are (1 or rows) x columns."""
-    order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores))[:, :k] if scores.shape[1] <= 4 * k else None
+    # ~x sorts as -x does, but has no overflow at the smallest number.
+    order = np.lexsort((np.broadcast_to(ids, scores.shape), ~scores))[:, :k] if scores.shape[1] <= 4 * k else None
     if order is None:
         # Everything from the k-th score up, then the exact order among these few.
         least = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k]
         at = [np.flatnonzero(row >= low) for row, low in zip(scores, least)]
-        order = np.array([a[np.lexsort((np.broadcast_to(ids, scores.shape)[i, a], -scores[i, a]))][:k] for i, a in enumerate(at)])
+        order = np.array([a[np.lexsort((np.broadcast_to(ids, scores.shape)[i, a], ~scores[i, a]))][:k] for i, a in enumerate(at)])
     return np.take_along_axis(scores, order, 1), np.take_along_axis(np.broadcast_to(ids, scores.shape), order, 1)
 
 

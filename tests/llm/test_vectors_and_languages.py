@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from boardwatch.llm import nearest_vectors as nearest
 from boardwatch.llm.language_id import fit_languages, identify_languages
@@ -29,6 +31,19 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     assert nearest.nearest_vectors(table.limit(0), table).count() == nearest.nearest_vectors(table, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [11, 25, 40, 41])
+def test_few_vectors_in_one_partition_give_all_neighbours(spark, n):
+    rows = [(i, [float(i % 7), float(-i % 5)]) for i in range(n)]
+    table = spark.createDataFrame([*rows, rows[0], rows[0]], "vec_id long, embedding array<float>").coalesce(1)
+    found = nearest.nearest_vectors(table, table.where("vec_id in (0, 3)").distinct(), scale=1).collect()
+    expected = set()
+    for q in (0, 3):
+        others = [r for r in [*rows, rows[0], rows[0]] if r[0] != q]
+        best = sorted((-sum(a * b for a, b in zip(rows[q][1], v)), i) for i, v in others)[:10]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert len(found) == 20 and {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == expected
+
+
 LETTERS = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ei"], "fr": ["eau", "ou", "é"], "es": ["ción", "os", "ñ"], "xx": ["zz", "qa", "vu"]}
 
 
