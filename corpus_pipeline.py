@@ -17,14 +17,20 @@ from boardwatch.llm.queries import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or letters."""
+    """Drop documents without text or letters, and only these: the model gives every other text a language.
+
+    Without labelled texts to learn from, all texts with letters are kept too.
+    """
     model = spark.sparkContext.broadcast(language_id.fit_languages(docs))
 
     def make():
-        return lambda ids, texts: {"language": [model.value.predict(t)[0] for t in texts]}
+        def known(text: str) -> bool:
+            if not model.value.members:
+                return language_id.features(text) is not None
+            return model.value.predict(text)[0] != language_id.UNKNOWN
+        return lambda ids, texts: {"known": [known(t) for t in texts]}
 
-    return language_id.map_texts(docs, make, "language string", keep_rows=True).where(
-        F.col("language") != language_id.UNKNOWN).select("row.*")
+    return language_id.map_texts(docs, make, "known boolean", keep_rows=True).where("known").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -77,3 +77,8 @@ def test_pipeline_keeps_clean_documents(spark, scratch_dir):
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     # Gone: three without letters, copies and edits of the sixth text, the text with the item.
     assert kept == {3, 4, 5, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 101}
+
+
+def test_unlabelled_documents_with_letters_are_kept(spark, docs, texts):
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {k for k, t in texts.items() if any(c.isalpha() for c in t or "")}
