@@ -1,6 +1,7 @@
 """Licence scans: covered spans of licence texts, by a suffix automaton over their words.
 
-The automaton holds every run of words of all templates. Streaming a text
+The automaton holds every run of words of all templates: whole licence texts and
+the notices that refer to them. Streaming a text
 through it gives, at each word, the longest run of template words that ends
 there. Long runs of one template that follow each other are chained into one
 covered span. Short phrases that name a licence are matched as they stand.
@@ -9,6 +10,7 @@ covered span. Short phrases that name a licence are matched as they stand.
 from __future__ import annotations
 
 from functools import lru_cache
+from importlib.resources import files
 from itertools import repeat
 from typing import NamedTuple
 
@@ -24,7 +26,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Wording that licences are recognised by when their name is missing, and the label.
+#: Notices that licences are recognised by when their name is missing, and the label.
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
@@ -41,7 +43,14 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
 }
+#: Label of each file of licence_texts; cc-by stands for attribution licences with further terms too, as the phrase does.
+LICENCE_TEXTS = {
+    "apache-2.0": "apache", "artistic-1": "artistic", "bsd-2": "bsd", "bsd-3": "bsd", "cc-by-sa-4.0": "cc-by", "cc0-1.0": "cc0",
+    "gfdl-1.2": "gfdl", "gfdl-1.3": "gfdl", "gpl-1": "gpl", "gpl-2": "gpl", "gpl-3": "gpl", "isc": "isc", "lgpl-2": "lgpl",
+    "lgpl-2.1": "lgpl", "lgpl-3": "lgpl", "mit": "mit", "mpl-1.1": "mpl", "mpl-2.0": "mpl",
+}
 #: Matched runs of at least this many words count as covered; a span needs SPAN_WORDS covered ones.
+#: Whole licence texts hold everyday phrases as well, so a span of theirs also needs one run of SPAN_WORDS.
 RUN_WORDS, SPAN_WORDS = 4, 8
 #: Runs of one template at most this many words apart belong to one span.
 GAP_WORDS = 4
@@ -60,10 +69,12 @@ class Span(NamedTuple):
 
 
 class LicenceScanner:
-    """A generalised suffix automaton of templates and phrases."""
+    """A generalised suffix automaton of phrases, notices and whole licence texts."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> None:
-        texts = [*phrases.items(), *templates.items()]
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                 whole: dict[str, str] | None = None) -> None:
+        texts = [*phrases.items(), *templates.items(), *(licence_texts() if whole is None else whole).items()]
+        self.n_short = len(phrases) + len(templates)
         self.labels = [label for _, label in texts]
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -72,7 +83,7 @@ class LicenceScanner:
         self.phrase_at: dict[tuple[int, ...], str] = {}
         sequences = []
         for text, _ in texts:
-            sequences.append([self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.encode().split()])
+            sequences.append([self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.encode().translate(WORD_BYTES).split()])
         for k, words in enumerate(sequences):
             last = 0
             for word in words:
@@ -140,11 +151,11 @@ class LicenceScanner:
         # A run of two or more words has only neighbours that some template has.
         near = np.flatnonzero(self.pairs[numbers[:-1], numbers[1:]])
         places: list[tuple[int, str]] = []
-        runs: dict[str, list[tuple[int, int]]] = {}
+        runs: dict[str, list[tuple[int, int, bool]]] = {}
         if len(near):
             for part in np.split(near, np.flatnonzero(np.diff(near) > 1) + 1):
                 self._stream(int(part[0]), numbers[part[0]:part[-1] + 2].tolist(), places, runs)
-        return len(words), sorted(places), sorted((s for k, v in runs.items() for s in chain(k, v)), key=lambda s: (s.start, s.label))
+        return len(words), sorted(places), outermost([s for k, v in runs.items() for s in chain(k, v)])
 
     def _stream(self, offset: int, words: list[int], places: list, runs: dict) -> None:
         found = self.statistics(words)
@@ -154,25 +165,58 @@ class LicenceScanner:
                     places.append((offset + at + 1 - n, label))
             ends = at + 1 == len(found) or found[at + 1][1] != length + 1
             if ends and length >= RUN_WORDS:
+                sure = {self.labels[k] for k in self.owners[state] if k < self.n_short or length >= SPAN_WORDS}
                 for label in {self.labels[k] for k in self.owners[state]}:
-                    runs.setdefault(label, []).append((offset + at + 1 - length, offset + at + 1))
+                    runs.setdefault(label, []).append((offset + at + 1 - length, offset + at + 1, label in sure))
 
 
-def chain(label: str, runs: list[tuple[int, int]]) -> list[Span]:
-    """Join runs that overlap or nearly touch; keep the joined spans with enough covered words."""
+def chain(label: str, runs: list[tuple[int, int, bool]]) -> list[Span]:
+    """Join runs (start, end, sure) that overlap or nearly touch; keep the joined spans with enough covered words and a sure run."""
     spans: list[Span] = []
-    for start, end in sorted(runs):
+    sure_spans: list[bool] = []
+    for start, end, sure in sorted(runs):
         if spans and start - spans[-1].end <= GAP_WORDS:
             last = spans[-1]
             spans[-1] = Span(label, last.start, max(last.end, end), last.covered + max(0, end - max(start, last.end)))
+            sure_spans[-1] |= sure
         else:
             spans.append(Span(label, start, end, end - start))
-    return [s for s in spans if s.covered >= SPAN_WORDS]
+            sure_spans.append(sure)
+    return [s for s, sure in zip(spans, sure_spans) if sure and s.covered >= SPAN_WORDS]
+
+
+def outermost(spans: list[Span]) -> list[Span]:
+    """Spans by start and label, without those inside a span of another licence that covers more words.
+
+    Licences share passages; the one with most of the wording around them is meant.
+    """
+    kept: list[Span] = []
+    last: dict[str, Span] = {}  # of each licence; its spans don't overlap
+    for span in sorted(spans, key=lambda s: (s.start, -s.end, -s.covered)):
+        if not any(span.end <= o.end and o.covered > span.covered for o in last.values()):
+            kept.append(span)
+        last[span.label] = span
+    return sorted(kept, key=lambda s: (s.start, s.label))
+
+
+def covered_words(spans: list[Span]) -> int:
+    """Covered words of spans in order of start; where spans overlap, words count once."""
+    total = reach = 0
+    for span in spans:
+        total += max(0, min(span.covered, span.end - max(span.start, reach)))
+        reach = max(reach, span.end)
+    return total
+
+
+def licence_texts() -> dict[str, str]:
+    """Whole licence texts and their labels."""
+    folder = files("boardwatch.llm") / "licence_texts"
+    return {(folder / f"{name}.txt").read_text(encoding="utf-8"): label for name, label in LICENCE_TEXTS.items()}
 
 
 @lru_cache(maxsize=1)
 def scanner() -> LicenceScanner:
-    """The scanner of the built-in phrases and templates, made once in each worker."""
+    """The scanner of the built-in phrases, notices and licence texts, made once in each worker."""
     return LicenceScanner()
 
 
@@ -193,7 +237,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             for text in texts:
                 n_words, places, spans = scanner().scan(text)
                 base = {label for _, label in places}
-                covered = sum(s.covered for s in spans) or len(places) * 2
+                covered = covered_words(spans) or len(places) * 2
                 rows.append((n_words, len(places), places[0][0] if places else None, places[-1][0] if places else None,
                              ",".join(sorted(base)), ",".join(sorted(base | {s.label for s in spans})),
                              ",".join(f"{s.label}:{s.start}:{s.end}" for s in spans),
