@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     scanned_fully = {rule.kind for rule in rules if frozenset() in trigram_queries(rule.pattern)}
     texts = docs.select("doc_id", "text")
     likely = candidates(texts, tuple(r for r in rules if r.kind not in scanned_fully)).withColumnRenamed("doc_id", "in_doc")
-    rows = (texts.join(likely.hint("shuffle_hash"), F.col("doc_id") == F.col("in_doc"), "left")
+    rows = (texts.join(likely.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "kinds"))
     searched = [spans_of(F.col("text"), rule, i) if rule.kind in scanned_fully else
                 F.when(F.array_contains("kinds", rule.kind), spans_of(F.col("text"), rule, i)) for i, rule in enumerate(rules)]
