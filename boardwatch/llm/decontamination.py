@@ -13,12 +13,14 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import repeat
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.checkpoints import checkpointed
 from boardwatch.llm.licences import WORD_BYTES
 
 #: Items in one index; more items take more indices, and a pass over the texts for each.
@@ -41,25 +43,42 @@ def _pairs(words: list[bytes]) -> set:
     return set(zip(words, words[1:])) or set(words)
 
 
+class ItemStatistics(NamedTuple):
+    """Number of items, their mean and greatest length in words, and in how many of them each word pair stands."""
+
+    count: int
+    mean: float
+    longest: int
+    seen_in: dict[bytes, int]
+
+
 class ItemIndex:
-    """Inverted index of (item_id, question, answer), with weights as shares of each item's own score."""
+    """Inverted index of (item_id, question, answer), with weights as shares of each item's own score.
+
+    Where the items are part of more, `among` has the statistics of all, so
+    that results don't depend on how they are split.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str, str]], among: ItemStatistics | None = None) -> None:
         items = [item for item in items if len(words_of(item[1] + " " + item[2])) > 1]
         texts = [words_of(question + " " + answer) for _, question, answer in items]
         self.ids = [item[0] for item in items]
         self.parts = [[_pairs(w) for text in item[1:] if (w := words_of(text))] for item in items]
-        self.longest = max(map(len, texts), default=1)
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        total = among.count if among else len(texts)
+        self.longest = among.longest if among else max(map(len, texts), default=1)
+        mean = among.mean if among else sum(map(len, texts)) / max(1, len(texts))
         self.numbers: dict[bytes, int] = {}
         for words in texts:
             for word in words:
                 self.numbers.setdefault(word, len(self.numbers) + 1)
         counts = [Counter(self._pair_keys(self._word_numbers(words)).tolist()) for words in texts]
         seen_in = Counter(pair for own in counts for pair in own)
+        if among:
+            seen_in = {key: among.seen_in[b" ".join(pair)] for words in texts
+                       for key, pair in zip(self._pair_keys(self._word_numbers(words)).tolist(), zip(words, words[1:]))}
         found: dict[int, list[tuple[int, float]]] = {pair: [] for pair in sorted(seen_in)}
         for number, own in enumerate(counts):
-            weights = {pair: log(1 + (len(texts) - seen_in[pair] + 0.5) / (seen_in[pair] + 0.5)) * n * (K1 + 1)
+            weights = {pair: log(1 + (total - seen_in[pair] + 0.5) / (seen_in[pair] + 0.5)) * n * (K1 + 1)
                        / (n + K1 * (1 - B + B * len(texts[number]) / mean)) for pair, n in own.items()}
             for pair, weight in weights.items():
                 found[pair].append((number, weight / sum(weights.values())))
@@ -151,6 +170,19 @@ class ItemIndex:
         return best
 
 
+def _pairs_of_items(items: DataFrame) -> DataFrame:
+    """The part, number of words and distinct word pairs of each item with more than one word."""
+    def run(batches):
+        for batch in batches:
+            rows = [(part, len(words), list({b" ".join(pair) for pair in zip(words, words[1:])}))
+                    for part, text in zip(*(c.to_pylist() for c in batch.columns)) if len(words := words_of(text)) > 1]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.list_(pa.binary())))],
+                                                 ["part", "n_words", "pairs"])
+
+    return items.select("part", F.concat_ws(" ", "question", "answer")).mapInArrow(run, "part int, n_words long, pairs array<binary>")
+
+
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
     """Items of (item_id, text) with the first half of the words as question, the rest as answer."""
     words = F.split(F.coalesce("text", F.lit("")), r"\s+")
@@ -173,10 +205,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
                          F.coalesce("answer", F.lit("")).alias("answer")).where(F.col("item_id").isNotNull()).distinct()
     parts = max(1, -(-items.count() // (ITEMS_PER_INDEX // 2)))
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)).cast("int"))
+    if parts > 1:
+        pairs = _pairs_of_items(items)
+        count, mean, longest = pairs.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+        held = pairs.select("part", F.explode("pairs").alias("pair"))
+        seen_in = held.groupBy("pair").agg(F.count("*").alias("n_items")).transform(checkpointed)
     found = []
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).orderBy("item_id", "question", "answer")
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        own = items.where(F.col("part") == part).select("item_id", "question", "answer").orderBy("item_id", "question", "answer")
+        among = ItemStatistics(count, mean or 1.0, longest or 1, {
+            bytes(r["pair"]): r["n_items"] for r in held.where(F.col("part") == part).select("pair").distinct().join(seen_in, "pair").collect()
+        }) if parts > 1 else None
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()], among))
 
         def search(batches, index=index):
             for batch in batches:

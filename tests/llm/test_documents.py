@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from boardwatch.llm import line_dedup, shingle_join
+from boardwatch.llm import decontamination, line_dedup, shingle_join
 from boardwatch.llm.decontamination import ItemIndex, find_leaks, question_and_answer, words_of
 from boardwatch.llm.ngram_scoring import score_documents
 from tests.llm.conftest import words
@@ -97,6 +97,16 @@ def test_planted_items_are_found(spark, docs, texts):
     assert find_leaks(docs, question_and_answer(bench.limit(0))).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_number_of_indices(spark, monkeypatch):
+    items = spark.createDataFrame([(i, " ".join(words(i % 4, 8) + words(500 + i, 6 + i))) for i in range(12)], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(words(i % 4, 8) + words(500 + i, 6 + i)[:4 + i] + words(900 + i, 40))) for i in range(12)], "doc_id long, text string")
+    whole = {(r["doc_id"], r["item_id"]): (r["score"], r["overlap"]) for r in find_leaks(table, question_and_answer(items)).collect()}
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 8)
+    split = {(r["doc_id"], r["item_id"]): (r["score"], r["overlap"]) for r in find_leaks(table, question_and_answer(items)).collect()}
+    assert whole and split.keys() == whole.keys()
+    assert all(split[k] == pytest.approx(whole[k]) for k in whole)
+
+
 def test_block_max_search_equals_scoring_every_item():
     items = [(i, " ".join(words(i % 150, 12)), " ".join(words(i + 5000, 6))) for i in range(400)]
     index = ItemIndex(items)
