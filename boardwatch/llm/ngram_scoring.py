@@ -4,7 +4,8 @@ Texts are dealt into blocks. Each block's distinct n-grams go, with their counts
 to the part of the count table that their hash belongs to; every part adds up its
 n-grams and tells the blocks that hold them their counts elsewhere. There they are
 joined to the n-grams of each text and summed for each document. Hashes travel in
-ascending order as differences, which takes about two thirds of their size.
+ascending order as differences, which takes about two thirds of their size, and
+texts compressed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.grams import longer, word_hashes
+from boardwatch.llm.texts import map_texts
 
 #: Longest n-grams counted.
 ORDER = 3
@@ -63,6 +65,17 @@ def _unpack(packed: list[bytes], size: int) -> np.ndarray:
     return places.view("<u8").ravel()
 
 
+def _pack_texts(ids: list[int], texts: list[str]) -> dict[str, list]:
+    encoded = [text.encode() for text in texts]
+    return {"doc_id": ids, "n_bytes": [len(text) for text in encoded],
+            "packed": [pa.compress(text, codec="zstd", asbytes=True) for text in encoded]}
+
+
+def _texts_of(table: pa.Table) -> list[str]:
+    return [pa.decompress(packed, size, codec="zstd", asbytes=True).decode() if size else ""
+            for packed, size in zip(table["packed"].to_pylist(), table["n_bytes"].to_pylist())]
+
+
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every whole text by the n-grams of all other documents.
 
@@ -76,11 +89,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     of its own. Other columns play no part.
     """
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int").alias("block"),
-                        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = (map_texts(docs, lambda: _pack_texts, "doc_id bigint, n_bytes bigint, packed binary")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id", "n_bytes"), F.lit(parts)).cast("int")))
 
     def ask(table: pa.Table) -> pa.Table:
-        hashes, counts = _distinct(ngrams(table["text"].to_pylist(), order)[0])
+        hashes, counts = _distinct(ngrams(_texts_of(table), order)[0])
         starts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(starts))
         slices = [slice(starts[p], starts[p + 1]) for p in full]
@@ -103,7 +116,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
-        texts = own["text"].to_pylist()
+        texts = _texts_of(own)
         grams, of_text = ngrams(texts, order)
         hashes, in_block = _distinct(grams)
         totals = in_block + np.concatenate([np.zeros(0), *map(_unpack, answers["elsewhere"].to_pylist(), answers["size"].to_pylist())])
