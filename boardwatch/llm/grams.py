@@ -27,6 +27,29 @@ def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the runs of `size` words: position of the text, and hash. A shorter text is one run."""
+    words, counts = word_hashes(texts)
+    of_text, runs = np.repeat(np.arange(len(texts)), counts), words
+    for k in range(1, size):
+        runs = longer(runs[:-1], words[k:]) if len(runs) > 1 else runs[:0]
+    whole = of_text[:len(runs)] == of_text[size - 1:size - 1 + len(runs)]
+    owners, hashes = [of_text[:len(runs)][whole]], [runs[whole]]
+    ends = np.cumsum(counts)
+    for i in np.flatnonzero((counts > 0) & (counts < size)):
+        run = words[ends[i] - counts[i]:ends[i] - counts[i] + 1]
+        for word in words[ends[i] - counts[i] + 1:ends[i]]:
+            run = longer(run, word)
+        owners.append(np.array([i]))
+        hashes.append(run)
+    owner, hashed = np.concatenate(owners), np.concatenate(hashes)
+    order = np.lexsort((hashed, owner))
+    owner, hashed = owner[order], hashed[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashed[1:] != hashed[:-1])
+    return owner[new], hashed[new]
+
+
 def batches_of(texts: list[str]) -> Iterator[slice]:
     """Slices of the list with about CHARACTERS_HELD characters each."""
     start = held = 0

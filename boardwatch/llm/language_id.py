@@ -112,21 +112,35 @@ def family_of(language: str) -> str:
     return "family " + FAMILY_OF.get(language, f"of {language}")
 
 
+def last_of_sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
+    """For each language (of_lang) the hash of doc_id (last) up to which its documents are in the sample.
+
+    Hashes are counted in bins first, so that only the bins around the end of
+    the sample are put in order, however many documents a language has.
+    """
+    hashes = labelled.select("lang", F.xxhash64("doc_id").alias("hash")).distinct().withColumn("bin", F.shiftright("hash", 48))
+    up_to = Window.partitionBy("lang").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (hashes.groupBy("lang", "bin").count().withColumn("before", F.coalesce(F.sum("count").over(up_to), F.lit(0)))
+            .where(F.col("before") < sample_texts).groupBy(F.col("lang").alias("of_lang")).agg(F.max("bin").alias("end")))
+    near = hashes.join(F.broadcast(ends), (F.col("lang") == F.col("of_lang")) & (F.col("bin") <= F.col("end")))
+    place = F.row_number().over(Window.partitionBy("of_lang").orderBy("hash"))
+    return near.withColumn("place", place).where(F.col("place") <= sample_texts).groupBy("of_lang").agg(F.max("hash").alias("last"))
+
+
 def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Train on the text and lang of `docs`; each pair's machine is trained in a task of its own.
 
     Rows without text, letters or lang are left out. At most `sample_texts`
     texts of each language are read, chosen by the hash of doc_id.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(place))
-              .where(F.col("place") <= sample_texts).select(F.col("doc_id").alias("of_doc"), F.col("lang").alias("of_lang")).transform(checkpointed))
-    languages = [r[0] for r in sample.select("of_lang").distinct().collect()]
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+                .select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text"))
+    last = last_of_sample(labelled, sample_texts).transform(checkpointed)
+    languages = [r[0] for r in last.select("of_lang").collect()]
     families = sorted({family_of(x) for x in languages})
     pairs = list(combinations(families, 2)) + [p for f in families for p in combinations(sorted(x for x in languages if family_of(x) == f), 2)]
-    texts = (labelled.join(sample, (F.col("doc_id") == F.col("of_doc")) & (F.col("lang") == F.col("of_lang")))
-             .select("of_doc", "of_lang", "text"))
+    texts = (labelled.join(F.broadcast(last), (F.col("lang") == F.col("of_lang")) & (F.xxhash64("doc_id") <= F.col("last")))
+             .select("doc_id", "lang", "text"))
 
     def examples(batches):
         for batch in batches:

@@ -11,7 +11,8 @@
    soon as it holds more foreign shingles than a similar set can have.
 
 Documents that meet are first compared with the smallest of them, which links
-most copies in one step; then only those still apart are compared, in blocks.
+most copies in one step; then only those still apart are compared. Both steps
+compare in tiles of bounded size, and only sets of similar sizes.
 """
 
 from __future__ import annotations
@@ -25,35 +26,13 @@ from pyspark.sql import functions as F
 
 from boardwatch.checkpoints import checkpointed
 from boardwatch.llm.components import connected_components
-from boardwatch.llm.grams import batches_of, longer, word_hashes
+from boardwatch.llm.grams import batches_of, shingles
+from boardwatch.llm.texts import text_groups
 
 #: Words in a shingle.
 WORDS = 5
-#: Sets compared by one prefix tree.
-BLOCK_SETS = 256
-
-
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of texts: position of the text, and hash. A shorter text is one shingle."""
-    words, counts = word_hashes(texts)
-    of_text, runs = np.repeat(np.arange(len(texts)), counts), words
-    for k in range(1, WORDS):
-        runs = longer(runs[:-1], words[k:]) if len(runs) > 1 else runs[:0]
-    whole = of_text[:len(runs)] == of_text[WORDS - 1:WORDS - 1 + len(runs)]
-    owners, hashes = [of_text[:len(runs)][whole]], [runs[whole]]
-    ends = np.cumsum(counts)
-    for i in np.flatnonzero((counts > 0) & (counts < WORDS)):
-        run = words[ends[i] - counts[i]:ends[i] - counts[i] + 1]
-        for word in words[ends[i] - counts[i] + 1:ends[i]]:
-            run = longer(run, word)
-        owners.append(np.array([i]))
-        hashes.append(run)
-    owner, hashed = np.concatenate(owners), np.concatenate(hashes)
-    order = np.lexsort((hashed, owner))
-    owner, hashed = owner[order], hashed[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (hashed[1:] != hashed[:-1])
-    return owner[new], hashed[new]
+#: Shingles of the sets in one prefix tree, and of the sets that are looked for in it, on average.
+TILE_SHINGLES = 200_000
 
 
 def _rows(parts: np.ndarray, **columns: np.ndarray) -> dict[str, list]:
@@ -91,14 +70,14 @@ def shared_sets(docs: DataFrame) -> DataFrame:
     them are those that any similar document must meet. digest names the set
     where it is shared as a whole.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = text_groups(docs)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def deal_out(batches):
         for batch in batches:
             ids, all_texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for some in batches_of(all_texts):
-                owner, hashed = shingles(all_texts[some])
+                owner, hashed = shingles(all_texts[some], WORDS)
                 yield pa.RecordBatch.from_pydict(_rows((hashed >> np.uint64(40)) % np.uint64(parts), docs=ids[some][owner], grams=_short(hashed)))
 
     def count(table: pa.Table) -> pa.Table:
@@ -152,13 +131,16 @@ def similar(size: int, other: int, common: int) -> bool:
     return 100 * common >= 75 * (size + other - common)
 
 
-def links_in_block(table: pa.Table) -> pa.Table:
-    """Links between the sets asked for and all sets of a block (member, asks, label, n_shingles, grams).
+def links_in_tile(table: pa.Table) -> pa.Table:
+    """Links between the sets that ask and the others of a tile (member, asks, label, n_shingles, grams).
 
     Sets with one label are linked already. Of the links found, those that join
     no two labels are left out.
     """
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("grams", "member", "asks", "label", "n_shingles"))), key=lambda r: r[0])
+    def rows_of(part: pa.Table) -> list[tuple]:
+        return sorted(zip(*(part[c].to_pylist() for c in ("grams", "member", "label", "n_shingles"))), key=lambda r: r[0])
+
+    rows = rows_of(table.filter(pc.invert(table["asks"])))
     # The tree: for each set in order, how many shingles it shares with the one before, from the root on.
     common = [0]
     for (above, *_), (grams, *_) in zip(rows, rows[1:]):
@@ -174,13 +156,11 @@ def links_in_block(table: pa.Table) -> pa.Table:
         return label
 
     found = []
-    for asked, member, asks, label, size in rows:
-        if not asks:
-            continue
+    for asked, member, label, size in rows_of(table.filter(table["asks"])):
         own = set(asked)
         foreign = [0]  # shingles on the path that the asked set lacks, by depth
         cut = None
-        for (grams, other, _, other_label, other_size), depth in zip(rows, common):
+        for (grams, other, other_label, other_size), depth in zip(rows, common):
             if len(foreign) > depth + 1:
                 del foreign[depth + 1:]
             if cut is not None and depth >= cut:
@@ -202,15 +182,36 @@ def links_in_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
+def in_tiles(groups: DataFrame, ratio: float, held: int) -> DataFrame:
+    """Deal the members of groups (pivot, member, asks, label, size) to tiles in which those that ask meet all others.
+
+    Sets whose sizes differ by more than the factor `ratio` need not meet. Each
+    tile (pivot, level, ask_tile, member_tile) holds about `held` units of size
+    of either kind, however large its group is; in it, every member counts as
+    one that does not ask.
+    """
+    level = F.floor(F.log("size") / F.log(F.lit(ratio))).cast("int")
+    asked = groups.where("asks").withColumn("level", F.explode(F.array(level - 1, level, level + 1)))
+    entries = asked.union(groups.withColumn("asks", F.lit(False)).withColumn("level", level))
+    tiles = (entries.groupBy(F.col("pivot").alias("in_pivot"), F.col("level").alias("in_level"))
+             .agg(*[F.ceil(F.sum(F.when(F.col("asks") == asks, F.col("size"))) / held).cast("int").alias(name)
+                    for asks, name in ((True, "ask_tiles"), (False, "member_tiles"))])
+             .where("ask_tiles > 0 and member_tiles > 0"))
+
+    def places(tiles_of: str, whole: bool):
+        own = F.array(F.pmod(F.xxhash64("member"), F.col(tiles_of)).cast("int"))
+        return F.explode(F.when(F.col("asks") == whole, own).otherwise(F.sequence(F.lit(0), F.col(tiles_of) - 1)))
+
+    return (entries.join(tiles, (F.col("pivot") == F.col("in_pivot")) & (F.col("level") == F.col("in_level")))
+            .withColumn("ask_tile", places("ask_tiles", True)).withColumn("member_tile", places("member_tiles", False))
+            .select("pivot", "level", "ask_tile", "member_tile", "member", "asks", "label"))
+
+
 def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within groups (pivot, member, asks, label): members in blocks, those that ask against every block."""
-    sizes = groups.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")).withColumnRenamed("pivot", "of")
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    placed = (groups.join(sizes, F.col("pivot") == F.col("of"))
-              .withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))))
-    return (placed.join(sets.select("doc_id", "n_shingles", "grams"), F.col("member") == F.col("doc_id"))
-            .select("pivot", "block", "member", "asks", "label", "n_shingles", "grams")
-            .groupBy("pivot", "block").applyInArrow(links_in_block, "a long, b long"))
+    """Links within groups (pivot, member, asks, label) between those that ask and all others."""
+    sized = groups.join(sets.select("doc_id", F.col("n_shingles").alias("size")), F.col("member") == F.col("doc_id")).drop("doc_id")
+    return (in_tiles(sized, 4 / 3, TILE_SHINGLES).join(sets.select("doc_id", "n_shingles", "grams"), F.col("member") == F.col("doc_id"))
+            .groupBy("pivot", "level", "ask_tile", "member_tile").applyInArrow(links_in_tile, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -61,9 +61,9 @@ def groups_of(sets: dict[int, set]) -> dict[int, int]:
     return group
 
 
-@pytest.mark.parametrize("block", [256, 3])
-def test_near_duplicates_equal_brute_force(spark, docs, texts, monkeypatch, block):
-    monkeypatch.setattr(shingle_join, "BLOCK_SETS", block)
+@pytest.mark.parametrize("tile", [200_000, 300])
+def test_near_duplicates_equal_brute_force(spark, docs, texts, monkeypatch, tile):
+    monkeypatch.setattr(shingle_join, "TILE_SHINGLES", tile)
     # Chains of edits, whose ends are no longer alike, and texts built around one common passage.
     own, passage = dict(texts), words(99, 40)
     for chain in range(3):
