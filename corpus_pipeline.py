@@ -17,20 +17,22 @@ from boardwatch.llm.queries import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and only these: the model gives every other text a language.
+    """Give documents without a lang the one predicted, and drop those without text or letters, and only these.
 
-    Without labelled texts to learn from, all texts with letters are kept too.
+    The model learns from the labelled documents. Without any, all texts with
+    letters are kept and their lang stays as it is.
     """
     model = spark.sparkContext.broadcast(language_id.fit_languages(docs))
 
     def make():
-        def known(text: str) -> bool:
-            if not model.value.members:
-                return language_id.features(text) is not None
-            return model.value.predict(text)[0] != language_id.UNKNOWN
-        return lambda ids, texts: {"known": [known(t) for t in texts]}
-
-    return language_id.map_texts(docs, make, "known boolean", keep_rows=True).where("known").select("row.*")
+        def language(text: str) -> str | None:
+            if model.value.members:
+                return model.value.predict(text)[0]
+            return language_id.UNKNOWN if language_id.features(text) is None else None
+        return lambda ids, texts: {"found": [language(t) for t in texts]}
+
+    known = language_id.map_texts(docs, make, "found string", keep_rows=True).where(~F.col("found").eqNullSafe(language_id.UNKNOWN))
+    return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
