@@ -118,7 +118,7 @@ def last_of_sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
     Hashes are counted in bins first, so that only the bins around the end of
     the sample are put in order, however many documents a language has.
     """
-    hashes = labelled.select("lang", F.xxhash64("doc_id").alias("hash")).distinct().withColumn("bin", F.shiftright("hash", 48))
+    hashes = labelled.select("lang", F.xxhash64("doc_id").alias("hash")).distinct().withColumn("bin", F.shiftright("hash", 52))
     up_to = Window.partitionBy("lang").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     ends = (hashes.groupBy("lang", "bin").count().withColumn("before", F.coalesce(F.sum("count").over(up_to), F.lit(0)))
             .where(F.col("before") < sample_texts).groupBy(F.col("lang").alias("of_lang")).agg(F.max("bin").alias("end")))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.llm import (decontamination, language_id, licences, line_dedup, nearest_vectors, ngram_scoring, piece_encoding,
-                            secret_scan, shingle_join, token_counts)
+from boardwatch.llm import (collocations, decontamination, filter_audit, language_id, licences, line_dedup, minhash, nearest_vectors,
+                            ngram_scoring, piece_encoding, secret_scan, shingle_join, token_counts)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return shingle_join.near_duplicates(_documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_documents(spark, tables_dir))
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by MinHash, and the one of each group to keep."""
+    return minhash.near_duplicates(_documents(spark, tables_dir))
+
+
+def filter_order_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, in every order, per language."""
+    return filter_audit.audit_filters(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))

@@ -28,6 +28,7 @@ from boardwatch.checkpoints import checkpointed
 from boardwatch.llm.components import connected_components
 from boardwatch.llm.grams import batches_of, shingles
 from boardwatch.llm.texts import text_groups
+from boardwatch.llm.tiles import in_tiles
 
 #: Words in a shingle.
 WORDS = 5
@@ -182,31 +183,6 @@ def links_in_tile(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def in_tiles(groups: DataFrame, ratio: float, held: int) -> DataFrame:
-    """Deal the members of groups (pivot, member, asks, label, size) to tiles in which those that ask meet all others.
-
-    Sets whose sizes differ by more than the factor `ratio` need not meet. Each
-    tile (pivot, level, ask_tile, member_tile) holds about `held` units of size
-    of either kind, however large its group is; in it, every member counts as
-    one that does not ask.
-    """
-    level = F.floor(F.log("size") / F.log(F.lit(ratio))).cast("int")
-    asked = groups.where("asks").withColumn("level", F.explode(F.array(level - 1, level, level + 1)))
-    entries = asked.union(groups.withColumn("asks", F.lit(False)).withColumn("level", level))
-    tiles = (entries.groupBy(F.col("pivot").alias("in_pivot"), F.col("level").alias("in_level"))
-             .agg(*[F.ceil(F.sum(F.when(F.col("asks") == asks, F.col("size"))) / held).cast("int").alias(name)
-                    for asks, name in ((True, "ask_tiles"), (False, "member_tiles"))])
-             .where("ask_tiles > 0 and member_tiles > 0"))
-
-    def places(tiles_of: str, whole: bool):
-        own = F.array(F.pmod(F.xxhash64("member"), F.col(tiles_of)).cast("int"))
-        return F.explode(F.when(F.col("asks") == whole, own).otherwise(F.sequence(F.lit(0), F.col(tiles_of) - 1)))
-
-    return (entries.join(tiles, (F.col("pivot") == F.col("in_pivot")) & (F.col("level") == F.col("in_level")))
-            .withColumn("ask_tile", places("ask_tiles", True)).withColumn("member_tile", places("member_tiles", False))
-            .select("pivot", "level", "ask_tile", "member_tile", "member", "asks", "label"))
-
-
 def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links within groups (pivot, member, asks, label) between those that ask and all others."""
     sized = groups.join(sets.select("doc_id", F.col("n_shingles").alias("size")), F.col("member") == F.col("doc_id")).drop("doc_id")
