@@ -12,26 +12,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id of the links (a, b): columns id and component.
 
     Each round points the larger neighbours of every id to its smallest one,
-    then the smaller ones too, until no link changes; the links then are stars
-    around the smallest ids. Links of an id to itself count for nothing.
+    then the smaller ones too, until the links are stars around the smallest
+    ids. Links of an id to itself count for nothing.
     """
     def larger_first(pairs: DataFrame) -> DataFrame:
-        return (pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
-    def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def are_stars(links: DataFrame) -> bool:
+        """Whether each id has one link, and those it leads to have none."""
+        ends = links.union(links.select("b", "b")).groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
+        return ends.where("least < most").isEmpty()
 
-    links = larger_first(links).transform(checkpointed)
-    before = state(links)
-    while True:
+    links = larger_first(links).distinct().transform(checkpointed)
+    while not are_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), F.least("a", "least").alias("least"))
         links = larger_first(both.join(least, F.col("a") == F.col("of")).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                              .union(least.select("of", "least")))
         least = links.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "of")
         links = larger_first(links.join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-                             .union(least)).transform(checkpointed)
-        after = state(links)
-        if after == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = after
+                             .union(least)).distinct().transform(checkpointed)
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
