@@ -24,7 +24,7 @@ from boardwatch.functions.columns import (
     date_text,
     forecast_text,
 )
-from boardwatch.operators.ordering import rank_desc, top_k
+from boardwatch.operators.ordering import positions, rank_desc, top_k
 
 DAY = ["date", "world_name"]
 
@@ -196,6 +196,22 @@ def closest_to_level_up(forecast: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def forecast_listing(forecast: DataFrame) -> DataFrame:
+    """Forecasts numbered in display order within each world and day: by level, then by the days' text, then by name."""
+    order = [F.desc("character_level"), F.asc_nulls_first("need_day_level_up"), F.asc("character_name")]
+    return positions(forecast, DAY, order).select(
+        *DAY, "position", "character_name", "class", "character_level", "need_exp_level_up", "increase_exp", "need_day_level_up")
+
+
+def period_class_distribution(snapshot: DataFrame, unit: str = "week", settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The class distribution of every date, ranked among all dates of its week (from Monday) or month."""
+    daily = class_distribution(snapshot, settings).withColumn("period_start", F.date_trunc(unit, "date").cast("date"))
+    # A few classes on each date of the period: a small window.
+    w = Window.partitionBy("period_start", "world_name").orderBy(F.desc_nulls_last("sum"))
+    return daily.withColumn("rank", F.rank().over(w)).select(
+        "period_start", "key_value", *settings.band_names, "sum", "rank", "date", "world_name", "class")
+
+
 def class_trace(snapshot: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily raw sub-class of every adventurer (no fallback to the family)."""
     kept = snapshot.where(F.col("class_name").isin(list(settings.families)))

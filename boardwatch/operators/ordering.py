@@ -126,3 +126,19 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
+
+
+def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], position: str = "position") -> DataFrame:
+    """``df`` plus ``position``, which numbers the rows of each group from 1 in ``order``, without gaps.
+
+    Rows are range-partitioned by group and order, so that a large group spreads
+    over several tasks; each numbers its own part, from the number of rows in
+    the parts before it.  ``order`` should leave no ties.
+    """
+    g = list(group)
+    dealt = checkpointed(df.repartitionByRange(*g, *order).withColumn("__part", F.spark_partition_id()))
+    before = Window.partitionBy(*g).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*g, "__part").count().select(*g, "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    own = F.row_number().over(Window.partitionBy(*g, "__part").orderBy(*order))
+    return null_safe_join(dealt.withColumn("__own", own), offsets, [*g, "__part"]).withColumn(
+        position, F.col("__before") + F.col("__own")).drop("__part", "__before", "__own")

@@ -19,12 +19,15 @@ from boardwatch.operators import histories as H
 from boardwatch.operators import identity as ID
 from boardwatch.operators import learning as LR
 from boardwatch.operators import models as M
+from boardwatch.operators import periods as PD
 from boardwatch.operators import quality as Q
 from boardwatch.operators import snapshot as S
 from boardwatch.plans import archive as AR
 from boardwatch.plans import publish as PB
+from boardwatch.plans import refresh as RF
 from boardwatch.plans import store
 from boardwatch.plans.inputs import Inputs
+from boardwatch.sources import tables
 from boardwatch.sources.curve import curve_violations, load_curve, read_curve_csv
 from boardwatch.sources.json_files import dated_paths, read_page_files
 from boardwatch.sources.pages import file_entries, unreadable_files
@@ -283,6 +286,27 @@ def latest_character_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latest_character_state(H.merge_state(None, Inputs(spark, tables_dir).snapshot))
 
 
+def character_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PD.character_history(PD.merge_history(None, Inputs(spark, tables_dir).snapshot))
+
+
+def guild_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PD.guild_retention(tables.guild_memberships(spark, tables_dir), Inputs(spark, tables_dir).snapshot)
+
+
+def level_stay_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return PD.level_stay_lengths(A.level_up_events(i.pairs), i.snapshot)
+
+
+def patch_gain_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PD.patch_gain_comparison(Inputs(spark, tables_dir).gains_plain)
+
+
+def class_gain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PD.class_gain_forecast(Inputs(spark, tables_dir).gains_plain)
+
+
 # Publishing and archives ----------------------------------------------------------
 
 
@@ -337,6 +361,40 @@ def daily_from_files(spark: SparkSession, folder: str, curve_csv: str, date, out
             frame.unpersist()
 
 
+def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, days: list[dt.date] | None = None,
+                                 results_dir: str | None = None) -> DataFrame:
+    """Apply what arrived on the given days (default: all, to a new store) to the stored snapshot, and report the changes.
+
+    Then the daily result tables of the dates touched, and of the days after
+    them, are rebuilt from the stored snapshot.
+    """
+    i = Inputs(spark, tables_dir)
+    store_dir = store_dir or _run_dir(spark, "snapshot")
+    days = RF.arrival_days(i.rank_pages, i.snapshot_files) if days is None else sorted(days)
+    touched = {date + dt.timedelta(days=later) for day in days for later in (0, 1)
+               for date in RF.apply_arrivals(spark, store_dir, i.rank_pages, i.snapshot_files, day)}
+    if touched:
+        PB.rebuild_dates(spark, RF.stored_snapshot(spark, store_dir), i.curve, sorted(touched), results_dir or f"{store_dir}-results")
+    return RF.changes(spark, store_dir, days)
+
+
+def forecast_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each world's forecasts of a day as one listing of JSON lines, in order of position, and return them all."""
+    listing = M.forecast_listing(Inputs(spark, tables_dir).forecast)
+    place = ["date", "world_name", "position"]
+    (listing.repartitionByRange(*place).sortWithinPartitions(*place)
+     .write.partitionBy("date", "world_name").json(out_dir or _run_dir(spark, "forecasts")))
+    return listing
+
+
+def period_class_distribution(spark: SparkSession, tables_dir: str, unit: str = "week", out_dir: str | None = None) -> DataFrame:
+    """Write the merged page archive and build the class distribution of whole periods from it alone."""
+    i = Inputs(spark, tables_dir)
+    path = out_dir or _run_dir(spark, "archive")
+    AR.write_archive(AR.all_pages(i.rank_pages, i.snapshot_files), path)
+    return M.period_class_distribution(S.deduplicate(S.good_entries(AR.archive_entries(AR.read_archive(spark, path)))), unit)
+
+
 def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
     """Rebuild all result tables for [start, end] (default: every snapshot date)."""
     i = Inputs(spark, tables_dir)

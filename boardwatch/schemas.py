@@ -88,3 +88,14 @@ SNAPSHOT = T.StructType(
 )
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
+
+GUILD_MEMBERSHIPS = T.StructType(
+    [
+        T.StructField("membership_id", T.LongType()),
+        T.StructField("world_name", T.StringType()),
+        T.StructField("guild_name", T.StringType()),
+        T.StructField("character_name", T.StringType()),
+        T.StructField("joined_on", T.StringType()),
+        T.StructField("left_on", T.StringType()),
+    ]
+)

@@ -17,6 +17,7 @@ _SCHEMAS = {
     "snapshot_files": schemas.SNAPSHOT_FILES,
     "page_fetches": schemas.PAGE_FETCHES,
     "level_curve": schemas.LEVEL_CURVE,
+    "guild_memberships": schemas.GUILD_MEMBERSHIPS,
 }
 
 
@@ -43,3 +44,7 @@ def page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "level_curve")
+
+
+def guild_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "guild_memberships")
