@@ -11,7 +11,7 @@ import duckdb
 
 from boardwatch.reference_sql import reference_sql
 
-TABLES = ("rank_pages", "snapshot_files", "page_fetches", "level_curve")
+TABLES = ("rank_pages", "snapshot_files", "page_fetches", "level_curve", "guild_memberships")
 
 
 def duck_rows(tables_dir: str, name: str) -> tuple[list[str], list[tuple]]:

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from boardwatch.operators import approx as AP
@@ -112,3 +113,11 @@ def test_days_to_level_covers_all_characters_and_beats_a_constant(spark):
     known = [(math.log1p(r.actual_days), math.log1p(max(r.predicted_days, 0))) for r in rows if r.actual_days is not None]
     middle = sorted(a for a, _ in known)[len(known) // 2]
     assert sum(abs(a - p) for a, p in known) < sum(abs(a - middle) for a, _ in known)
+
+
+def test_churn_is_scored_in_a_session_that_observed_a_write(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("rows")).collect()
+    assert observed.get == {"rows": 3}
+    rows = jobs.churn_prediction(spark, data_dir("sf0.001")).collect()
+    assert rows and all(0 <= r.probability <= 1 for r in rows)

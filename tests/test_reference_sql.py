@@ -16,7 +16,8 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 CORE = ["snapshot_ingest", "day_pairs", "exp_gain", "class_distribution", "class_gain_ranking",
-        "level_up_forecast", "band_transitions", "duplicate_entries", "rank_consistency"]
+        "level_up_forecast", "band_transitions", "duplicate_entries", "rank_consistency", "character_history",
+        "guild_retention", "level_stay_lengths", "patch_gain_comparison", "forecast_listing", "period_class_distribution"]
 
 
 @pytest.mark.parametrize("name", available())
@@ -34,7 +35,7 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
 
 
 BUCKETED = ["exp_gain", "exp_gain_exact", "global_gain_rank", "gain_percentiles", "gain_outliers",
-            "guild_gain_ranking", "fetch_health"]
+            "guild_gain_ranking", "fetch_health", "forecast_listing"]
 
 
 @pytest.mark.parametrize("name", BUCKETED)
