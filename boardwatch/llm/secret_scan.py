@@ -9,6 +9,7 @@ every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,10 @@ MORE_RULES = (
 )
 
 
+#: Matches whose places are added up together.
+BLOCK_MATCHES = 128
+
+
 def trigram_queries(pattern: str) -> list[frozenset[str]]:
     """Trigrams (lower-cased) that a match must hold: all of one of the returned sets.
 
@@ -85,24 +90,43 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where(F.col("held") == F.col("needed")).groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+def bound(value: Column, of: Callable[[Column], Column]) -> Column:
+    """`of(value)`, with the value computed once however often it is used inside functions over arrays."""
+    return F.transform(F.array(value), of)[0]
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
-    """Matches of a rule as an array of (start, rule_order, kind, end), in code points, end exclusive.
+    """Matches of a rule as an array of (start, rule_order, kind, end, good), in code points, end exclusive.
 
-    The text between the matches gives their places.
+    The text between the matches gives their places. These are added up in
+    blocks, since each addition copies the array that it extends.
     """
     pattern = F.lit(rule.pattern)
     matches, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, rule.pattern, -1)
     tested = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     none = F.expr("cast(array() as array<struct<start: int, rule_order: int, kind: string, end: int, good: boolean>>)")
 
-    def add(found: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(part["before"])
-        return F.concat(found, F.array(F.struct(
-            start.alias("start"), F.lit(order).alias("rule_order"), F.lit(rule.kind).alias("kind"),
-            (start + F.length(part["match"])).alias("end"), (F.length(part["tested"]) >= rule.least).alias("good"))))
+    def from_offset(offset: Column) -> Callable[[Column, Column], Column]:
+        def add(found: Column, part: Column) -> Column:
+            start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], offset) + F.length(part["before"])
+            return F.concat(found, F.array(F.struct(
+                start.alias("start"), F.lit(order).alias("rule_order"), F.lit(rule.kind).alias("kind"),
+                (start + F.length(part["match"])).alias("end"), (F.length(part["tested"]) >= rule.least).alias("good"))))
+        return add
+
+    def in_blocks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES)), lambda at: F.slice(parts, at, F.lit(BLOCK_MATCHES)))
+
+    def offsets(blocks: Column) -> Column:
+        widths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda sum_, part: sum_ + F.length(part["before"]) + F.length(part["match"])))
+        return F.aggregate(widths, F.array(F.lit(0)), lambda ends, width: F.concat(ends, F.array(F.element_at(ends, -1) + width)))
+
+    def placed(blocks: Column) -> Column:
+        return bound(offsets(blocks), lambda starts: F.flatten(F.transform(
+            blocks, lambda block, i: F.aggregate(block, none, from_offset(starts[i])))))
 
-    parts = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("before"), matches.alias("match"), tested.alias("tested"))
-    found = F.filter(F.aggregate(parts, none, add), lambda s: s["good"])
+    parts = bound(matches, lambda own: F.arrays_zip(F.slice(between, 1, F.size(own)).alias("before"), own.alias("match"), tested.alias("tested")))
+    found = F.filter(bound(bound(parts, in_blocks), placed), lambda s: s["good"])
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
