@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardwatch.operators import analyses as A
 from boardwatch.operators import approx as AP
@@ -30,7 +31,7 @@ from boardwatch.plans.inputs import Inputs
 from boardwatch.sources import tables
 from boardwatch.sources.curve import curve_violations, load_curve, read_curve_csv
 from boardwatch.sources.json_files import dated_paths, read_page_files
-from boardwatch.sources.pages import file_entries, unreadable_files
+from boardwatch.sources.pages import file_dates, file_entries, unreadable_files
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +138,10 @@ def late_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.late_pages(Inputs(spark, tables_dir).rank_pages)
 
 
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.ingest_lag_report(Inputs(spark, tables_dir).rank_pages)
+
+
 def json_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.json_file_validation(Inputs(spark, tables_dir).snapshot_files)
 
@@ -282,12 +287,23 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.forecast_backtest(i.forecast, i.snapshot)
 
 
-def latest_character_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.latest_character_state(H.merge_state(None, Inputs(spark, tables_dir).snapshot))
+def _snapshot_of(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None) -> DataFrame:
+    snapshot = Inputs(spark, tables_dir).snapshot
+    return snapshot if dates is None else snapshot.where(F.col("date").isin(dates))
+
+
+def latest_character_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None, dates: list[dt.date] | None = None) -> DataFrame:
+    """Merge the given dates (default: all) into the stored state (default: a new one) and return it."""
+    new = _snapshot_of(spark, tables_dir, dates)
+    return H.latest_character_state(store.merged_table(
+        spark, state_dir or _run_dir(spark, "character-state"), lambda stored: H.merge_state(stored, new)))
 
 
-def character_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PD.character_history(PD.merge_history(None, Inputs(spark, tables_dir).snapshot))
+def character_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None, dates: list[dt.date] | None = None) -> DataFrame:
+    """Merge the given dates (default: all) into the stored history (default: a new one) and return its periods."""
+    new = _snapshot_of(spark, tables_dir, dates)
+    return PD.character_history(store.merged_table(
+        spark, history_dir or _run_dir(spark, "character-history"), lambda stored: PD.merge_history(stored, new)))
 
 
 def guild_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,21 +360,35 @@ def daily_search_load(spark: SparkSession, tables_dir: str, date=None, hosts: st
     return PB.daily_search_load(spark, i.two_days(date), i.curve, date, hosts, None, fallback_dir)
 
 
-def daily_from_files(spark: SparkSession, folder: str, curve_csv: str, date, out_dir: str) -> None:
-    """Day D's six result tables from the saved files ranking_<date>*.json of D and D - 1 and the curve CSV.
+def daily_from_files(spark: SparkSession, folder: str, curve_csv: str, date, out_dir: str) -> DataFrame:
+    """Day D's six result tables from the saved files ranking_<date>*.json of D and D - 1 and the curve CSV."""
+    day = dt.date.fromisoformat(str(date))
+    return daily_from_saved(spark, read_page_files(spark, dated_paths(folder, [str(day - dt.timedelta(days=1)), str(day)])), curve_csv, day, out_dir)
+
 
-    Each table becomes a CSV folder under ``out_dir``, in display order.
+def daily_from_saved(spark: SparkSession, files: DataFrame, curve_csv: str, date=None, out_dir: str | None = None) -> DataFrame:
+    """Day D's six result tables from saved files (file_name, saved_at, body) and the curve CSV, without landed pages.
+
+    D is by default the latest date in any file name.  Only files whose name
+    holds D or the day before are read.  Each table becomes a CSV folder under
+    ``out_dir``, in display order, beside a list of the files that don't parse
+    (``unreadable_files``).  Returns the rows written per table.
     """
-    day = dt.date.fromisoformat(str(date))
-    files = read_page_files(spark, dated_paths(folder, [str(day - dt.timedelta(days=1)), str(day)]))
+    names = file_dates(F.col("file_name"))
+    date = date or files.agg(F.max(F.array_max(names))).first()[0]
+    day, out_dir = dt.date.fromisoformat(str(date)), out_dir or _run_dir(spark, "from-files")
+    files = files.where(F.arrays_overlap(names, F.array(F.lit(str(day)), F.lit(str(day - dt.timedelta(days=1))))))
     snapshot = S.deduplicate(S.good_entries(file_entries(files)))
-    kept: list = []
+    kept, written = [], []
     try:
         for name, rows in PB.build_models(snapshot, load_curve(read_curve_csv(spark, curve_csv)), day, day, keep=kept).items():
-            M.for_display(name, rows).write.option("header", True).csv(os.path.join(out_dir, name))
+            count = PB.count_and_write(M.for_display(name, rows), lambda df, name=name: df.write.option("header", True).csv(os.path.join(out_dir, name)))
+            written.append((name, day, count))
     finally:
         for frame in kept:
             frame.unpersist()
+    unreadable_files(files).write.option("header", True).csv(os.path.join(out_dir, "unreadable_files"))
+    return spark.createDataFrame(written, "table_name string, date date, rows bigint")
 
 
 def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, days: list[dt.date] | None = None,

@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import inspect
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +67,6 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build, parti
     The table is written to a private temporary folder and renamed into place,
     so concurrent runs never see, or clobber, a half-written table.
     """
-    import uuid
-
     path = os.path.join(work_root(spark), "tables", name, fingerprint(spark, inputs))
     if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
@@ -100,6 +100,20 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in found or []]
 
 
+def merged_table(spark: SparkSession, folder: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write ``merge(stored)`` as the next version of the table kept in ``folder`` and return it, read back.
+
+    ``stored`` is the last finished version, None at first.  Each version has a
+    folder of its own, so a stopped run leaves the table as it was.
+    """
+    versions = sorted(finished_tables(spark, folder))
+    stored = spark.read.parquet(os.path.join(folder, versions[-1])) if versions else None
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+    path = os.path.join(folder, f"{number:08d}-{uuid.uuid4().hex[:12]}")
+    merge(stored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's checkpoint folder; set one under the work root only if none is set."""
     if not spark.sparkContext.getCheckpointDir():

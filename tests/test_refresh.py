@@ -13,6 +13,7 @@ from boardwatch.operators.snapshot import build_snapshot
 from boardwatch.plans import jobs
 from boardwatch.plans import refresh as RF
 from boardwatch.plans.inputs import Inputs
+from boardwatch.plans.publish import build_models
 from boardwatch.schemas import RANK_PAGES, SNAPSHOT_FILES
 from tests.conftest import data_dir
 
@@ -90,3 +91,24 @@ def test_gain_forecast_beats_the_last_value_and_reads_no_later_day(spark):
     changed = gains.withColumn("increase_exp", F.when(F.col("date") > F.lit(cut), 7).otherwise(F.col("increase_exp")))
     assert {(r.date, r["class"], r.predicted_avg) for r in PD.class_gain_forecast(changed).collect()} == {(r.date, r["class"], r.predicted_avg) for r in rows}
     gains.unpersist()
+
+
+def test_stored_character_tables_take_in_dates_late_and_twice(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    dates = sorted(r.date for r in Inputs(spark, folder).snapshot.select("date").distinct().collect())
+    for job in (jobs.latest_character_state, jobs.character_history):
+        kept = os.path.join(scratch_dir, job.__name__)
+        for part in (dates[10:], dates[:12]):
+            merged = job(spark, folder, kept, part)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, job(spark, folder).collect()))
+
+
+def test_daily_run_from_saved_files_equals_the_snapshot_of_those_files(spark, scratch_dir):
+    i = Inputs(spark, data_dir("sf0.001"))
+    curve_csv, out = os.path.join(scratch_dir, "curve"), os.path.join(scratch_dir, "out")
+    i.curve_table.write.option("header", True).csv(curve_csv)
+    rows = {r.table_name: (r.date, r.rows) for r in jobs.daily_from_saved(spark, i.snapshot_files, curve_csv, out_dir=out).collect()}
+    snapshot, day = build_snapshot(spark.createDataFrame([], RANK_PAGES), i.snapshot_files), dt.date(2024, 8, 9)
+    assert {name: n for name, (_, n) in rows.items()} == {
+        name: df.count() for name, df in build_models(snapshot, i.curve, day, day).items()} and {d for d, _ in rows.values()} == {day}
+    assert spark.read.option("header", True).csv(os.path.join(out, "exp_gain")).count() == rows["exp_gain"][1]
