@@ -144,13 +144,13 @@ class LicenceScanner:
             found.append((state, length))
         return found
 
-    def scan(self, text: str) -> tuple[int, list[tuple[int, str]], list[Span]]:
-        """Number of words, places (start, label) of the phrases, and covered spans."""
+    def scan(self, text: str) -> tuple[int, list[tuple[int, int, str]], list[Span]]:
+        """Number of words, places (start, end, label) of the phrases, and covered spans."""
         words = text.encode().translate(WORD_BYTES).split()
         numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
         # A run of two or more words has only neighbours that some template has.
         near = np.flatnonzero(self.pairs[numbers[:-1], numbers[1:]])
-        places: list[tuple[int, str]] = []
+        places: list[tuple[int, int, str]] = []
         runs: dict[str, list[tuple[int, int, bool]]] = {}
         if len(near):
             for part in np.split(near, np.flatnonzero(np.diff(near) > 1) + 1):
@@ -162,7 +162,7 @@ class LicenceScanner:
         for at, (state, length) in enumerate(found):
             for n in self.phrase_lengths:
                 if n <= length and (label := self.phrase_at.get(tuple(words[at + 1 - n:at + 1]))):
-                    places.append((offset + at + 1 - n, label))
+                    places.append((offset + at + 1 - n, offset + at + 1, label))
             ends = at + 1 == len(found) or found[at + 1][1] != length + 1
             if ends and length >= RUN_WORDS:
                 sure = {self.labels[k] for k in self.owners[state] if k < self.n_short or length >= SPAN_WORDS}
@@ -236,8 +236,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             rows = []
             for text in texts:
                 n_words, places, spans = scanner().scan(text)
-                base = {label for _, label in places}
-                covered = covered_words(spans) or len(places) * 2
+                base = {label for _, _, label in places}
+                covered = covered_words(spans) or sum(end - start for start, end, _ in places)
                 rows.append((n_words, len(places), places[0][0] if places else None, places[-1][0] if places else None,
                              ",".join(sorted(base)), ",".join(sorted(base | {s.label for s in spans})),
                              ",".join(f"{s.label}:{s.start}:{s.end}" for s in spans),
