@@ -371,8 +371,8 @@ def daily_from_saved(spark: SparkSession, files: DataFrame, curve_csv: str, date
 
     D is by default the latest date in any file name.  Only files whose name
     holds D or the day before are read.  Each table becomes a CSV folder under
-    ``out_dir``, in display order, beside a list of the files that don't parse
-    (``unreadable_files``).  Returns the rows written per table.
+    ``out_dir``, in display order.  Files that don't parse are listed in a table
+    beside it, ``<out_dir>-unreadable``.  Returns the rows written per table.
     """
     names = file_dates(F.col("file_name"))
     date = date or files.agg(F.max(F.array_max(names))).first()[0]
@@ -387,7 +387,7 @@ def daily_from_saved(spark: SparkSession, files: DataFrame, curve_csv: str, date
     finally:
         for frame in kept:
             frame.unpersist()
-    unreadable_files(files).write.option("header", True).csv(os.path.join(out_dir, "unreadable_files"))
+    unreadable_files(files).write.option("header", True).csv(f"{out_dir}-unreadable")
     return spark.createDataFrame(written, "table_name string, date date, rows bigint")
 
 
