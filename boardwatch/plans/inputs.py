@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.operators import models as M
 from boardwatch.operators.pairs import day_pairs
-from boardwatch.operators.snapshot import build_snapshot_range, deduplicate, good_entries
-from boardwatch.plans import store
+from boardwatch.operators.snapshot import deduplicate, good_entries
+from boardwatch.plans.landed import LandedTables
 from boardwatch.sources import pages as P
 from boardwatch.sources import tables
 from boardwatch.sources.curve import lifetime_table, load_curve
@@ -73,52 +71,24 @@ class Inputs:
         return deduplicate(good_entries(self.entries))
 
     @cached_property
-    def snapshot(self) -> DataFrame:
-        """The written snapshot table for these inputs (built on first use)."""
-        if not self.materialize:
-            return self.built_snapshot
-        return store.materialized(self.spark, "snapshot", self._input_paths(), lambda: self.built_snapshot, partition_by="date")
-
-    def latest_date(self) -> dt.date | None:
-        """The latest snapshot date, from the entries' key fields alone."""
-        return good_entries(self.entries).agg(F.max("date")).first()[0]
-
-    def two_days(self, date) -> DataFrame:
-        """The snapshot of ``date`` and the day before, built from the raw pages that can hold them."""
-        day = dt.date.fromisoformat(str(date))
-        files = self.snapshot_files if self.use_files else None
-        return build_snapshot_range(self.rank_pages, files, day - dt.timedelta(days=1), day)
+    def landed(self) -> LandedTables:
+        return LandedTables(self.spark, self.tables_dir, self.use_files)
 
-    def _input_paths(self) -> list[str]:
-        names = ["rank_pages"] + (["snapshot_files"] if self.use_files else [])
-        return [tables.table_path(self.tables_dir, n) for n in names]
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        """The stored snapshot table, after it took in the landed files that are new."""
+        return self.landed.snapshot() if self.materialize else self.built_snapshot
 
     def ingest(self) -> DataFrame:
-        """Write the snapshot, the quarantined entries and the unreadable files
-        for these inputs (once per input version) and return the snapshot."""
-        from boardwatch.operators.snapshot import quarantined_entries
-
-        snap = self.snapshot
-        # Re-reading the raw pages for the few quarantined entries is cheaper than
-        # caching every entry between the two writes.
-        store.materialized(
-            self.spark, "quarantine", self._input_paths(),
-            lambda: quarantined_entries(self.entries).select(
-                "source_date", "reason", "source_kind", "fetch_id", "file_name", "page_index", "entry_index",
-                "date", "world_name", "character_name"),
-        )
-        if self.use_files:
-            store.materialized(self.spark, "unreadable_files", self._input_paths(),
-                               lambda: P.unreadable_files(self.snapshot_files))
-        return snap
+        """Bring the stored snapshot, quarantined entries and list of unreadable files up to date; returns the snapshot."""
+        self.landed.quarantine()
+        self.landed.unreadable_files()
+        return self.snapshot
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """Day pairs, written once per input version beside the snapshot."""
-        if not self.materialize:
-            return day_pairs(self.snapshot)
-        return store.materialized(self.spark, "day_pairs", self._input_paths(), lambda: day_pairs(self.snapshot),
-                                  partition_by="date")
+        """Day pairs, stored beside the snapshot."""
+        return self.landed.day_pairs() if self.materialize else day_pairs(self.snapshot)
 
     @cached_property
     def gains(self) -> DataFrame:

@@ -339,25 +339,23 @@ def _memory_database(spark: SparkSession) -> tuple[str, dict]:
 
 def daily_relational_load(spark: SparkSession, tables_dir: str, date=None, url: str | None = None,
                           properties: dict | None = None, replace: bool = False) -> DataFrame:
-    """Day D (default: the latest) to relational tables, from the raw pages that can hold D and D - 1.
+    """Day D (default: the latest) to relational tables; only D and D - 1 are read from the stored snapshot.
 
     Without ``url`` an embedded in-memory database is used.
     """
     i = Inputs(spark, tables_dir)
-    date = date or i.latest_date()
     if url is None:
         url, properties = _memory_database(spark)
-    return PB.daily_relational_load(spark, i.two_days(date), i.curve, url, date, properties, replace)
+    return PB.daily_relational_load(spark, i.snapshot, i.curve, url, date, properties, replace)
 
 
 def daily_search_load(spark: SparkSession, tables_dir: str, date=None, hosts: str | None = None,
                       fallback_dir: str | None = None) -> DataFrame:
     """Day D to four search indices, read like the relational load; without ``hosts`` the documents go to JSON lines."""
     i = Inputs(spark, tables_dir)
-    date = date or i.latest_date()
     if hosts is None and fallback_dir is None:
         fallback_dir = _run_dir(spark, "search")
-    return PB.daily_search_load(spark, i.two_days(date), i.curve, date, hosts, None, fallback_dir)
+    return PB.daily_search_load(spark, i.snapshot, i.curve, date, hosts, None, fallback_dir)
 
 
 def daily_from_files(spark: SparkSession, folder: str, curve_csv: str, date, out_dir: str) -> DataFrame:
@@ -431,7 +429,7 @@ def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=No
     if start is None or end is None:
         lo, hi = Q.snapshot_date_bounds(i.snapshot)
         start, end = start or lo, end or hi
-    return PB.date_range_backfill(spark, i.snapshot, i.curve, start, end, out_dir or _run_dir(spark, "backfill"))
+    return PB.date_range_backfill(spark, i.snapshot, i.curve, start, end, out_dir or _run_dir(spark, "backfill"), pairs=i.pairs)
 
 
 def snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

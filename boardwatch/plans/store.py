@@ -1,10 +1,4 @@
-"""Where jobs keep the tables they write: the snapshot and published results.
-
-The snapshot is built once from the landed tables and written partitioned by
-date; every model then reads that table with partition pruning instead of
-re-parsing raw pages.  A written snapshot is tagged with a fingerprint of its
-inputs (paths, sizes and modification times) and of the code that builds it, so
-a changed input or rule is never answered from an old snapshot.
+"""Where jobs keep the tables they write: versions of stored tables, checkpoints and published results.
 
 The root folder is, in order: the ``boardwatch.work.dir`` setting, Spark's
 ``spark.checkpoint.dir`` (a shared folder on a cluster), or, for a local
@@ -13,22 +7,13 @@ master only, a new temporary folder of the session.
 
 from __future__ import annotations
 
-import hashlib
-import inspect
 import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardwatch import schemas
 from boardwatch.checkpoints import work_root
-from boardwatch.functions import columns
-from boardwatch.operators import pairs, snapshot
-from boardwatch.sources import pages
-
-#: Modules whose rules decide what the stored tables hold.
-RULES = (schemas, columns, pages, snapshot, pairs)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,55 +21,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(work_root(spark), "checkpoints")
 
 
-def _describe(spark: SparkSession, path: str) -> list[str]:
-    """Names, sizes and modification times of the files under ``path``,
-    listed through Hadoop's FileSystem (local disks and cluster stores alike)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return [f"{path}:missing"]
-    parts = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return sorted(parts)
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the given inputs' file names, sizes and modification times, and of the rules' code."""
-    h = hashlib.sha256("".join(map(inspect.getsource, RULES)).encode())
-    for p in paths:
-        for part in _describe(spark, p):
-            h.update(part.encode())
-    return h.hexdigest()[:20]
-
-
-def materialized(spark: SparkSession, name: str, inputs: list[str], build, partition_by: str | None = None) -> DataFrame:
-    """Read table ``name`` for these inputs, writing it with ``build()`` first if absent.
-
-    The table is written to a private temporary folder and renamed into place,
-    so concurrent runs never see, or clobber, a half-written table.
-    """
-    path = os.path.join(work_root(spark), "tables", name, fingerprint(spark, inputs))
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-        tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
-        df: DataFrame = build()
-        if partition_by:
-            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(tmp)
-        else:
-            df.write.parquet(tmp)
-        jvm = spark.sparkContext._jvm
-        src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
-        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        published = not fs.exists(dst) and fs.rename(src, dst)
-        if not published:
-            fs.delete(src, True)  # another run published the same table first; drop our own copy
-    schema = build().schema
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's FileSystem (works for any store)."""
     jvm = spark.sparkContext._jvm

@@ -25,9 +25,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read one landed table, or only the given files of it, with its declared schema."""
+    reader = spark.read.schema(_SCHEMAS[name])
+    if files is None:
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("basePath", tables_dir).parquet(*files) if files else spark.createDataFrame([], _SCHEMAS[name])
 
 
 def rank_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
