@@ -7,11 +7,15 @@ the tasks are merged in two levels.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.checkpoints import checkpointed
+
 #: Bytes of query vectors sent to the tasks at once; more queries take more passes over the vectors.
 TILE_BYTES = 32 << 20
 #: Scores held at once while a tile is multiplied.
@@ -73,18 +77,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     count, longest = found.agg(F.count("*"), F.max(F.size("vector"))).first()
     tiles = max(1, -(-count * 8 * (longest or 1) // TILE_BYTES))
     parts = [_against_tile(rows, found.where(F.pmod(F.xxhash64("id"), F.lit(tiles)) == tile), k) for tile in range(tiles)]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    """The k best of the tasks' lists for each query, merged in two levels."""
     best_first = [F.desc("score"), F.asc("vec_id")]
     group = Window.partitionBy("query_id", "task_group").orderBy(*best_first)
     whole = Window.partitionBy("query_id").orderBy(*best_first)
-    return (merged.withColumn("place", F.row_number().over(group)).where(F.col("place") <= k)
+    return (lists.withColumn("task_group", F.spark_partition_id() % MERGE_GROUPS)
+            .withColumn("place", F.row_number().over(group)).where(F.col("place") <= k)
             .withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
 def _against_tile(rows: DataFrame, tile: DataFrame, k: int) -> DataFrame:
+    """Results of one tile of queries, written before the next tile is sent, so that only one is held at a time."""
     queries: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in tile.toArrow().combine_chunks().to_batches():
         queries = _matrices(batch)
@@ -114,5 +122,6 @@ def _against_tile(rows: DataFrame, tile: DataFrame, k: int) -> DataFrame:
                 "query_id": np.broadcast_to(sent.value[dim][0][:, None], scores.shape)[real],
                 "vec_id": ids[real], "score": scores[real]})
 
-    return (rows.mapInArrow(search, "query_id long, vec_id long, score long")
-            .withColumn("task_group", F.spark_partition_id() % MERGE_GROUPS))
+    found = _merged(rows.mapInArrow(search, "query_id long, vec_id long, score long"), k).transform(checkpointed)
+    sent.destroy()
+    return found
