@@ -226,7 +226,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "score", "overlap"])
 
-        found.append(texts.mapInArrow(search, "doc_id long, item_id long, score double, overlap double"))
+        # Written before the next index is made, so that only one is held at a time.
+        found.append(texts.mapInArrow(search, "doc_id long, item_id long, score double, overlap double").transform(checkpointed))
+        index.destroy()
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
