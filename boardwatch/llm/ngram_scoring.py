@@ -20,6 +20,8 @@ from boardwatch.llm.texts import map_texts
 
 #: Longest n-grams counted.
 ORDER = 3
+#: Texts are held in groups of about this many bytes, however many there are.
+GROUP_BYTES = 8 << 20
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 
@@ -88,7 +90,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     no words, log_score 0 and a null mean. Each repeated row counts as a document
     of its own. Other columns play no part.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // GROUP_BYTES))
     texts = (map_texts(docs, lambda: _pack_texts, "doc_id bigint, n_bytes bigint, packed binary")
              .withColumn("block", F.pmod(F.xxhash64("doc_id", "n_bytes"), F.lit(parts)).cast("int")))
 
