@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.functions.columns import band_or_level
+from boardwatch.operators.models import lifetime_exp
 
 CHAR = ["world_name", "character_name"]
 
@@ -113,6 +114,63 @@ def class_gain_forecast(gains: DataFrame, horizon: int = 7, memory: float = 0.9)
         "date", "class", _mean(F.col("total"), F.col("n")).alias("actual_avg"), "predicted_avg")
 
 
+def gap_filled_daily_gain(snapshot: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """One row per character and calendar date after its first: days without data share the gain across their gap evenly.
+
+    ``observed`` tells the days on record from those filled in.  Each row carries
+    the class held at the end of its gap.
+    """
+    totals = lifetime_exp(snapshot, lifetime, "character_level", "character_exp", "total").where("total IS NOT NULL")
+    w = Window.partitionBy(*CHAR).orderBy("date")
+    steps = totals.select(*CHAR, "class", "date", "total", F.lag("date").over(w).alias("from_date"), F.lag("total").over(w).alias("from_total"))
+    steps = steps.where("from_date IS NOT NULL").withColumn("gap_days", F.datediff("date", "from_date"))
+    gain = (F.col("total") - F.col("from_total")).cast("double") / F.col("gap_days")
+    days = steps.withColumn("gain", gain).withColumn("day", F.explode(F.sequence(F.lit(1), F.col("gap_days"))))
+    observed = F.col("day") == F.col("gap_days")
+    return days.select(
+        F.date_add("from_date", F.col("day")).alias("date"), *CHAR, "class", observed.alias("observed"), "gap_days", "gain",
+        F.when(observed, F.col("total").cast("double")).otherwise(F.col("from_total") + F.col("gain") * F.col("day")).alias("lifetime_exp"))
+
+
+def class_change_effect(trace: DataFrame, gains: DataFrame, days: int = 7) -> DataFrame:
+    """Mean daily gain in the ``days`` up to and after a class change, beside that of characters who kept the old class.
+
+    Traces and gains are shuffled once, by character.  What the keepers gained is
+    summed per class and day before it meets the changes.
+    """
+    known = trace.where("class IS NOT NULL AND class != ''").select(*CHAR, "date", "class", F.lit(None).cast("long").alias("gain"))
+    gained = gains.where("increase_exp IS NOT NULL").select(*CHAR, "date", F.lit(None).cast("string").alias("class"), F.col("increase_exp").alias("gain"))
+    character = Window.partitionBy(*CHAR)
+    near = character.orderBy(F.unix_date("date"))
+    rows = known.union(gained).select(
+        "*", F.min("class").over(character).alias("lowest"), F.max("class").over(character).alias("highest"),
+        F.avg("gain").over(near.rangeBetween(1 - days, 0)).alias("up_to"), F.avg("gain").over(near.rangeBetween(1, days)).alias("following"))
+
+    last = character.orderBy("date")
+    changes = rows.where("class IS NOT NULL").select(
+        F.lag("class").over(last).alias("from_class"), F.col("class").alias("to_class"), F.lag("date").over(last).alias("left_on"),
+        F.col("date").alias("joined_on"), F.lag("up_to").over(last).alias("before"), F.col("following").alias("after"))
+    changes = changes.where("from_class != to_class AND before IS NOT NULL AND after IS NOT NULL")
+    # Changes between the same two dates share the keepers they are compared with.
+    change = ["from_class", "left_on", "joined_on"]
+    changes = changes.groupBy(*change, "to_class").agg(F.count("*").alias("n"), F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+    keepers = rows.where("gain IS NOT NULL AND lowest = highest").groupBy(F.col("lowest").alias("from_class"), "date").agg(
+        F.count("*").alias("rows"), F.sum(F.col("gain").cast("decimal(38,0)")).alias("total"))
+    spans = F.concat(F.sequence(F.date_sub("left_on", days - 1), F.col("left_on")), F.sequence(F.date_add("joined_on", 1), F.date_add("joined_on", days)))
+    met = changes.select(*change).distinct().select("*", F.explode(spans).alias("date")).join(keepers, ["from_class", "date"])
+
+    def mean(side):
+        return _mean(F.sum(F.when(side, F.col("total"))), F.sum(F.when(side, F.col("rows"))))
+
+    kept = met.groupBy(*change).agg(mean(F.col("date") <= F.col("left_on")).alias("keeper_before"), mean(F.col("date") > F.col("joined_on")).alias("keeper_after"))
+    compared = changes.join(kept.where("keeper_before IS NOT NULL AND keeper_after IS NOT NULL"), change)
+    effect = F.col("after") - F.col("before") - F.col("n") * (F.col("keeper_after") - F.col("keeper_before"))
+    n = F.sum("n")
+    return compared.groupBy("from_class", "to_class").agg(
+        n.alias("changes"), (F.sum("before") / n).alias("before_avg"), (F.sum("after") / n).alias("after_avg"), (F.sum(effect) / n).alias("effect"))
+
+
 PERIOD_VALUES = ["class", "status", "character_guildname"]
 
 

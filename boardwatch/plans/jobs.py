@@ -24,6 +24,8 @@ from boardwatch.operators import periods as PD
 from boardwatch.operators import quality as Q
 from boardwatch.operators import snapshot as S
 from boardwatch.plans import archive as AR
+from boardwatch.plans import boards as BD
+from boardwatch.plans import corrections as CR
 from boardwatch.plans import publish as PB
 from boardwatch.plans import refresh as RF
 from boardwatch.plans import store
@@ -323,6 +325,16 @@ def class_gain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PD.class_gain_forecast(Inputs(spark, tables_dir).gains_plain)
 
 
+def gap_filled_daily_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return PD.gap_filled_daily_gain(i.snapshot, i.lifetime)
+
+
+def class_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return PD.class_change_effect(M.class_trace(i.snapshot), i.gains_plain)
+
+
 # Publishing and archives ----------------------------------------------------------
 
 
@@ -423,6 +435,19 @@ def period_class_distribution(spark: SparkSession, tables_dir: str, unit: str =
     return M.period_class_distribution(S.deduplicate(S.good_entries(AR.archive_entries(AR.read_archive(spark, path)))), unit)
 
 
+def complete_board_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the result tables of all boards that were collected in full, and tell the state of every board."""
+    i = Inputs(spark, tables_dir)
+    return BD.publish_complete_boards(
+        spark, Q.board_completeness(i.page_fetches, i.rank_pages), i.snapshot, i.pairs, i.curve, out_dir or _run_dir(spark, "boards"))
+
+
+def published_result_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the published result tables after late pages, and count what differs from each date's first publication."""
+    i = Inputs(spark, tables_dir)
+    return CR.correct_published(spark, S.good_entries(i.entries), i.snapshot, i.pairs, i.curve, out_dir or _run_dir(spark, "published"))
+
+
 def date_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
     """Rebuild all result tables for [start, end] (default: every snapshot date)."""
     i = Inputs(spark, tables_dir)

@@ -17,7 +17,8 @@ from tests.conftest import data_dir
 
 CORE = ["snapshot_ingest", "day_pairs", "exp_gain", "class_distribution", "class_gain_ranking",
         "level_up_forecast", "band_transitions", "duplicate_entries", "rank_consistency", "character_history",
-        "guild_retention", "level_stay_lengths", "patch_gain_comparison", "forecast_listing", "period_class_distribution"]
+        "guild_retention", "level_stay_lengths", "patch_gain_comparison", "forecast_listing", "period_class_distribution",
+        "gap_filled_daily_gain", "class_change_effect"]
 
 
 @pytest.mark.parametrize("name", available())
