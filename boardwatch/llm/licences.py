@@ -3,12 +3,13 @@
 The automaton holds every run of words of all templates: whole licence texts and
 the notices that refer to them. Streaming a text
 through it gives, at each word, the longest run of template words that ends
-there. Long runs of one template that follow each other are chained into one
-covered span. Short phrases that name a licence are matched as they stand.
+there. Long runs of one template that follow each other in the text and in the
+template are chained into one covered span. Short phrases that name a licence are matched as they stand.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import lru_cache
 from importlib.resources import files
 from itertools import repeat
@@ -52,7 +53,7 @@ LICENCE_TEXTS = {
 #: Matched runs of at least this many words count as covered; a span needs SPAN_WORDS covered ones.
 #: Whole licence texts hold everyday phrases as well, so a span of theirs also needs one run of SPAN_WORDS.
 RUN_WORDS, SPAN_WORDS = 4, 8
-#: Runs of one template at most this many words apart belong to one span.
+#: Runs of one template at most this many words apart belong to one span, if they stand in the template's order.
 GAP_WORDS = 4
 
 #: Every byte that is no ASCII letter, digit or part of a longer character becomes a space; letters become small.
@@ -68,6 +69,15 @@ class Span(NamedTuple):
     covered: int
 
 
+class Run(NamedTuple):
+    """Words start to end (exclusive) of a text that stand in a template, and where they end there, ascending."""
+
+    start: int
+    end: int
+    places: list[int]
+    sure: bool
+
+
 class LicenceScanner:
     """A generalised suffix automaton of phrases, notices and whole licence texts."""
 
@@ -79,7 +89,7 @@ class LicenceScanner:
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.owners: list[set[int]] = [set()]
+        self.places: list[dict[int, list[int]]] = [{}]  # of each state's words: templates, and where they end in them
         self.phrase_at: dict[tuple[int, ...], str] = {}
         sequences = []
         for text, _ in texts:
@@ -92,10 +102,10 @@ class LicenceScanner:
                 self.phrase_at[tuple(words)] = self.labels[k]
         for k, words in enumerate(sequences):
             state = 0
-            for word in words:
+            for at, word in enumerate(words):
                 state = up = self.next[state][word]
-                while up > 0 and k not in self.owners[up]:
-                    self.owners[up].add(k)
+                while self.length[up] >= RUN_WORDS:
+                    self.places[up].setdefault(k, []).append(at)
                     up = self.link[up]
         size = len(self.numbers) + 1
         self.pairs = np.zeros((size, size), bool)
@@ -107,7 +117,7 @@ class LicenceScanner:
         self.next.append(moves)
         self.length.append(length)
         self.link.append(link)
-        self.owners.append(set())
+        self.places.append({})
         return len(self.next) - 1
 
     def _split(self, p: int, word: int, q: int) -> int:
@@ -151,13 +161,13 @@ class LicenceScanner:
         # A run of two or more words has only neighbours that some template has.
         near = np.flatnonzero(self.pairs[numbers[:-1], numbers[1:]])
         places: list[tuple[int, int, str]] = []
-        runs: dict[str, list[tuple[int, int, bool]]] = {}
+        runs: dict[int, list[Run]] = {}
         if len(near):
             for part in np.split(near, np.flatnonzero(np.diff(near) > 1) + 1):
                 self._stream(int(part[0]), numbers[part[0]:part[-1] + 2].tolist(), places, runs)
-        return len(words), sorted(places), outermost([s for k, v in runs.items() for s in chain(k, v)])
+        return len(words), sorted(places), outermost({k: chain(self.labels[k], v) for k, v in runs.items()})
 
-    def _stream(self, offset: int, words: list[int], places: list, runs: dict) -> None:
+    def _stream(self, offset: int, words: list[int], places: list, runs: dict[int, list[Run]]) -> None:
         found = self.statistics(words)
         for at, (state, length) in enumerate(found):
             for n in self.phrase_lengths:
@@ -165,37 +175,46 @@ class LicenceScanner:
                     places.append((offset + at + 1 - n, offset + at + 1, label))
             ends = at + 1 == len(found) or found[at + 1][1] != length + 1
             if ends and length >= RUN_WORDS:
-                sure = {self.labels[k] for k in self.owners[state] if k < self.n_short or length >= SPAN_WORDS}
-                for label in {self.labels[k] for k in self.owners[state]}:
-                    runs.setdefault(label, []).append((offset + at + 1 - length, offset + at + 1, label in sure))
+                for k, ends_at in self.places[state].items():
+                    sure = k < self.n_short or length >= SPAN_WORDS
+                    runs.setdefault(k, []).append(Run(offset + at + 1 - length, offset + at + 1, ends_at, sure))
 
 
-def chain(label: str, runs: list[tuple[int, int, bool]]) -> list[Span]:
-    """Join runs (start, end, sure) that overlap or nearly touch; keep the joined spans with enough covered words and a sure run."""
+def chain(label: str, runs: list[Run]) -> list[Span]:
+    """Join runs of one template that overlap or nearly touch and go on in it; keep the joined spans with enough covered words and a sure run.
+
+    Of several places in the template a run takes the first one after the run
+    before it, which leaves most room for those that follow.
+    """
     spans: list[Span] = []
     sure_spans: list[bool] = []
-    for start, end, sure in sorted(runs):
-        if spans and start - spans[-1].end <= GAP_WORDS:
+    reached = -1
+    for start, end, places, sure in sorted(runs):
+        following = bisect_right(places, reached)
+        if spans and start - spans[-1].end <= GAP_WORDS and following < len(places):
             last = spans[-1]
             spans[-1] = Span(label, last.start, max(last.end, end), last.covered + max(0, end - max(start, last.end)))
             sure_spans[-1] |= sure
+            reached = places[following]
         else:
             spans.append(Span(label, start, end, end - start))
             sure_spans.append(sure)
+            reached = places[0]
     return [s for s, sure in zip(spans, sure_spans) if sure and s.covered >= SPAN_WORDS]
 
 
-def outermost(spans: list[Span]) -> list[Span]:
-    """Spans by start and label, without those inside a span of another licence that covers more words.
+def outermost(spans: dict[int, list[Span]]) -> list[Span]:
+    """The spans of all templates by start and label, without those inside a span that covers more words.
 
-    Licences share passages; the one with most of the wording around them is meant.
+    Licences share passages, as do versions of one licence; the template with
+    most of the wording around them is meant.
     """
     kept: list[Span] = []
-    last: dict[str, Span] = {}  # of each licence; its spans don't overlap
-    for span in sorted(spans, key=lambda s: (s.start, -s.end, -s.covered)):
-        if not any(span.end <= o.end and o.covered > span.covered for o in last.values()):
+    last: dict[int, Span] = {}  # of each template
+    for span, k in sorted(((s, k) for k, own in spans.items() for s in own), key=lambda x: (x[0].start, -x[0].end, -x[0].covered, x[1])):
+        if not any(span.end <= o.end and (o.covered > span.covered or o.covered == span.covered and o.label == span.label) for o in last.values()):
             kept.append(span)
-        last[span.label] = span
+        last[k] = span
     return sorted(kept, key=lambda s: (s.start, s.label))
 
 
