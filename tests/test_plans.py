@@ -24,6 +24,7 @@ QUERIES = [
     "class_rank_changes", "activity_streaks", "idle_spells", "rolling_pace_forecast", "tallahart_eta",
     "retention_cohorts", "forecast_backtest", "latest_character_state", "approx_distinct_characters",
     "approx_gain_quantiles", "approx_class_heavy_hitters", "rename_candidates", "level_up_rate",
+    "gap_filled_daily_gain", "class_change_effect",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"]
