@@ -45,3 +45,12 @@ def test_plan_has_no_forbidden_operator(spark, name):
 def test_curve_is_broadcast(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "LocalTableScan" in plan
+
+
+def test_copies_of_a_key_are_shuffled_once_and_not_merged_before(spark):
+    """Merging nearly unique keys before the shuffle sorts whole input files."""
+    from boardwatch.operators.snapshot import deduplicate, good_entries
+    from boardwatch.plans.inputs import Inputs
+
+    above, exchange, below = _plan(deduplicate(good_entries(Inputs(spark, data_dir("sf0.001")).entries))).partition("Exchange ")
+    assert "Aggregate" in above and exchange and "Aggregate" not in below and "Exchange " not in below
