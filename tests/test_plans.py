@@ -54,3 +54,7 @@ def test_copies_of_a_key_are_shuffled_once_and_not_merged_before(spark):
 
     above, exchange, below = _plan(deduplicate(good_entries(Inputs(spark, data_dir("sf0.001")).entries))).partition("Exchange ")
     assert "Aggregate" in above and exchange and "Aggregate" not in below and "Exchange " not in below
+
+
+def test_listed_copies_are_counted_after_one_shuffle(spark):
+    assert _plan(jobs.duplicate_entries(spark, data_dir("sf0.001"))).count("Exchange ") == 1
