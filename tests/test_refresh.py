@@ -50,6 +50,19 @@ def test_each_arrival_day_gives_the_snapshot_of_all_before_it(spark, scratch_dir
     assert report == {(1, "2024-08-31"): (1, 0, 1), (1, "2024-09-01"): (2, 0, 2), (2, "2024-09-02"): (1, 0, 1), (4, "2024-09-01"): (1, 1, 3)}
 
 
+def test_days_applied_together_equal_days_applied_one_by_one(spark, scratch_dir):
+    pages, files = spark.createDataFrame(batches(), RANK_PAGES), spark.createDataFrame([], SNAPSHOT_FILES)
+    days, reports = RF.arrival_days(pages, files), []
+    for name, runs in (("together", [days]), ("rest", [days[:1], days[1:]]), ("single", [[day] for day in days])):
+        store = os.path.join(scratch_dir, name)
+        for run in runs:
+            RF.apply_arrivals(spark, store, pages, files, *run)
+        reports.append((sorted(RF.changes(spark, store, days).collect()), sorted(RF.stored_snapshot(spark, store).collect())))
+        # One folder for each run, not for each day.
+        assert len([f for f in os.listdir(store) if f.startswith("run=")]) == len(runs)
+    assert reports[0] == reports[1] == reports[2] and reports[0][0]
+
+
 def test_refresh_of_landed_tables_ends_at_their_snapshot(spark, scratch_dir):
     i, store = Inputs(spark, data_dir("sf0.001")), os.path.join(scratch_dir, "store")
     pages = i.rank_pages.where(F.col("fetched_at") >= F.lit(dt.datetime(2024, 9, 4, tzinfo=UTC)))
