@@ -92,7 +92,9 @@ def test_corrections_write_only_what_late_pages_changed(spark, scratch_dir):
         assert report["class_trace", 1] == (0, 0, 0, 3) and report["class_trace", 2] == (1, 1, 0, 1)
         assert report["exp_gain", 2][0] == 1 and sum(report["exp_gain", 2]) == 3
         assert versions()["class_trace"] == versions()["exp_gain"] == 2
+    # How each corrected row differs from the first publication is kept beside it, so no report compares all rows again.
     path = os.path.join(out, "class_trace")
+    assert {r.outcome for r in CR._latest(spark, path, CR._versions(spark, path)[1:], CR.TABLE_KEYS["class_trace"]).collect()} == {"added", "changed"}
     assert spark.read.option("basePath", path).parquet(os.path.join(path, sorted(os.listdir(path))[1])).count() == 2
 
 
