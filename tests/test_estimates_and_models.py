@@ -121,3 +121,13 @@ def test_churn_is_scored_in_a_session_that_observed_a_write(spark):
     assert observed.get == {"rows": 3}
     rows = jobs.churn_prediction(spark, data_dir("sf0.001")).collect()
     assert rows and all(0 <= r.probability <= 1 for r in rows)
+
+
+def test_next_higher_level_takes_one_shuffle(spark):
+    from boardwatch.operators.histories import next_higher_level_date
+
+    # Made-up history: a rise, a drop by one level, and a rise back.
+    rows = [("w", "a", dt.date(2024, 9, day), level) for day, level in ((1, 280), (2, 281), (3, 280), (4, 280), (6, 281), (7, 282))]
+    found = next_higher_level_date(spark.createDataFrame(rows, "world_name string, character_name string, date date, character_level long"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {r.date.day: r.next_higher_date and r.next_higher_date.day for r in found.collect()} == {1: 2, 2: 7, 3: 6, 4: 6, 6: 7, 7: None}
