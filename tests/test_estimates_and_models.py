@@ -131,3 +131,8 @@ def test_next_higher_level_takes_one_shuffle(spark):
     found = next_higher_level_date(spark.createDataFrame(rows, "world_name string, character_name string, date date, character_level long"))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert {r.date.day: r.next_higher_date and r.next_higher_date.day for r in found.collect()} == {1: 2, 2: 7, 3: 6, 4: 6, 6: 7, 7: None}
+
+
+def test_churn_history_and_label_share_a_shuffle(spark):
+    rows = LR.history_features(Inputs(spark, data_dir("sf0.001")).gains_plain, LR.churn_label().alias("label"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
