@@ -23,6 +23,9 @@ FILE_WORLD = r"^ranking_(?:\d{4}-\d{2}-\d{2}_)+(.+)_\d+\.json$"
 # Keeps the microseconds, which decide between copies.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Pages in one archive file, at most.
+PAGES_PER_FILE = 5000
+
 ARCHIVE = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -73,7 +76,9 @@ def page_index(pages: DataFrame) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write pages as JSON lines (UTF-8, text unescaped), optionally one folder per unit.
+    """Write pages as gzipped JSON lines (UTF-8, text unescaped), optionally one folder per unit.
+
+    A compressed file is read by one task, so each holds a bounded number of pages.
 
     By default an existing archive at ``path`` is an error rather than replaced.
     """
@@ -81,7 +86,7 @@ def write_archive(pages: DataFrame, path: str, partition_by: list[str] | None =
         writer = pages.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     else:
         writer = pages.write
-    writer.mode(mode).option("timestampFormat", TIME_FORMAT).json(path)
+    writer.mode(mode).option("timestampFormat", TIME_FORMAT).option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).json(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

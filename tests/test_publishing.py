@@ -119,3 +119,13 @@ def test_range_ingest_equals_full_ingest(spark, scratch_dir):
     write_snapshot(build_snapshot_range(i.rank_pages, i.snapshot_files, "2024-09-01", "2024-09-01"), path)
     assert read_snapshot(spark, path).count() == full.count()
     assert read_snapshot(spark, path, "2024-09-01", "2024-09-01").count() == full.where("date = date'2024-09-01'").count()
+
+
+def test_merged_archive_is_compressed_in_bounded_files(spark, scratch_dir, monkeypatch):
+    from boardwatch.plans import archive
+
+    monkeypatch.setattr(archive, "PAGES_PER_FILE", 100)
+    path = os.path.join(scratch_dir, "pages")
+    pages = jobs.snapshot_merge(spark, data_dir("sf0.001"), path)
+    files = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert all(name.endswith(".json.gz") for name in files) and len(files) >= pages.count() / 100
