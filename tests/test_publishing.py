@@ -129,3 +129,10 @@ def test_merged_archive_is_compressed_in_bounded_files(spark, scratch_dir, monke
     pages = jobs.snapshot_merge(spark, data_dir("sf0.001"), path)
     files = [name for name in os.listdir(path) if name.startswith("part-")]
     assert all(name.endswith(".json.gz") for name in files) and len(files) >= pages.count() / 100
+
+
+def test_each_period_and_world_is_compressed(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "weeks")
+    jobs.period_merge(spark, data_dir("sf0.001"), out_dir=path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
