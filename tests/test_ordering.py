@@ -94,3 +94,9 @@ def test_previous_value_across_blocks_matches_lag(spark, block):
     want = df.withColumn("prev_s", F.lag("s").over(Window.partitionBy("g").orderBy("v")))
     want = sorted(want.select("g", "v", "prev_s").collect(), key=lambda r: (r.g or "", r.v))
     assert got == want
+
+
+def test_rank_meets_no_table_of_values(spark):
+    """Gains are mostly distinct, so a table of values is as long as the rows."""
+    df = spark.createDataFrame(_rows(4), "id int, g string, v long")
+    assert "Join" not in rank_desc(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
