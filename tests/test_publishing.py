@@ -12,10 +12,11 @@ import pytest
 
 from boardwatch.operators.snapshot import build_snapshot, deduplicate, good_entries
 from boardwatch.plans import archive as AR
-from boardwatch.plans import cli
+from boardwatch.plans import cli, jobs
 from boardwatch.plans import publish as PB
 from boardwatch.sinks import jdbc
 from tests import fixtures as fx
+from tests.conftest import data_dir
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -122,9 +123,7 @@ def test_range_ingest_equals_full_ingest(spark, scratch_dir):
 
 
 def test_merged_archive_is_compressed_in_bounded_files(spark, scratch_dir, monkeypatch):
-    from boardwatch.plans import archive
-
-    monkeypatch.setattr(archive, "PAGES_PER_FILE", 100)
+    monkeypatch.setattr(AR, "PAGES_PER_FILE", 100)
     path = os.path.join(scratch_dir, "pages")
     pages = jobs.snapshot_merge(spark, data_dir("sf0.001"), path)
     files = [name for name in os.listdir(path) if name.startswith("part-")]
@@ -136,3 +135,9 @@ def test_each_period_and_world_is_compressed(spark, scratch_dir):
     jobs.period_merge(spark, data_dir("sf0.001"), out_dir=path)
     files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
     assert files and all(name.endswith(".json.gz") for name in files)
+
+
+def test_periods_are_ranked_from_a_compressed_archive(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "pages")
+    assert not jobs.period_class_distribution(spark, data_dir("sf0.001"), out_dir=path).isEmpty()
+    assert all(name.endswith(".json.gz") for name in os.listdir(path) if name.startswith("part-"))
