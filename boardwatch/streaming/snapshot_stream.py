@@ -66,7 +66,11 @@ STATE = T.StructType(
 
 
 def read_page_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed pages as a stream of Parquet files, oldest files first."""
+    """Landed pages as a stream of Parquet files, oldest files first.
+
+    Each batch works out the derived tables of its dates anew, so a batch should
+    take all files that land together.
+    """
     return (
         spark.readStream.schema(schemas.RANK_PAGES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -130,12 +134,20 @@ class SnapshotStream:
 
     # -- derived tables --------------------------------------------------------
     def _write_derived(self, dates: list[dt.date], own: str) -> None:
-        counts = self.snapshot(dates).groupBy("date", "world_name", "class").agg(F.count(F.lit(1)).alias("characters"))
-        _write(counts, os.path.join(self.counts_path, own))
         day = dt.timedelta(days=1)
         touched = sorted({*dates, *(d + day for d in dates)})
-        # Alerts of day D need D - 1 as well.
-        pairs = day_pairs(self.snapshot(sorted({*touched, *(d - day for d in touched)}))).where(_on(touched))
+        # Alerts of day D need D - 1 as well.  Both tables come from one merge of the copies.
+        near = self.snapshot(sorted({*touched, *(d - day for d in touched)})).select(
+            "date", "world_name", "character_name", "class", "character_level", "character_exp").persist()
+        try:
+            self._write_tables(near, dates, touched, own)
+        finally:
+            near.unpersist()
+
+    def _write_tables(self, near: DataFrame, dates: list[dt.date], touched: list[dt.date], own: str) -> None:
+        counts = near.where(_on(dates)).groupBy("date", "world_name", "class").agg(F.count(F.lit(1)).alias("characters"))
+        _write(counts, os.path.join(self.counts_path, own))
+        pairs = day_pairs(near).where(_on(touched))
         label = band_entry_crossing("prev_level", "character_level", self.settings)
         alerts = pairs.select(
             "date", "world_name", "character_name", label.alias("status_change"), "prev_level", "character_level"
