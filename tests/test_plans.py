@@ -58,3 +58,20 @@ def test_copies_of_a_key_are_shuffled_once_and_not_merged_before(spark):
 
 def test_listed_copies_are_counted_after_one_shuffle(spark):
     assert _plan(jobs.duplicate_entries(spark, data_dir("sf0.001"))).count("Exchange ") == 1
+
+
+def test_rows_are_shuffled_once_for_their_positions(spark):
+    """The listing's rows stay where they were sorted; only the row counts of groups are shuffled or sent around."""
+    from pyspark.sql import functions as F
+
+    from boardwatch.operators.ordering import positions
+
+    rows = spark.range(2000).select((F.col("id") % 3).alias("g"), F.hash("id").alias("v"), "id")
+    numbered = positions(rows, ["g"], [F.desc("v"), F.asc("id")])
+    assert "hashpartitioning(g" in _plan(numbered) and _plan(numbered).count("Window ") == 1  # of the counts
+    assert "SortMergeJoin" not in _plan(numbered) and "row_number" not in _plan(numbered)
+    got = {r["id"]: r["position"] for r in numbered.collect()}
+    by_group = {}
+    for r in sorted(rows.collect(), key=lambda r: (r["g"], -r["v"], r["id"])):
+        by_group.setdefault(r["g"], []).append(r["id"])
+    assert got == {i: n for ids in by_group.values() for n, i in enumerate(ids, 1)}
