@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.checkpoints import checkpointed
 from boardwatch.config import DEFAULT_SETTINGS, Settings
 from boardwatch.functions.columns import band_or_level
 from boardwatch.operators.models import lifetime_exp
@@ -146,17 +147,21 @@ def class_change_effect(trace: DataFrame, gains: DataFrame, days: int = 7) -> Da
         "*", F.min("class").over(character).alias("lowest"), F.max("class").over(character).alias("highest"),
         F.avg("gain").over(near.rangeBetween(1 - days, 0)).alias("up_to"), F.avg("gain").over(near.rangeBetween(1, days)).alias("following"))
 
-    last = character.orderBy("date")
-    changes = rows.where("class IS NOT NULL").select(
-        F.lag("class").over(last).alias("from_class"), F.col("class").alias("to_class"), F.lag("date").over(last).alias("left_on"),
-        F.col("date").alias("joined_on"), F.lag("up_to").over(last).alias("before"), F.col("following").alias("after"))
-    changes = changes.where("from_class != to_class AND before IS NOT NULL AND after IS NOT NULL")
+    # A row is either a trace row, which may end a change, or a gain, which counts for a keeper: both are summed in one pass.
+    traced = F.col("class").isNotNull()
+    last = Window.partitionBy(*CHAR, traced).orderBy("date")
+    steps = rows.select(
+        F.when(traced, F.lag("class").over(last)).otherwise(F.col("lowest")).alias("from_class"), F.col("class").alias("to_class"),
+        F.when(traced, F.lag("date").over(last)).alias("left_on"), F.col("date").alias("joined_on"),
+        F.lag("up_to").over(last).alias("before"), F.col("following").alias("after"), "gain", (F.col("lowest") == F.col("highest")).alias("keeps"))
+    steps = steps.where("CASE WHEN to_class IS NULL THEN keeps ELSE from_class != to_class AND before IS NOT NULL AND after IS NOT NULL END")
     # Changes between the same two dates share the keepers they are compared with.
     change = ["from_class", "left_on", "joined_on"]
-    changes = changes.groupBy(*change, "to_class").agg(F.count("*").alias("n"), F.sum("before").alias("before"), F.sum("after").alias("after"))
-
-    keepers = rows.where("gain IS NOT NULL AND lowest = highest").groupBy(F.col("lowest").alias("from_class"), "date").agg(
-        F.count("*").alias("rows"), F.sum(F.col("gain").cast("decimal(38,0)")).alias("total"))
+    summed = checkpointed(steps.groupBy(*change, "to_class").agg(
+        F.count("*").alias("n"), F.sum(F.when(F.col("to_class").isNotNull(), F.col("before"))).alias("before"),
+        F.sum(F.when(F.col("to_class").isNotNull(), F.col("after"))).alias("after"), F.sum(F.col("gain").cast("decimal(38,0)")).alias("total")))
+    changes = summed.where("to_class IS NOT NULL").drop("total")
+    keepers = summed.where("to_class IS NULL").select("from_class", F.col("joined_on").alias("date"), F.col("n").alias("rows"), "total")
     spans = F.concat(F.sequence(F.date_sub("left_on", days - 1), F.col("left_on")), F.sequence(F.date_add("joined_on", 1), F.date_add("joined_on", days)))
     met = changes.select(*change).distinct().select("*", F.explode(spans).alias("date")).join(keepers, ["from_class", "date"])
 

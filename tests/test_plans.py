@@ -75,3 +75,9 @@ def test_rows_are_shuffled_once_for_their_positions(spark):
     for r in sorted(rows.collect(), key=lambda r: (r["g"], -r["v"], r["id"])):
         by_group.setdefault(r["g"], []).append(r["id"])
     assert got == {i: n for ids in by_group.values() for n, i in enumerate(ids, 1)}
+
+
+def test_class_changes_and_keepers_are_summed_in_one_pass(spark):
+    """Traces and gains of a character are shuffled and sorted once: what is read twice afterwards are the sums."""
+    plan = _plan(jobs.class_change_effect(spark, data_dir("sf0.001")))
+    assert "Union" not in plan and "character_name" not in plan
