@@ -81,3 +81,8 @@ def test_class_changes_and_keepers_are_summed_in_one_pass(spark):
     """Traces and gains of a character are shuffled and sorted once: what is read twice afterwards are the sums."""
     plan = _plan(jobs.class_change_effect(spark, data_dir("sf0.001")))
     assert "Union" not in plan and "character_name" not in plan
+
+
+def test_stored_snapshot_and_day_pairs_are_written_with_zstd(spark):
+    for name in ("class_trace", "day_pairs"):
+        assert all(".zstd" in path for path in getattr(jobs, name)(spark, data_dir("sf0.001")).inputFiles()), name
