@@ -79,8 +79,8 @@ def read_page_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
 
 def _write(df: DataFrame, path: str) -> None:
-    """Write a batch's own folder, one sub-folder per date; large dates are split over several tasks."""
-    df.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    """Write a batch's own folder, one sub-folder per date, from where the rows are: they are not shuffled for it."""
+    df.write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def _on(dates: list[dt.date]) -> Column:

@@ -86,3 +86,10 @@ def test_class_changes_and_keepers_are_summed_in_one_pass(spark):
 def test_stored_snapshot_and_day_pairs_are_written_with_zstd(spark):
     for name in ("class_trace", "day_pairs"):
         assert all(".zstd" in path for path in getattr(jobs, name)(spark, data_dir("sf0.001")).inputFiles()), name
+
+
+def test_day_pairs_follow_the_copies_without_a_shuffle_of_their_own(spark):
+    from boardwatch.operators.pairs import day_pairs
+    from boardwatch.plans.inputs import Inputs
+
+    assert _plan(day_pairs(Inputs(spark, data_dir("sf0.001")).built_snapshot)).count("Exchange ") == 1
