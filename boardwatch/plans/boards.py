@@ -58,7 +58,7 @@ def publish_complete_boards(spark: SparkSession, boards: DataFrame, snapshot: Da
         for name, rows in models.items():
             path = os.path.join(out_dir, name, run)
             mine = due.where(F.col("table_name") == name).select("date", "world_name")
-            rows.join(mine, ["date", "world_name"], "left_semi").select(rows.columns).write.partitionBy("date").parquet(path)
+            rows.join(mine, ["date", "world_name"], "left_semi").select(rows.columns).write.partitionBy("date").option("compression", "zstd").parquet(path)
             stored = spark.read.schema(rows.schema).parquet(path)
             written.append(stored.groupBy(F.lit(name).alias("table_name"), "date", "world_name").agg(F.count("*").alias("rows")))
         counts = written[0]

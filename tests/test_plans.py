@@ -93,3 +93,8 @@ def test_day_pairs_follow_the_copies_without_a_shuffle_of_their_own(spark):
     from boardwatch.plans.inputs import Inputs
 
     assert _plan(day_pairs(Inputs(spark, data_dir("sf0.001")).built_snapshot)).count("Exchange ") == 1
+
+
+def test_day_pairs_are_read_from_the_stored_snapshot(spark):
+    plan = _plan(jobs.day_pairs(spark, data_dir("sf0.001")))
+    assert "Exchange " not in plan and "Window" not in plan
