@@ -98,3 +98,12 @@ def test_day_pairs_follow_the_copies_without_a_shuffle_of_their_own(spark):
 def test_day_pairs_are_read_from_the_stored_snapshot(spark):
     plan = _plan(jobs.day_pairs(spark, data_dir("sf0.001")))
     assert "Exchange " not in plan and "Window" not in plan
+
+
+def test_stored_tables_are_read_again_rather_than_kept(spark):
+    from boardwatch.plans.inputs import Inputs
+    from boardwatch.plans.publish import build_models
+
+    i, kept = Inputs(spark, data_dir("sf0.001")), []
+    build_models(i.snapshot, i.curve, "2024-08-20", "2024-08-21", keep=kept, pairs=i.pairs)
+    assert kept == []
