@@ -35,14 +35,24 @@ def guild_retention(memberships: DataFrame, snapshot: DataFrame, max_offset: int
         return F.exists("stays", lambda s: (s["joined"] <= day) & (s["left"].isNull() | (s["left"] > day)))
 
     members = stays.join(boards, CHAR).select("*", F.explode("dates").alias("date")).where(in_guild(F.col("date")))
-    later = members.select("*", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("day_offset"))
-    later = later.withColumn("later", F.date_add("date", F.col("day_offset")))
-    board, guild = F.array_contains("dates", F.col("later")), F.coalesce(in_guild(F.col("later")), F.lit(False))
-    counted = later.groupBy("date", "world_name", "guild_name", "day_offset", "later").agg(
-        F.count("*").alias("members"), F.count_if(board & guild).alias("stayed"), F.count_if(board & ~guild).alias("left_guild"),
-        F.count_if(~board & guild).alias("left_board"), F.count_if(~board & ~guild).alias("left_both"))
+    # All days ahead are counted side by side: one group and one row for each of a guild's dates, not ``max_offset``.
+    offsets = range(1, max_offset + 1)
+
+    def state(k: int):
+        """2 for a place on the board ``k`` days later, plus 1 for one in the guild."""
+        day = F.date_add("date", k)
+        return F.array_contains("dates", day).cast("int") * 2 + F.coalesce(in_guild(day), F.lit(False)).cast("int")
+
+    states = members.select("date", "world_name", "guild_name", *[state(k).alias(f"state_{k}") for k in offsets])
+    names = {"stayed": 3, "left_guild": 2, "left_board": 1, "left_both": 0}
+    counts = states.groupBy("date", "world_name", "guild_name").agg(
+        F.count("*").alias("members"), *[F.count_if(F.col(f"state_{k}") == v).alias(f"{name}_{k}") for k in offsets for name, v in names.items()])
+    days = F.array(*[F.struct(F.lit(k).alias("day_offset"), *[F.col(f"{name}_{k}").alias(name) for name in names]) for k in offsets])
+    counted = counts.select("date", "world_name", "guild_name", "members", F.explode(days).alias("ahead")).select(
+        "date", "world_name", "guild_name", "ahead.day_offset", "members", *[f"ahead.{name}" for name in names])
     seen = snapshot.select(F.col("world_name").alias("in_world"), F.col("date").alias("on_date")).distinct()
-    return counted.join(seen, (F.col("world_name") == F.col("in_world")) & (F.col("later") == F.col("on_date")), "left_semi").drop("later")
+    later = F.date_add("date", F.col("day_offset"))
+    return counted.join(seen, (F.col("world_name") == F.col("in_world")) & (later == F.col("on_date")), "left_semi")
 
 
 def level_stay_lengths(events: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -107,3 +107,8 @@ def test_stored_tables_are_read_again_rather_than_kept(spark):
     i, kept = Inputs(spark, data_dir("sf0.001")), []
     build_models(i.snapshot, i.curve, "2024-08-20", "2024-08-21", keep=kept, pairs=i.pairs)
     assert kept == []
+
+
+def test_guild_members_are_counted_before_the_days_ahead_are_listed(spark):
+    above, counted, _ = _plan(jobs.guild_retention(spark, data_dir("sf0.001"))).partition("HashAggregate(keys=[date")
+    assert counted and "Generate explode" in above
