@@ -112,3 +112,8 @@ def test_stored_tables_are_read_again_rather_than_kept(spark):
 def test_guild_members_are_counted_before_the_days_ahead_are_listed(spark):
     above, counted, _ = _plan(jobs.guild_retention(spark, data_dir("sf0.001"))).partition("HashAggregate(keys=[date")
     assert counted and "Generate explode" in above
+
+
+def test_forecasts_and_later_levels_meet_in_one_shuffle(spark):
+    plan = _plan(jobs.forecast_backtest(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(") == 1 and "SortMergeJoin" not in plan
