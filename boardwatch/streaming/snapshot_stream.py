@@ -5,36 +5,38 @@ pages included).  Each micro-batch writes only folders of its own, named by its
 batch id:
 
 1. the entries it sets aside (without a name, world or readable date);
-2. its preferred copy per (date, world_name, character_name), together with the
-   preference columns.  The snapshot is the preferred copy over all batches: the
-   same merge as in the batch ingest, so the result does not depend on how pages
-   are grouped into batches;
-3. the derived tables of the dates it touched (and the day after, whose day
-   pairs may now be complete): class counts per (date, world_name, class) and
-   band-entry alerts per character and day.  Readers take a date from the last
-   batch that wrote it.
+2. the preferred copies per (date, world_name, character_name) of every date it
+   touched, together with the preference columns: its own copies merged with
+   those stored before, as in the batch ingest, so the result does not depend on
+   how pages are grouped into batches.  The day after a touched date is written
+   again too, as each row carries the character's level of the day before;
+3. tables derived from these rows: class counts per (date, world_name, class)
+   and band-entry alerts per character and day.
+
+Readers take a date from the last batch that wrote it.  One shuffle by character
+serves all of a batch's tables, and reading the snapshot needs none.
 
 Nothing written before is changed, so a crash at any point loses nothing, and a
 replayed batch overwrites its own folders only.  Every ``compact_every`` batches
-the copies are merged into a new folder; batches up to it are no longer read and
+the copies are gathered in a new folder; batches up to it are no longer read and
 may be removed by the storage's own retention.  Batch ids come from the
 streaming checkpoint, so a folder of tables belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardwatch import schemas
 from boardwatch.config import DEFAULT_SETTINGS, Settings
-from boardwatch.functions.columns import band_entry_crossing
+from boardwatch.functions.columns import band_entry_crossing, effective_class
 from boardwatch.operators import snapshot as S
-from boardwatch.operators.pairs import day_pairs
+from boardwatch.operators.pairs import with_previous_day
 from boardwatch.plans import store
 from boardwatch.sources import pages as P
 
@@ -61,6 +63,7 @@ STATE = T.StructType(
                 + [schemas.ENTRY[name] for name in S.VALUE_FIELDS]
             ),
         ),
+        T.StructField("prev_level", T.LongType()),
     ]
 )
 
@@ -83,8 +86,11 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("date").parquet(path)
 
 
-def _on(dates: list[dt.date]) -> Column:
-    return F.col("date").isin([F.lit(d) for d in dates])
+def _with_previous_level(copies: DataFrame) -> DataFrame:
+    """Preferred copies with the character's level of the day before."""
+    level = "character_level"
+    found = with_previous_day(copies.withColumn(level, F.col("best").getField(level)), [level])
+    return found.withColumnRenamed(f"prev_{level}", "prev_level").select(*STATE.names)
 
 
 class SnapshotStream:
@@ -103,59 +109,69 @@ class SnapshotStream:
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
         own = f"batch={batch_id}"
         entries = P.page_entries(pages)
-        S.quarantined_entries(entries).select(
+        seen = Observation()
+        S.with_reason(entries).select(
             "source_date", "reason", "fetch_id", "entry_index", "date", "world_name", "character_name"
+        ).observe(seen, F.collect_set(F.when(F.col("reason").isNull(), F.col("date"))).alias("dates")).where(
+            F.col("reason").isNotNull()
         ).write.mode("overwrite").parquet(os.path.join(self.quarantine_path, own))
 
-        copies = os.path.join(self.copies_path, own)
-        _write(entries.transform(S.good_entries).transform(S.candidates).transform(S.preferred), copies)
-        dates = [r["date"] for r in self.spark.read.schema(STATE).parquet(copies).select("date").distinct().collect()]
-        if dates:
-            self._write_derived(dates, own)
+        if dates := seen.get["dates"]:
+            near = self.spark.range(1).select(F.explode(F.array(*map(F.lit, dates))).alias("date")).select(
+                *[F.date_add(F.col("date").cast("date"), n).cast("string") for n in (0, 1, -1)]).collect()
+            touched = {day for on, after, _ in near for day in (on, after)}
+            self._write_tables(entries, touched, touched | {before for _, _, before in near}, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            _write(self._best(before=batch_id), os.path.join(self.merged_path, f"upto={batch_id}"))
-
-    def _best(self, before: int | None = None) -> DataFrame:
-        """Preferred copies over all batches: the last finished merge (of a batch under ``before``) and what came after."""
-        merges = [int(name.removeprefix("upto=")) for name in store.finished_tables(self.spark, self.merged_path)]
-        last = max((m for m in merges if before is None or m < before), default=None)
-        if not store.path_exists(self.spark, self.copies_path):
-            return self.spark.createDataFrame([], STATE)
-        copies = self.spark.read.schema(STATE).parquet(self.copies_path)
-        if last is not None:
-            merged = self.spark.read.schema(STATE).parquet(os.path.join(self.merged_path, f"upto={last}"))
-            copies = copies.where(F.col("batch") > last).select(*STATE.names).unionByName(merged.select(*STATE.names))
-        return copies.transform(S.preferred)
-
-    def snapshot(self, dates: list[dt.date] | None = None) -> DataFrame:
-        """The snapshot over all batches (optionally only some dates)."""
-        best = self._best()
-        return S.snapshot_rows(best if dates is None else best.where(_on(dates)))
-
-    # -- derived tables --------------------------------------------------------
-    def _write_derived(self, dates: list[dt.date], own: str) -> None:
-        day = dt.timedelta(days=1)
-        touched = sorted({*dates, *(d + day for d in dates)})
-        # Alerts of day D need D - 1 as well.  Both tables come from one merge of the copies.
-        near = self.snapshot(sorted({*touched, *(d - day for d in touched)})).select(
-            "date", "world_name", "character_name", "class", "character_level", "character_exp").persist()
-        try:
-            self._write_tables(near, dates, touched, own)
-        finally:
-            near.unpersist()
-
-    def _write_tables(self, near: DataFrame, dates: list[dt.date], touched: list[dt.date], own: str) -> None:
-        counts = near.where(_on(dates)).groupBy("date", "world_name", "class").agg(F.count(F.lit(1)).alias("characters"))
+            _write(self._copies(self._copy_folders(batch_id, batch_id + 1)), os.path.join(self.merged_path, f"upto={batch_id}"))
+
+    def _write_tables(self, entries: DataFrame, touched: set[str], near: set[str], batch_id: int) -> None:
+        """The tables of the ``touched`` dates; ``near`` has the days before them as well."""
+        own = f"batch={batch_id}"
+        copies = entries.transform(S.good_entries).transform(S.candidates)
+        stored = {date: path for date, path in self._copy_folders(batch_id, batch_id).items() if date in near}
+        if stored:
+            copies = copies.unionByName(self._copies(stored).drop("prev_level"))
+        rows = copies.transform(S.preferred).transform(_with_previous_level)
+        path = os.path.join(self.copies_path, own)
+        _write(rows.where(F.col("date").cast("string").isin(*touched)), path)
+
+        written = self.spark.read.schema(STATE).parquet(path)
+        level = F.col("best").getField("character_level")
+        of_class = effective_class(*[F.col("best").getField(c) for c in ("class_name", "sub_class_name")])
+        counts = written.groupBy("date", "world_name", of_class.alias("class")).agg(F.count(F.lit(1)).alias("characters"))
         _write(counts, os.path.join(self.counts_path, own))
-        pairs = day_pairs(near).where(_on(touched))
-        label = band_entry_crossing("prev_level", "character_level", self.settings)
-        alerts = pairs.select(
-            "date", "world_name", "character_name", label.alias("status_change"), "prev_level", "character_level"
+        alerts = written.select(
+            "date", "world_name", "character_name", band_entry_crossing("prev_level", level, self.settings).alias("status_change"),
+            "prev_level", level.alias("character_level"),
         ).where(F.col("status_change") != self.settings.stay_label)
         # One marker row per touched date, so that an alert that no longer holds
         # disappears even when its date ends up with no alert at all.
-        markers = self.spark.createDataFrame([(d, None, None, None, None, None) for d in touched], ALERTS)
-        _write(alerts.unionByName(markers), os.path.join(self.alerts_path, own))
+        markers = self.spark.range(1).select(F.explode(F.array(*[F.lit(d).cast("date") for d in sorted(touched)])).alias("date"))
+        _write(alerts.unionByName(markers, allowMissingColumns=True).hint("rebalance", "date"), os.path.join(self.alerts_path, own))
+
+    def _copy_folders(self, merges_before: int, batches_before: int) -> dict[str, str]:
+        """The folder that holds each date: of the last batch that wrote it, or else of the last merge; only finished ones."""
+        def finished(path: str, before: int) -> list[int]:
+            numbers = (int(name.split("=")[1]) for name in store.finished_tables(self.spark, path))
+            return sorted(n for n in numbers if n < before)
+
+        merges = finished(self.merged_path, merges_before)[-1:]
+        folders = [os.path.join(self.merged_path, f"upto={n}") for n in merges]
+        folders += [os.path.join(self.copies_path, f"batch={n}") for n in finished(self.copies_path, batches_before) if not merges or n > merges[0]]
+        return {date: path for folder in folders for date, path in store.date_folders(self.spark, folder).items()}
+
+    def _copies(self, folders: dict[str, str]) -> DataFrame:
+        """Stored copies of the dates in ``folders``."""
+        copies = None
+        for root, kind in ((self.copies_path, "batch="), (self.merged_path, "upto=")):
+            if paths := [path for path in folders.values() if path.split("/")[-2].startswith(kind)]:
+                found = self.spark.read.schema(STATE).option("basePath", root).parquet(*paths).select(*STATE.names)
+                copies = found if copies is None else copies.unionByName(found)
+        return self.spark.createDataFrame([], STATE) if copies is None else copies
+
+    def snapshot(self) -> DataFrame:
+        """The snapshot over all batches."""
+        return S.snapshot_rows(self._copies(self._copy_folders(sys.maxsize, sys.maxsize)))
 
     def _latest(self, path: str, schema: str) -> DataFrame:
         """Each date's rows of the last batch that wrote it."""

@@ -114,3 +114,13 @@ def test_unreadable_dates_are_set_aside_and_merges_keep_the_snapshot(spark, scra
     assert sorted(stream.snapshot().collect()) == want
     stream.process_batch(pages.where("fetch_id = 1"), 3)
     assert sorted(stream.snapshot().collect()) == want
+
+
+def test_snapshot_is_read_without_merging_batches(spark, scratch_dir):
+    pages = _pages(spark)
+    stream = SnapshotStream(spark, os.path.join(scratch_dir, "tables"), fx.SETTINGS)
+    stream.process_batch(pages.where("fetch_id <= 4"), 0)
+    stream.process_batch(pages.where("fetch_id = 9"), 1)
+    found = stream.snapshot()
+    assert sorted(found.collect()) == sorted(build_snapshot(pages).collect())
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
