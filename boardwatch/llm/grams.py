@@ -27,6 +27,11 @@ def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them: up to 16 bits, a stable sort takes linear time."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of the runs of `size` words: position of the text, and hash. A shorter text is one run."""
     words, counts = word_hashes(texts)
@@ -43,7 +48,8 @@ def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
         owners.append(np.array([i]))
         hashes.append(run)
     owner, hashed = np.concatenate(owners), np.concatenate(hashes)
-    order = np.lexsort((hashed, owner))
+    order = np.argsort(hashed)
+    order = order[np.argsort(narrow(owner)[order], kind="stable")]
     owner, hashed = owner[order], hashed[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashed[1:] != hashed[:-1])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.checkpoints import checkpointed
 from boardwatch.llm.components import connected_components
-from boardwatch.llm.grams import batches_of, shingles
+from boardwatch.llm.grams import batches_of, narrow, shingles
 from boardwatch.llm.texts import text_groups
 from boardwatch.llm.tiles import in_tiles
 
@@ -38,6 +38,7 @@ TILE_SHINGLES = 200_000
 
 def _rows(parts: np.ndarray, **columns: np.ndarray) -> dict[str, list]:
     """Cut equally long columns into one packed row for each part."""
+    parts = narrow(parts)
     order = np.argsort(parts, kind="stable")
     names, starts = np.unique(parts[order], return_index=True)
     ends = [*starts[1:], len(order)]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from boardwatch.llm import decontamination, line_dedup, shingle_join
 from boardwatch.llm.decontamination import ItemIndex, find_leaks, question_and_answer, words_of
+from boardwatch.llm.grams import narrow, shingles
 from boardwatch.llm.ngram_scoring import score_documents
 from tests.llm.conftest import words
 
@@ -81,6 +83,18 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, monkeypatch, tile
     assert len(rows) == len(own)
 
 
+@pytest.mark.parametrize("above", [0, 70_000])
+def test_shingles_are_distinct_and_in_order(above):
+    # Short and empty texts, repeated runs, and more texts than 16 bits can number.
+    some = ["", "a b", " ", "a b c d e a b c d e a b c d e", "A B C D E", "x", *[" ".join(words(k, 5 + k)) for k in range(20)]] + ["y"] * above
+    owner, hashed = shingles(some, 5)
+    found = list(zip(owner.tolist(), hashed.tolist()))
+    assert found == sorted(set(found))
+    assert Counter(owner.tolist()) == {k: len(own) for k, own in sets_of(dict(enumerate(some))).items() if own}
+    assert narrow(owner).dtype == (np.uint32 if above else np.uint8)
+    assert narrow(owner[:0]).dtype == np.uint8 and narrow(np.array([0, 65_535])).dtype == np.uint16
+
+
 def test_near_duplicates_of_nothing(docs):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
