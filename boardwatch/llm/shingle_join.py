@@ -140,7 +140,9 @@ def links_in_tile(table: pa.Table) -> pa.Table:
     no two labels are left out.
     """
     def rows_of(part: pa.Table) -> list[tuple]:
-        return sorted(zip(*(part[c].to_pylist() for c in ("grams", "member", "label", "n_shingles"))), key=lambda r: r[0])
+        # Through NumPy: Arrow would make an object of its own for each shingle first.
+        grams = [of_set.tolist() for of_set in part["grams"].to_numpy()]
+        return sorted(zip(grams, *(part[c].to_pylist() for c in ("member", "label", "n_shingles"))), key=lambda r: r[0])
 
     rows = rows_of(table.filter(pc.invert(table["asks"])))
     # The tree: for each set in order, how many shingles it shares with the one before, from the root on.
