@@ -66,6 +66,23 @@ def test_boards_are_published_once_all_their_pages_are_there(spark, scratch_dir)
         (1, "a"), (1, "b"), (2, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "b")]
 
 
+def test_completeness_reads_the_landed_tables_once(spark, tmp_path):
+    at = dt.datetime(2024, 9, 3, tzinfo=UTC)
+    # A page without entries is done, an error body is not; one request has no number and one no world.
+    pages = [page(1, day(1), at, {"a": 280}), page(2, day(2), at, {}), (3, "2024-09-03", "w", 1, at, None, None), page(None, day(3), at, {"a": 280})]
+    fetches = [(k, world, date, 1, 1, at, 200, 5, 10) for k, world, date in [
+        (1, "w", "2024-09-01"), (1, "w", "2024-09-01"), (2, "w", "2024-09-02"), (3, "w", "2024-09-03"), (None, "w", "2024-09-04"), (1, None, "2024-09-02")]]
+    spark.createDataFrame(pages, RANK_PAGES).write.parquet(str(tmp_path / "rank_pages.parquet"))
+    spark.createDataFrame(fetches, PAGE_FETCHES).write.parquet(str(tmp_path / "page_fetches.parquet"))
+    i = Inputs(spark, str(tmp_path))
+    found = Q.board_completeness(i.page_fetches, i.rank_pages)
+    assert sorted((r.world_name or "", r.date.day, r.missing_pages, r.previous_complete) for r in found.collect()) == [
+        ("", 2, 0, False), ("w", 1, 0, True), ("w", 2, 0, True), ("w", 3, 1, True), ("w", 4, 1, False)]
+    # What is read from here on are the boards, not the pages.
+    assert not [path for path in found.inputFiles() if str(tmp_path) in path]
+    assert Q.board_completeness(i.page_fetches.limit(0), i.rank_pages).count() == 0
+
+
 def test_corrections_write_only_what_late_pages_changed(spark, scratch_dir):
     early, late = dt.datetime(2024, 9, 2, 23, tzinfo=UTC), dt.datetime(2024, 9, 4, tzinfo=UTC)
     pages = [page(1, day(1), early, {"a": 280, "b": 281, "c": 282}), page(2, day(2), early, {"a": 280, "b": 281})]
